@@ -81,10 +81,17 @@ def days_between(earlier: Column, later: Column) -> Column:
 def age_days(ts: Column, now: datetime, null_age: float | None = 0.0) -> Column:
     """Days since ``ts`` at ``now``, floored at 0 and rounded half-up to one place.
 
-    A NULL time gives ``null_age`` (0.0 by default).
+    The rounding is done on whole microseconds in integer arithmetic, so a value
+    exactly halfway (for example 0.05 days) always rounds up. A NULL time gives
+    ``null_age`` (0.0 by default).
     """
-    days = days_between(ts, ts_literal(now))
-    rounded = F.round(F.greatest(days, F.lit(0).cast("decimal(38,0)")), 1).cast("double")
+    micros = F.greatest(F.timestamp_diff("MICROSECOND", ts, ts_literal(now)), F.lit(0))
+    tenths = F.floor((micros * 10 + F.lit(_HALF_TENTH)) / F.lit(_DAY_MICROS))
+    rounded = (tenths / 10.0).cast("double")
     if null_age is None:
         return rounded
     return F.coalesce(rounded, F.lit(float(null_age)))
+
+
+_DAY_MICROS = 86_400_000_000
+_HALF_TENTH = _DAY_MICROS // 2

@@ -66,16 +66,17 @@ def _lot_keys(lots: DataFrame) -> DataFrame:
 
 
 # Lot attributes carried onto step rows, renamed with a ``lot_`` prefix.
-LOT_CARRY = ("object_id", "lot_type", "proc_id", "status", "qty", "step_seq", "lot_status")
+LOT_CARRY = ("lot_type", "proc_id", "status", "qty", "step_seq", "lot_status")
 
 
 def lot_side(lots: DataFrame, carry=LOT_CARRY) -> DataFrame:
     """Lot rows keyed for a join to route steps on ``lot_id``."""
     present = [c for c in carry if c in lots.columns]
+    # A lot listed on two lines with equal values joins its route once.
     return lots.select(
         F.col("lot_id").alias("__lot_id"), F.col("order_seq").alias("lot_order_seq"),
         *[F.col(c).alias(f"lot_{c}") for c in present],
-    )
+    ).distinct()
 
 
 def remaining_route(route: DataFrame, lots: DataFrame) -> DataFrame:

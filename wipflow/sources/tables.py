@@ -51,3 +51,40 @@ class Tables:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         return self.get(name)
+
+
+# Columns that name a row's line, in order of preference.
+LINE_COLUMNS = ("line", "line_id", "sys_line_id")
+
+
+def scan_extract(spark: SparkSession, path: str, table: str | None = None, fmt: str = "parquet",
+                 line: str | None = None, optional: tuple[tuple[str, str], ...] = (),
+                 options: dict | None = None) -> DataFrame:
+    """Read one extract file or folder, optionally one line's rows only.
+
+    Column names are trimmed and lower-cased. With ``table`` given, the declared
+    schema's columns are cast to their types. Columns listed in ``optional`` that
+    the file lacks are added as NULL of the given type. With ``line`` given, the
+    line column is the first of ``line``, ``line_id``, ``sys_line_id`` present and
+    rows must equal ``line`` exactly; a file without any of them is an error.
+    """
+    reader = spark.read.format(fmt)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    raw = reader.load(path)
+    df = raw.toDF(*[c.strip().lower() for c in raw.columns])
+    if table is not None:
+        schema = TABLES[table]
+        df = df.select(*[
+            F.col(f"`{c}`").cast(schema[c].dataType).alias(c) if c in schema.names else F.col(f"`{c}`")
+            for c in df.columns
+        ])
+    for name, dtype in optional:
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None).cast(dtype))
+    if line is not None:
+        line_col = next((c for c in LINE_COLUMNS if c in df.columns), None)
+        if line_col is None:
+            raise ValueError(f"{path} has none of the line columns {LINE_COLUMNS}")
+        df = df.where(F.col(line_col) == F.lit(line))
+    return df
