@@ -9,6 +9,7 @@ from wipflow.config import DEFAULT_CONFIG
 from wipflow.jobs.equipment import CANDIDATE_CTES, EQUIPMENT_CTES, candidate_tools
 from wipflow.operators import restrictions as T
 from wipflow.operators.equipment import equipment_dims
+from wipflow.session import materialize
 from wipflow.sources.tables import read_table
 
 
@@ -92,10 +93,10 @@ def _is_wild_sql(c: str) -> str:
 
 
 def _matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    cands = candidate_tools(spark, root)
+    cands = materialize(candidate_tools(spark, root))
     dims = equipment_dims(read_table(spark, root, "equipment"))
     states = T.prune_restrictions(_states(spark, root), cands)
-    paths = T.restriction_paths(T.resolve_restrictions(states), dims)
+    paths = materialize(T.restriction_paths(T.resolve_restrictions(states), dims))
     return cands, T.restriction_matches(cands, paths)
 
 

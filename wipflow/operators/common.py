@@ -58,3 +58,13 @@ def global_positions(df: DataFrame, order: Sequence, name: str = "pos") -> DataF
     out = numbered.join(F.broadcast(offsets), "__pid")
     return out.withColumn(name, (F.coalesce("__off", F.lit(0)) + F.col("__rn")).cast("long")).drop(
         "__pid", "__rn", "__off")
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame (global totals) to every row of ``df``.
+
+    An equi-join on a constant key against the broadcast single row: no pairing of
+    rows beyond that one.
+    """
+    return df.withColumn("__one", F.lit(1)).join(
+        F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")

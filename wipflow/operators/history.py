@@ -114,10 +114,10 @@ def shift_grid(history: DataFrame) -> DataFrame:
 def nearest_snapshot(history: DataFrame) -> DataFrame:
     """For each shift start, the nearest stored snapshot either way; ties go earlier.
 
-    A distributed as-of search: boundaries and snapshots are sorted together within
-    monthly buckets (windows partitioned by month), and each bucket carries in the
-    last snapshot of the buckets before it and the first of those after it, from a
-    summary of one row per month.
+    Shift starts and distinct snapshot times are merged into one time line; the
+    latest snapshot at or before and the earliest after each start come from two
+    running windows. Both inputs are calendar-sized (three starts per day and the
+    snapshot times), so the single ordered window never sees data volume.
     """
     grid = shift_grid(history)
     snaps = history.select("snapshot_at").distinct()
@@ -125,36 +125,22 @@ def nearest_snapshot(history: DataFrame) -> DataFrame:
                          "biz_date", "shift").unionByName(
         snaps.select(F.col("snapshot_at").alias("t"), F.lit(1).alias("__is_snap"),
                      F.lit(None).cast("date").alias("biz_date"), F.lit(None).cast("string").alias("shift")))
-    tagged = tagged.withColumn("__bucket", F.date_trunc("month", F.col("t")))
     snap_t = F.when(F.col("__is_snap") == 1, F.col("t"))
-    # Snapshots sort after a boundary at the same instant, so they count as "after".
-    before_w = (Window.partitionBy("__bucket").orderBy("t", "__is_snap")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    after_w = (Window.partitionBy("__bucket").orderBy("t", "__is_snap")
-               .rowsBetween(1, Window.unboundedFollowing))
+    # A snapshot at the very instant of a start sorts before it, so it is found as "before".
+    order = [F.col("t"), F.col("__is_snap").desc()]
+    before_w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    after_w = Window.orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
     near = tagged.withColumns({
-        "__before_in": F.max(snap_t).over(before_w),
-        "__after_in": F.min(snap_t).over(after_w),
+        "__before": F.last(snap_t, ignorenulls=True).over(before_w),
+        "__after": F.first(snap_t, ignorenulls=True).over(after_w),
     }).where(F.col("__is_snap") == 0)
-    summary = tagged.where(F.col("__is_snap") == 1).groupBy("__bucket").agg(
-        F.max("t").alias("__bmax"), F.min("t").alias("__bmin"))
-    months = tagged.select("__bucket").distinct().join(summary, "__bucket", "left")
-    # One row per calendar month: the carry is a scan over a frame that grows with the
-    # span of months, not with the data.
-    prev_w = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    next_w = Window.orderBy("__bucket").rowsBetween(1, Window.unboundedFollowing)
-    carry = months.select("__bucket", F.max("__bmax").over(prev_w).alias("__prev"),
-                          F.min("__bmin").over(next_w).alias("__next"))
-    near = near.join(F.broadcast(carry), "__bucket", "left")
-    before = F.coalesce(F.col("__before_in"), F.col("__prev"))
-    after = F.coalesce(F.col("__after_in"), F.col("__next"))
-    d_before = F.timestamp_diff("MICROSECOND", before, F.col("t"))
-    d_after = F.timestamp_diff("MICROSECOND", F.col("t"), after)
-    pick_before = after.isNull() | (before.isNotNull() & (d_before <= d_after))
-    out = near.withColumn("snapshot_at", F.when(pick_before, before).otherwise(after)).where(
-        F.col("snapshot_at").isNotNull())
-    dist = F.floor(F.abs(days_between(F.col("t"), F.col("snapshot_at")) * 86400)).cast("long")
-    return out.select("biz_date", "shift", F.col("t").alias("shift_start"), "snapshot_at", dist.alias("dist_sec"))
+    d_before = F.timestamp_diff("MICROSECOND", F.col("__before"), F.col("t"))
+    d_after = F.timestamp_diff("MICROSECOND", F.col("t"), F.col("__after"))
+    pick_before = F.col("__after").isNull() | (F.col("__before").isNotNull() & (d_before <= d_after))
+    out = near.withColumn("snapshot_at", F.when(pick_before, F.col("__before")).otherwise(F.col("__after")))
+    dist = F.floor(F.abs(F.timestamp_diff("MICROSECOND", F.col("t"), F.col("snapshot_at"))) / 1_000_000)
+    return out.where(F.col("snapshot_at").isNotNull()).select(
+        "biz_date", "shift", F.col("t").alias("shift_start"), "snapshot_at", dist.cast("long").alias("dist_sec"))
 
 
 def snapshot_catalog(history: DataFrame, keep: int = 60) -> DataFrame:

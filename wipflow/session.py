@@ -61,3 +61,14 @@ def local_path(path: str) -> str:
 
 def is_local_fs(path: str) -> bool:
     return path.startswith("file:") or path.startswith("/") or "://" not in path and os.path.isabs(path)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds several branches of a plan: later plans read
+    the checkpoint instead of re-deriving (and re-planning) the whole lineage, and
+    a lost executor costs a re-read, not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
