@@ -16,6 +16,7 @@ from wipflow.operators import history as H
 from wipflow.operators import metrics as X
 from wipflow.operators import moves as M
 from wipflow.operators.common import attach_scalars, global_positions
+from wipflow.sources.tables import read_table
 
 TURN_BINS = ("0", "0-1", "1-2", "2-3", "3-4", "4-5", ">5")
 IDLE_BINS = ("<=1", "1-2", "2-3", "3-4", "4-5", "5-7", "7-15", ">15")
@@ -343,3 +344,81 @@ x AS (SELECT cl.lot_id, cl.lot_type, cl.qty, CAST(round(CAST(lt.turn AS DECIMAL(
       WHERE cl.snapshot_at = (SELECT max(snapshot_at) FROM wip_history) AND cl.line = 'A' AND cl.lot_status = 'BLOCKED')
 SELECT CAST(row_number() OVER (ORDER BY turn NULLS LAST, lot_id) AS INTEGER) AS pos, * FROM x
 """
+
+
+def explain_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Per lot of the latest snapshot: steps, status, the day's moves, raw turn, look-alike ids, hold check.
+
+    Look-alike ids are found on distinct track-out lot ids only, grouped by their
+    trimmed upper-case form, so the track-out table is reduced before any join.
+    """
+    from wipflow.jobs.issues import latest_issues
+
+    rows = latest(spark, root)
+    per = rows.groupBy("snapshot_at", "lot_id").agg(
+        F.count(F.lit(1)).cast("long").alias("step_cnt"),
+        F.min(F.when(F.col("is_current"), F.col("lot_status"))).alias("lot_status"))
+    turns = H.lot_turn(rows, lot_move_rows(spark, root)).select("snapshot_at", "lot_id", "qty", "moves")
+    ids = read_table(spark, root, "track_outs").select("lot_id").distinct()
+    norm = F.upper(F.trim(F.col("lot_id")))
+    looks = ids.select(norm.alias("__norm"), F.col("lot_id").alias("__raw"))
+    lots = per.join(turns, ["snapshot_at", "lot_id"], "left").withColumn("__norm", norm)
+    variants = lots.select("lot_id", "__norm").distinct().join(looks, "__norm").where(
+        F.col("__raw") != F.col("lot_id")).groupBy("lot_id").agg(F.count_distinct("__raw").alias("variants"))
+    holds = latest_issues(spark, root).where(F.col("kind") == "hold").select("lot_id").distinct().withColumn(
+        "open_hold", F.lit(True))
+    out = lots.join(variants, "lot_id", "left").join(holds, "lot_id", "left")
+    open_hold = F.coalesce(F.col("open_hold"), F.lit(False))
+    return out.select(
+        "lot_id", "step_cnt", "lot_status", F.col("moves").cast("long"),
+        F.when(F.col("qty") != 0, F.col("moves") / F.col("qty")).alias("raw_turn"),
+        F.coalesce(F.col("variants"), F.lit(0)).cast("long").alias("variants"), open_hold.alias("open_hold"),
+        (open_hold != (F.col("lot_status") == "HOLD")).alias("hold_mismatch"))
+
+
+def _explain_sql() -> str:
+    from wipflow.jobs.issues import LATEST_ISSUE_CTES
+
+    return f"""WITH {LOT_TURN_CTES}, {LATEST_ISSUE_CTES},
+xl AS (SELECT * FROM wip_history WHERE snapshot_at = (SELECT max(snapshot_at) FROM wip_history)),
+xp AS (SELECT snapshot_at, lot_id, count(*) AS step_cnt, min(lot_status) FILTER (WHERE is_current) AS lot_status
+      FROM xl GROUP BY ALL),
+xids AS (SELECT DISTINCT lot_id AS raw FROM track_outs),
+xv AS (SELECT p.lot_id, count(DISTINCT ids.raw) AS variants FROM xp p JOIN xids ids
+        ON upper(trim(ids.raw)) = upper(trim(p.lot_id)) AND ids.raw <> p.lot_id GROUP BY ALL),
+xh AS (SELECT DISTINCT lot_id FROM li WHERE kind = 'hold')
+SELECT p.lot_id, p.step_cnt, p.lot_status, CAST(lt.moves AS BIGINT) AS moves,
+       CASE WHEN lt.qty <> 0 THEN lt.moves / lt.qty END AS raw_turn, CAST(coalesce(v.variants, 0) AS BIGINT) AS variants,
+       h.lot_id IS NOT NULL AS open_hold, (h.lot_id IS NOT NULL) <> (p.lot_status = 'HOLD') AS hold_mismatch
+FROM xp p LEFT JOIN lt ON lt.snapshot_at = p.snapshot_at AND lt.lot_id = p.lot_id
+LEFT JOIN xv v ON v.lot_id = p.lot_id LEFT JOIN xh h ON h.lot_id = p.lot_id
+"""
+
+
+EXPLAIN_LOTS_SQL = _explain_sql()
+
+
+def summary_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The summary page of the latest snapshot in one long frame: report, line, two dimensions, lots, wafers.
+
+    Status mix, tool queue, turn and idle histograms and the cause tree are each an
+    aggregate over the latest snapshot's lots; they are stacked with ``unionByName``
+    so one action produces the whole page.
+    """
+    from wipflow.jobs.causes import cause_tree
+
+    def part(name: str, df: DataFrame, d1: str | None, d2: str | None, line: str | None = "line") -> DataFrame:
+        def txt(c):
+            return F.col(c).cast("string") if c else F.lit(None).cast("string")
+        return df.select(F.lit(name).alias("report"), txt(line).alias("line"), txt(d1).alias("dim1"),
+                         txt(d2).alias("dim2"), F.col("lots").cast("double").alias("lots"),
+                         F.col("wafers").cast("double").alias("wafers"))
+
+    tree = cause_tree(spark, root)
+    tree_dims = tree.select("*", F.concat_ws(" / ", *[F.col(c) for c in tree.columns
+                                                     if c.startswith("cause")]).alias("__path"))
+    return (part("status_mix", status_mix(spark, root), "lot_type", "status")
+            .unionByName(part("tool_queue", tool_queue(spark, root), "tool", None))
+            .unionByName(part("turn_histogram", turn_histogram(spark, root), "bin", None))
+            .unionByName(part("idle_histogram", idle_histogram(spark, root), "bin", "status", None))
+            .unionByName(part("cause_tree", tree_dims, "level", "__path", None)))
