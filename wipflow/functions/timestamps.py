@@ -15,15 +15,38 @@ _PM = "오후"
 _AM = "오전"
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).try_cast("int")
-
-
 def _make(y, mo, d, h, mi, sec) -> Column:
     # try_make_timestamp_ntz rolls a 60th second into the next minute; reject it.
     return F.when(sec < 60, F.try_make_timestamp_ntz(y, mo, d, h, mi, sec))
 
 
+def _pieces(s: Column) -> tuple[Column, Column]:
+    """The text split on date and time separators, and its digits cut or padded to 14."""
+    digits = F.regexp_replace(s, r"[^0-9]", "")
+    d14 = F.when(F.length(digits) >= 8, F.rpad(F.substring(digits, 1, 14), 14, "0"))
+    return F.split(s, r"[- :T]"), d14
+
+
+def _parse_from(s: Column, parts: Column, d14: Column) -> Column:
+    def part(i: int) -> Column:
+        return F.element_at(parts, i).try_cast("int")
+
+    h12 = F.when(part(5) == 0, F.lit(12)).otherwise(part(5))
+    pm = F.element_at(parts, 4) == _PM
+    hour = (F.when(h12 > 12, F.lit(None))
+            .when(pm, F.when(h12 == 12, 12).otherwise(h12 + 12))
+            .otherwise(F.when(h12 == 12, 0).otherwise(h12)))
+    korean = F.when(s.rlike(_KOREAN), _make(part(1), part(2), part(3), hour, part(6), part(7)))
+    iso = F.when(s.rlike(_ISO), _make(part(1), part(2), part(3), part(4), part(5), part(6)))
+
+    def sub(pos: int, n: int) -> Column:
+        return F.substring(d14, pos, n).try_cast("int")
+
+    packed = _make(sub(1, 4), sub(5, 2), sub(7, 2), sub(9, 2), sub(11, 2), sub(13, 2))
+    return F.when(s.isNull() | (s == ""), F.lit(None).cast("timestamp_ntz")).otherwise(
+        F.coalesce(korean, iso, packed))
+
+
 def parse_timestamp(c: Column | str) -> Column:
     """Raw text time to ``timestamp_ntz``; the first rule giving a valid time wins.
 
@@ -35,37 +58,28 @@ def parse_timestamp(c: Column | str) -> Column:
     4. NULL. Blank or NULL input is NULL.
     """
     s = F.trim(F.col(c) if isinstance(c, str) else c)
+    parts, d14 = _pieces(s)
+    return _parse_from(s, parts, d14)
 
-    h12 = _part(s, _KOREAN, 5)
-    h12 = F.when(h12 == 0, F.lit(12)).otherwise(h12)
-    hour = (
-        F.when(h12 > 12, F.lit(None))
-        .when(F.regexp_extract(s, _KOREAN, 4) == _PM, F.when(h12 == 12, 12).otherwise(h12 + 12))
-        .otherwise(F.when(h12 == 12, 0).otherwise(h12))
-    )
-    korean = F.when(
-        s.rlike(_KOREAN),
-        _make(_part(s, _KOREAN, 1), _part(s, _KOREAN, 2), _part(s, _KOREAN, 3), hour,
-              _part(s, _KOREAN, 6), _part(s, _KOREAN, 7)),
-    )
-    iso = F.when(
-        s.rlike(_ISO),
-        _make(_part(s, _ISO, 1), _part(s, _ISO, 2), _part(s, _ISO, 3), _part(s, _ISO, 4),
-              _part(s, _ISO, 5), _part(s, _ISO, 6)),
-    )
-    digits = F.regexp_replace(s, r"[^0-9]", "")
-    d14 = F.rpad(F.substring(digits, 1, 14), 14, "0")
 
-    def sub(pos: int, n: int) -> Column:
-        return F.substring(d14, pos, n).try_cast("int")
+def parse_timestamps(df, columns: dict[str, str]):
+    """Add parsed columns ``{out: raw}`` to ``df``, as ``parse_timestamp`` does.
 
-    packed = F.when(
-        F.length(digits) >= 8,
-        _make(sub(1, 4), sub(5, 2), sub(7, 2), sub(9, 2), sub(11, 2), sub(13, 2)),
-    )
-    return F.when(s.isNull() | (s == ""), F.lit(None).cast("timestamp_ntz")).otherwise(
-        F.coalesce(korean, iso, packed)
-    )
+    The trimmed text, its pieces and its digits are computed in projections of their
+    own; Catalyst keeps a projection apart when collapsing it would repeat a costly
+    expression, so each is evaluated once and the generated code stays small.
+    """
+    items = list(columns.items())
+    staged = df.withColumns({f"__ts{i}_s": F.trim(F.col(raw)) for i, (_, raw) in enumerate(items)})
+    pieces = {}
+    for i in range(len(items)):
+        parts, d14 = _pieces(F.col(f"__ts{i}_s"))
+        pieces[f"__ts{i}_p"], pieces[f"__ts{i}_d"] = parts, d14
+    staged = staged.withColumns(pieces)
+    out = staged.withColumns({
+        name: _parse_from(F.col(f"__ts{i}_s"), F.col(f"__ts{i}_p"), F.col(f"__ts{i}_d"))
+        for i, (name, _) in enumerate(items)})
+    return out.drop(*[f"__ts{i}_{k}" for i in range(len(items)) for k in "spd"])
 
 
 def ts_literal(value: datetime) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wipflow.config import DEFAULT_CONFIG, FabConfig
-from wipflow.functions.timestamps import age_days, parse_timestamp
+from wipflow.functions.timestamps import age_days, parse_timestamps
 from wipflow.operators.common import latest_rows
 
 # Raw text time columns of the lot extract and the parsed column each one feeds.
@@ -28,7 +28,7 @@ AGE_COLUMNS: tuple[tuple[str, str], ...] = (
 
 def normalize_timestamps(lots: DataFrame) -> DataFrame:
     """Add the four parsed time columns next to the raw text ones."""
-    return lots.withColumns({out: parse_timestamp(F.col(raw)) for raw, out in TIME_COLUMNS})
+    return parse_timestamps(lots, {out: raw for raw, out in TIME_COLUMNS})
 
 
 def add_ages(lots: DataFrame, cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -38,7 +38,7 @@ def add_ages(lots: DataFrame, cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
 
 def latest_lot_rows(lots: DataFrame) -> DataFrame:
     """Each lot's newest rows across all line extracts, ties kept, before any status filter."""
-    parsed = lots.withColumn("last_event_at", parse_timestamp(F.col("last_event_date")))
+    parsed = parse_timestamps(lots, {"last_event_at": "last_event_date"})
     return latest_rows(parsed, ["lot_id"], "last_event_at")
 
 

@@ -34,6 +34,7 @@ from wipflow.operators.restrictions import (
     prune_restrictions, resolve_restrictions, restriction_matches, restriction_paths, restriction_state,
 )
 from wipflow.operators.route import current_block, remaining_steps
+from wipflow.session import materialize
 
 
 @dataclass
@@ -75,12 +76,18 @@ def candidates_of(steps: DataFrame, members: DataFrame, dims: DataFrame) -> Data
 
 
 def candidate_frame(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "block"):
-    """Shared first stage: WIP lots, scoped steps, candidates, equipment frames."""
-    lots = wip_lots(inp.lots, cfg)
-    dims = equipment_dims(inp.equipment)
+    """Shared first stage: WIP lots, scoped steps, candidates, equipment frames.
+
+    The lots, the equipment states and the candidates each feed several later
+    branches (scope, issues, rule pruning, rule paths, matching, path rows), so
+    each is written once and read back: every branch then starts from a scan
+    instead of repeating the whole lineage, and the plan stays small.
+    """
+    lots = materialize(wip_lots(inp.lots, cfg), "wip-lots")
+    dims = materialize(equipment_dims(inp.equipment), "equipment")
     members = latest_members(inp.groups)
     steps = scope_steps(inp.route, lots, scope)
-    cands = candidates_of(steps, members, dims)
+    cands = materialize(candidates_of(steps, members, dims), "candidates")
     return lots, dims, members, cands
 
 
@@ -229,10 +236,10 @@ def lot_status(steps: DataFrame) -> DataFrame:
 def build_paths(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "block"):
     """Candidates, matches and path rows; returns (lots, path rows, matches, candidates)."""
     lots, dims, members, cands = candidate_frame(inp, cfg, scope)
-    paths = rule_paths(inp.rules, cands, dims, cfg)
+    paths = materialize(rule_paths(inp.rules, cands, dims, cfg), "rule-paths")
     matches = restriction_matches(cands, paths)
     issues = issues_by_step(latest_issues(open_issues(inp.issues, lots), cfg))
-    rows = path_rows(cands, matches, chamber_status(dims), issues, cfg)
+    rows = materialize(path_rows(cands, matches, chamber_status(dims), issues, cfg), "path-rows")
     return lots, rows, matches, cands
 
 

@@ -63,12 +63,14 @@ def is_local_fs(path: str) -> bool:
     return path.startswith("file:") or path.startswith("/") or "://" not in path and os.path.isabs(path)
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and continue from it.
 
     Used where one intermediate feeds several branches of a plan: later plans read
-    the checkpoint instead of re-deriving (and re-planning) the whole lineage, and
-    a lost executor costs a re-read, not a recomputation.
+    the written table instead of re-deriving (and re-planning) its whole lineage,
+    the table is computed exactly once, and a lost executor costs a re-read, not a
+    recomputation. The folder is new for every call and made by this run.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
