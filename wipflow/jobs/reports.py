@@ -422,3 +422,23 @@ def summary_dashboard(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(part("turn_histogram", turn_histogram(spark, root), "bin", None))
             .unionByName(part("idle_histogram", idle_histogram(spark, root), "bin", "status", None))
             .unionByName(part("cause_tree", tree_dims, "level", "__path", None)))
+
+
+# The drill-down the dashboard opens from the cause tree: held lots, and blocked lots
+# whose cause is equipment or restriction, of production types.
+DRILL_SELECTION = dict(
+    values={"lot_type": ("PP", "PB", "PG")},
+    causes=(("HOLD", "", ""), ("BLOCKED", "EQUIPMENT", ""), ("BLOCKED", "RESTRICTION", "")),
+)
+
+
+def drill_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Lots of the latest snapshot matching a dashboard drill-down selection, with their causes."""
+    from wipflow.jobs.causes import _latest_causes
+    from wipflow.operators.selection import Selection, drill_filter as select
+
+    causes = _latest_causes(spark, root)
+    types = H.collapse_lots(latest(spark, root)).select("snapshot_at", "lot_id", "lot_type")
+    lots = causes.join(types, ["snapshot_at", "lot_id"], "left")
+    return select(lots, Selection(**DRILL_SELECTION)).select(
+        "lot_id", "line", "lot_type", "lot_status", "qty", "cause1", "cause2", "cause3")

@@ -266,3 +266,19 @@ def snapshot_cycle(spark: SparkSession, root: str) -> DataFrame:
     if schema is None:
         return spark.createDataFrame([], "snapshot_at timestamp_ntz")
     return ST.read_current(spark, live_root, schema).select(*P.SNAPSHOT_COLUMNS)
+
+
+def export_table(spark: SparkSession, root: str) -> DataFrame:
+    """Export the latest stored snapshot as sorted CSV in files of at most 500 rows; read it back.
+
+    The result carries each row as exported and the number of files it came from.
+    """
+    from wipflow.jobs.history import latest
+
+    rows = latest(spark, root).select("snapshot_at", "line", "lot_id", "order_seq", "step_seq", "lot_status",
+                                      "step_status", "qty")
+    out = work_dir(spark, "export")
+    ST.export_table(rows, out, ("line", "lot_id", "order_seq"), "csv", 500)
+    back = spark.read.option("header", True).schema(rows.schema).csv(out).withColumn("__file", F.input_file_name())
+    files = back.agg(F.count_distinct("__file").cast("long").alias("files"))
+    return back.drop("__file").crossJoin(files)  # one-row frame of the file count

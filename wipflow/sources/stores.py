@@ -78,6 +78,21 @@ def read_evolved(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(root)
 
 
+def export_table(df: DataFrame, path: str, order: tuple[str, ...], fmt: str = "parquet",
+                 max_rows: int | None = None) -> None:
+    """Write ``df`` sorted by ``order`` as Parquet or CSV, at most ``max_rows`` rows per file.
+
+    The sort is a range shuffle, so files come out in key order without one task
+    holding the whole table; ``maxRecordsPerFile`` bounds every file.
+    """
+    w = df.orderBy(*order).write.mode("errorifexists").format(fmt)
+    if fmt == "csv":
+        w = w.option("header", True)
+    if max_rows:
+        w = w.option("maxRecordsPerFile", max_rows)
+    w.save(path)
+
+
 # --- versioned stores -----------------------------------------------------------------------
 
 

@@ -88,3 +88,12 @@ def scan_extract(spark: SparkSession, path: str, table: str | None = None, fmt:
             raise ValueError(f"{path} has none of the line columns {LINE_COLUMNS}")
         df = df.where(F.col(line_col) == F.lit(line))
     return df
+
+
+def union_lines(frames: dict[str, DataFrame], tag: str = "line") -> DataFrame:
+    """Stack per-line frames with a line tag, keeping duplicates; missing columns read as NULL."""
+    out = None
+    for line, df in frames.items():
+        tagged = df.withColumn(tag, F.lit(line))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
