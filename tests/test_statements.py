@@ -101,3 +101,17 @@ def test_job_matches_statement(spark, cons, name, folder):
     got, want = same_rows(job(spark, root), con, sql)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_approximate_lot_counts_stay_close(spark, small, odd):
+    for root in (small, odd):
+        exact = {(r[0], r[1], r[2]): r[3] for r in moves.shift_rows(spark, root).select(
+            "biz_date", "shift", "sys_line_id", "lot_cnt").collect()}
+        approx = {(r[0], r[1], r[2]): r[3] for r in moves.approx_shift_lots(spark, root).select(
+            "biz_date", "shift", "sys_line_id", "lot_cnt_approx").collect()}
+        assert approx.keys() == exact.keys()
+        for k, n in exact.items():
+            if n <= 20:
+                assert approx[k] == n
+            else:
+                assert abs(approx[k] - n) <= 0.05 * n

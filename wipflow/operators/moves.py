@@ -101,19 +101,23 @@ def shift_moves(shift_rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_shift_lots(events: DataFrame, rsd: float = 0.0025) -> DataFrame:
-    """Shift totals with an approximate distinct lot count (HyperLogLog++), in one pass.
+def approx_shift_lots(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Shift totals with an approximate distinct lot count, in one pass.
 
     Skips the per-lot grain entirely, which suits wide scans of the whole history.
-    The relative standard deviation ``rsd`` keeps the estimate well inside 5%, and
-    with this many registers two of twenty lots almost never share one, so small
-    groups come out exact.
+    Each group keeps a DataSketches HLL sketch: below a few thousand lots the sketch
+    stores the hashed ids themselves (so small counts come out exact), above that
+    it switches to 2^``lg_k`` registers, whose relative standard error of about
+    0.8% keeps the estimate well inside 5%. The sketch grows with the lots it has
+    seen, not with a fixed register array, so many groups per task stay cheap.
     """
     return (
         with_move_shift(events)
         .groupBy("biz_date", "shift", "sys_line_id")
         .agg(F.sum("move_qty").cast("long").alias("move_qty"),
-             F.approx_count_distinct("lot_id", rsd).cast("long").alias("lot_cnt_approx"))
+             F.hll_sketch_agg("lot_id", lg_k).alias("__sketch"))
+        .select("biz_date", "shift", "sys_line_id", "move_qty",
+                F.hll_sketch_estimate("__sketch").cast("long").alias("lot_cnt_approx"))
     )
 
 
