@@ -111,18 +111,21 @@ def path_rows(cands: DataFrame, matches: DataFrame, chambers: DataFrame, issues:
     A candidate with rule matches gives one row per distinct (path, state, time),
     exact matches preferred; one without keeps its tool as the path.
     """
-    m = matches.select(
+    # One match per candidate, path, state and time: exact before wildcard, then the
+    # smallest rule tool. Deduplicated on the narrow match rows, before the join.
+    best = matches.groupBy("lot_id", "order_seq", "eqp_id", "path", "state", "path_time").agg(F.min(F.struct(
+        F.when(F.col("match_kind") == "exact", 0).otherwise(1).alias("rank"), F.col("eqpid").isNull().alias("nul"),
+        F.col("eqpid").alias("eqpid"))).alias("__b"))
+    m = best.select(
         F.col("lot_id").alias("__m_lot"), F.col("order_seq").alias("__m_seq"), F.col("eqp_id").alias("__m_eqp"),
-        F.col("path").alias("rule_path"), F.col("state").alias("rule_state"), "path_time", "match_kind",
-        F.col("eqpid").alias("rule_eqpid"),
+        F.col("path").alias("rule_path"), F.col("state").alias("rule_state"), "path_time",
+        F.when(F.col("__b.rank") == 0, "exact").otherwise("wildcard").alias("match_kind"),
+        F.col("__b.eqpid").alias("rule_eqpid"),
     )
     rows = cands.join(
         m, (F.col("lot_id") == F.col("__m_lot")) & (F.col("order_seq") == F.col("__m_seq"))
         & F.col("eqp_id").eqNullSafe(F.col("__m_eqp")), "left",
     ).drop("__m_lot", "__m_seq", "__m_eqp")
-    w = Window.partitionBy("lot_id", "order_seq", "eqp_id", "rule_path", "rule_state", "path_time").orderBy(
-        F.when(F.col("match_kind") == "exact", 0).otherwise(1), F.col("rule_eqpid").asc_nulls_last())
-    rows = rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
     rows = rows.withColumn("path", F.coalesce("rule_path", "eqp_id"))
     cs = chambers.select(F.col("line_id").alias("__c_line"), F.col("path").alias("__c_path"),
                          F.col("tool_id").alias("path_tool"), F.col("tool_status").alias("__c_tool"),
@@ -168,24 +171,46 @@ def _sorted_set(c: F.Column) -> F.Column:
     return F.array_sort(F.collect_set(c))
 
 
-def step_frame(paths: DataFrame, cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
+STEP_KEY = ["line_id", "lot_id", "order_seq"]
+
+
+def step_attributes(rows: DataFrame) -> DataFrame:
+    """One row of step-level columns per step key.
+
+    The columns depend on the step key; they travel as one struct and the smallest
+    wins, so copies of a lot row resolve the same way every run.
+    """
+    carried = [c for c in STEP_COLUMNS if c in rows.columns and c not in STEP_KEY]
+    return rows.groupBy(*STEP_KEY).agg(F.min(F.struct(*carried)).alias("__step")).select(
+        *STEP_KEY, *[F.col(f"__step.{c}").alias(c) for c in carried])
+
+
+def step_frame(paths: DataFrame, cfg: FabConfig = DEFAULT_CONFIG, attrs: DataFrame | None = None) -> DataFrame:
     """Roll paths up to steps: counts, sorted lists, labels and step status.
 
-    Steps and lots share one shuffle on ``lot_id``: the step aggregate and the lot
-    windows are both clustered by it.
+    Only the path columns are aggregated, keyed on the step key; the step-level
+    columns come from ``attrs`` (one row per step, far fewer rows than paths) or,
+    without it, from the paths themselves. Distinct counts are sizes of the
+    collected sets, so one hash aggregate with map-side combining does everything:
+    no expand and no wide grouping keys.
     """
-    keys = [c for c in STEP_COLUMNS if c in paths.columns]
-    agg = paths.repartition("lot_id").groupBy(*keys).agg(
-        F.count_distinct("path").alias("path_cnt"),
-        F.count_distinct(F.when(F.col("has_issue"), F.col("path"))).alias("issue_path_cnt"),
+    key = STEP_KEY
+    if attrs is None:
+        attrs = step_attributes(paths)
+    agg = paths.groupBy(*key).agg(
+        F.collect_set("path").alias("__paths"),
+        F.collect_set(F.when(F.col("has_issue"), F.col("path"))).alias("__issue_paths"),
         _sorted_set("eqp_id").alias("eqpline"),
-        _sorted_set("path").alias("eqpgroup_cham"),
         _sorted_set("batch_kind").alias("batch_kind"),
         _sorted_set(F.when(F.col("is_prevent"), F.struct(F.col("tip_name").alias("name"),
                                                           F.col("tip_age").alias("age")))).alias("tip"),
         F.collect_set(F.when(F.col("is_down"), F.struct(F.col("down_name").alias("name"),
                                                          F.col("eqp_state").alias("state")))).alias("__down"),
     )
+    agg = agg.join(attrs, key).select(
+        *attrs.columns,
+        F.size("__paths").cast("long").alias("path_cnt"), F.size("__issue_paths").cast("long").alias("issue_path_cnt"),
+        "eqpline", F.array_sort("__paths").alias("eqpgroup_cham"), "batch_kind", "tip", "__down")
     order = F.create_map(*[x for i, s in enumerate(cfg.down_states) for x in (F.lit(s), F.lit(i))])
     down_sorted = F.array_sort(
         "__down",
@@ -212,7 +237,7 @@ def step_frame(paths: DataFrame, cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
 
 def lot_status(steps: DataFrame) -> DataFrame:
     """Lot status per the lot ladder, spreading a block's blockage to the waiting lot."""
-    w = Window.partitionBy("lot_id")
+    w = Window.partitionBy("line_id", "lot_id")
     s = steps.withColumns({
         "__cur_status": F.max(F.when(F.col("is_current"), F.col("step_status"))).over(w),
         "__excluded": F.max(F.when(F.col("is_current"), F.col("excluded"))).over(w),
@@ -234,25 +259,38 @@ def lot_status(steps: DataFrame) -> DataFrame:
 
 
 def build_paths(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "block"):
-    """Candidates, matches and path rows; returns (lots, path rows, matches, candidates)."""
+    """Candidates, matches and path rows; returns (lots, path rows, matches, candidates, issues)."""
     lots, dims, members, cands = candidate_frame(inp, cfg, scope)
     paths = materialize(rule_paths(inp.rules, cands, dims, cfg), "rule-paths")
     matches = restriction_matches(cands, paths)
-    issues = issues_by_step(latest_issues(open_issues(inp.issues, lots), cfg))
+    issues = materialize(issues_by_step(latest_issues(open_issues(inp.issues, lots), cfg)), "issues")
     rows = materialize(path_rows(cands, matches, chamber_status(dims), issues, cfg), "path-rows")
-    return lots, rows, matches, cands
+    return lots, rows, matches, cands, issues
+
+
+def steps_of(cands: DataFrame, issues: DataFrame) -> DataFrame:
+    """Step-level columns per step key from the candidates (steps times tools), with issues."""
+    j = cands.join(issues, (F.col("line_id") == F.col("__i_line")) & (F.col("lot_id") == F.col("__i_lot"))
+               & (F.col("step_seq") == F.col("__i_step")), "left").drop("__i_line", "__i_lot", "__i_step")
+    j = j.withColumn("is_virtual", contains_wait("eqp_group_id", "recipe_id", "step_seq", "step_desc"))
+    return step_attributes(j)
+
+
+def status_steps(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "route"):
+    """Path rows and the step frame with lot statuses; returns (path rows, steps)."""
+    _, rows, _, cands, issues = build_paths(inp, cfg, scope)
+    return rows, lot_status(step_frame(rows, cfg, steps_of(cands, issues)))
 
 
 def route_summary(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "route") -> DataFrame:
     """One row per lot and remaining step with lists, labels, issue ages and statuses."""
-    _, rows, _, _ = build_paths(inp, cfg, scope)
-    return lot_status(step_frame(rows, cfg))
+    return status_steps(inp, cfg, scope)[1]
 
 
 def path_detail(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "route") -> DataFrame:
     """One row per lot, step and path with flags, and the step and lot statuses."""
-    _, rows, _, _ = build_paths(inp, cfg, scope)
-    steps = lot_status(step_frame(rows, cfg)).select(
+    rows, steps = status_steps(inp, cfg, scope)
+    steps = steps.select(
         F.col("lot_id").alias("__s_lot"), F.col("order_seq").alias("__s_seq"), "path_cnt", "issue_path_cnt",
         "step_status", "wip_status")
     return rows.join(steps, (F.col("lot_id") == F.col("__s_lot")) & (F.col("order_seq") == F.col("__s_seq"))
