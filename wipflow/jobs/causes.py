@@ -242,9 +242,9 @@ def tree_cause(spark: SparkSession, root: str) -> DataFrame:
     return cause_lots(history(spark, root), hold_rules, cause_rules).drop("paths")
 
 
-def _latest_causes(spark: SparkSession, root: str) -> DataFrame:
+def _latest_causes(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     hold_rules, cause_rules = _rules(spark, root)
-    return cause_lots(latest(spark, root), hold_rules, cause_rules)
+    return cause_lots(latest(spark, root) if rows is None else rows, hold_rules, cause_rules)
 
 
 def _level4(lots: DataFrame) -> DataFrame:
@@ -257,13 +257,13 @@ def _level4(lots: DataFrame) -> DataFrame:
         "*", F.explode("__paths").alias("cause4"), (F.col("share") / F.size("__paths")).alias("share4"))
 
 
-def cause_tree(spark: SparkSession, root: str) -> DataFrame:
+def cause_tree(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Lots, wafers and mean event age of the latest snapshot at four cause levels.
 
     Levels 1 and 2 count a lot once, level 3 splits it evenly over its names and
     level 4 again over the paths under each tool. Mean age is unweighted.
     """
-    lots = _latest_causes(spark, root)
+    lots = _latest_causes(spark, root, rows)
     qty = F.coalesce("qty", F.lit(0)).cast("double")
     l12 = lots.select("line", "cause1", "cause2", "cause3", "paths", "event_age_days", qty.alias("q"),
                       "lot_id")

@@ -16,6 +16,7 @@ from wipflow.operators import history as H
 from wipflow.operators import metrics as X
 from wipflow.operators import moves as M
 from wipflow.operators.common import attach_scalars, global_positions
+from wipflow.session import materialize
 from wipflow.sources.tables import read_table
 
 TURN_BINS = ("0", "0-1", "1-2", "2-3", "3-4", "4-5", ">5")
@@ -74,17 +75,17 @@ def period_panel(spark: SparkSession, root: str) -> DataFrame:
     return X.period_panel(flow(spark, root)).select("metric", "line", "bucket_kind", "label", "value")
 
 
-def _lots_latest(spark: SparkSession, root: str) -> DataFrame:
-    return H.collapse_lots(latest(spark, root))
+def _lots_latest(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
+    return H.collapse_lots(latest(spark, root) if rows is None else rows)
 
 
-def status_mix(spark: SparkSession, root: str) -> DataFrame:
+def status_mix(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Lots and wafers by line, lot type and status in the latest snapshot, with lot shares.
 
     Each lot is emitted twice (its own type and ``ALL``) and counted per status; the
     grid of groups and the fixed statuses is zero-filled by a left join.
     """
-    lots = _lots_latest(spark, root).select(
+    lots = _lots_latest(spark, root, rows).select(
         "line", "lot_type", "lot_status", F.coalesce("qty", F.lit(0)).alias("q"))
     both = lots.withColumn("lot_type", F.explode(F.array(F.col("lot_type"), F.lit("ALL"))))
     counts = both.groupBy("line", "lot_type", "lot_status").agg(
@@ -130,9 +131,9 @@ def tool_queue_of(rows: DataFrame) -> DataFrame:
     return ex.groupBy("line", "tool").agg(F.sum("__lot").alias("lots"), F.sum("__wafers").alias("wafers"))
 
 
-def tool_queue(spark: SparkSession, root: str) -> DataFrame:
+def tool_queue(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Share of waiting and blocked work queued on each tool in the latest snapshot."""
-    return tool_queue_of(latest(spark, root)).select("line", "tool", "lots", "wafers")
+    return tool_queue_of(latest(spark, root) if rows is None else rows).select("line", "tool", "lots", "wafers")
 
 
 TOOL_QUEUE_CTES = f"""{LATEST_CTES},
@@ -166,20 +167,20 @@ SELECT line, metric, CAST(rank AS INTEGER) AS rank, tool, value FROM r WHERE ran
 """
 
 
-def _latest_turns(spark: SparkSession, root: str) -> DataFrame:
-    rows = latest(spark, root)
+def _latest_turns(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
+    rows = latest(spark, root) if rows is None else rows
     return H.lot_turn(rows, lot_move_rows(spark, root))
 
 
-def turn_histogram(spark: SparkSession, root: str) -> DataFrame:
+def turn_histogram(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Lots and wafers of the latest snapshot per line by turn bin, every bin shown."""
-    t = _latest_turns(spark, root)
+    t = _latest_turns(spark, root, rows)
     turn = F.col("turn")
     bin_ = (F.when(turn <= 0, "0").when(turn <= 1, "0-1").when(turn <= 2, "1-2").when(turn <= 3, "2-3")
             .when(turn <= 4, "3-4").when(turn <= 5, "4-5").otherwise(">5"))
     counts = t.groupBy("line", bin_.alias("bin")).agg(
         F.count(F.lit(1)).cast("long").alias("lots"), F.sum(F.coalesce("qty", F.lit(0))).cast("long").alias("wafers"))
-    lines = latest(spark, root).select("line").distinct()
+    lines = (latest(spark, root) if rows is None else rows).select("line").distinct()
     grid = lines.select("line", F.explode(F.array(*[F.lit(b) for b in TURN_BINS])).alias("bin"))
     return grid.join(counts, ["line", "bin"], "left").select(
         "line", "bin", F.coalesce("lots", F.lit(0)).alias("lots"), F.coalesce("wafers", F.lit(0)).alias("wafers"))
@@ -197,9 +198,9 @@ GROUP BY l.line, b.bin
 """
 
 
-def idle_histogram(spark: SparkSession, root: str) -> DataFrame:
+def idle_histogram(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Lots that moved nothing by days since last track-out and status, with both margins."""
-    t = _latest_turns(spark, root).where(F.col("turn") == 0)
+    t = _latest_turns(spark, root, rows).where(F.col("turn") == 0)
     age = F.coalesce(F.col("trackout_age_days"), F.lit(0.0))
     bin_ = (F.when(age <= 1, "<=1").when(age <= 2, "1-2").when(age <= 3, "2-3").when(age <= 4, "3-4")
             .when(age <= 5, "4-5").when(age <= 7, "5-7").when(age <= 15, "7-15").otherwise(">15"))
@@ -401,9 +402,10 @@ EXPLAIN_LOTS_SQL = _explain_sql()
 def summary_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """The summary page of the latest snapshot in one long frame: report, line, two dimensions, lots, wafers.
 
-    Status mix, tool queue, turn and idle histograms and the cause tree are each an
-    aggregate over the latest snapshot's lots; they are stacked with ``unionByName``
-    so one action produces the whole page.
+    The latest snapshot is read once and written to the checkpoint folder; status
+    mix, tool queue, turn and idle histograms and the cause tree are each an
+    aggregate over that one copy, stacked with ``unionByName`` so one action
+    produces the whole page.
     """
     from wipflow.jobs.causes import cause_tree
 
@@ -414,13 +416,14 @@ def summary_dashboard(spark: SparkSession, root: str) -> DataFrame:
                          txt(d2).alias("dim2"), F.col("lots").cast("double").alias("lots"),
                          F.col("wafers").cast("double").alias("wafers"))
 
-    tree = cause_tree(spark, root)
+    rows = materialize(latest(spark, root), "latest-snapshot")
+    tree = cause_tree(spark, root, rows)
     tree_dims = tree.select("*", F.concat_ws(" / ", *[F.col(c) for c in tree.columns
                                                      if c.startswith("cause")]).alias("__path"))
-    return (part("status_mix", status_mix(spark, root), "lot_type", "status")
-            .unionByName(part("tool_queue", tool_queue(spark, root), "tool", None))
-            .unionByName(part("turn_histogram", turn_histogram(spark, root), "bin", None))
-            .unionByName(part("idle_histogram", idle_histogram(spark, root), "bin", "status", None))
+    return (part("status_mix", status_mix(spark, root, rows), "lot_type", "status")
+            .unionByName(part("tool_queue", tool_queue(spark, root, rows), "tool", None))
+            .unionByName(part("turn_histogram", turn_histogram(spark, root, rows), "bin", None))
+            .unionByName(part("idle_histogram", idle_histogram(spark, root, rows), "bin", "status", None))
             .unionByName(part("cause_tree", tree_dims, "level", "__path", None)))
 
 
