@@ -17,6 +17,7 @@ PATH_SCHEMA = (
 )
 
 
+# Path rows below are made up for the test: one hand-built lot per ladder branch.
 def path(lot, seq, cur, status, block=None, tool="T1", issue=False, hold=None, exc=None, virtual=False,
          lot_seq=10):
     return ("A", lot, seq, f"S{seq}", "desc", "01", "EG1", "R1", "P", "X", block, cur, lot_seq, "PP", "P", status, 25,
@@ -64,6 +65,7 @@ def test_ladders(spark):
 
 
 def test_wildcard_join_equals_or_join(spark):
+    # Candidates and rules made up for the test, with every kind of wildcard spelling.
     cands = spark.createDataFrame([
         ("A", "PP", "P1", "S1", "R1", "T1"), ("A", "PG", "P1", "S2", "R2", "T2"), ("A", "PP", None, "S1", "R1", "T1"),
         ("B", "PP", "P1", "S1", "R1", "T1"), ("A", "PP", "P2", "S1", "R9", None),
