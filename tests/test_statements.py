@@ -21,6 +21,7 @@ PAIRS = {
     "relabel_lines": (lots.relabel_lines, lots.RELABEL_LINES_SQL),
     "prefix_join": (lots.prefix_join, lots.PREFIX_JOIN_SQL),
     "parse_failures": (lots.parse_failures, lots.PARSE_FAILURES_SQL),
+    "duplicate_keys": (lots.duplicate_keys, lots.DUPLICATE_KEYS_SQL),
     "business_order": (lots.business_order, lots.BUSINESS_ORDER_SQL),
     "scan_extract": (lots.scan_extract, lots.SCAN_EXTRACT_SQL),
     "remaining_route": (route.remaining_route, route.REMAINING_ROUTE_SQL),
@@ -34,6 +35,8 @@ PAIRS = {
     "latest_members": (equipment.latest_members, equipment.LATEST_MEMBERS_SQL),
     "chamber_status": (equipment.chamber_status, equipment.CHAMBER_STATUS_SQL),
     "mixed_groups": (equipment.mixed_groups, equipment.MIXED_GROUPS_SQL),
+    "expand_group_names": (equipment.expand_group_names, equipment.EXPAND_GROUP_NAMES_SQL),
+    "stray_members": (equipment.stray_members, equipment.STRAY_MEMBERS_SQL),
     "expand_tools": (equipment.expand_tools, equipment.EXPAND_TOOLS_SQL),
     "restriction_state": (restrictions.restriction_state, restrictions.RESTRICTION_STATE_SQL),
     "resolve_restrictions": (restrictions.resolve_restrictions, restrictions.RESOLVE_RESTRICTIONS_SQL),
@@ -73,6 +76,7 @@ PAIRS = {
     "store_health": (history.store_health, history.STORE_HEALTH_SQL),
     "daily_wip": (reports.daily_wip, reports.DAILY_WIP_SQL),
     "flow_metrics": (reports.flow_metrics, reports.FLOW_METRICS_SQL),
+    "period_panel": (reports.period_panel, reports.PERIOD_PANEL_SQL),
     "status_mix": (reports.status_mix, reports.STATUS_MIX_SQL),
     "tool_queue": (reports.tool_queue, reports.TOOL_QUEUE_SQL),
     "top_tools": (reports.top_tools, reports.TOP_TOOLS_SQL),

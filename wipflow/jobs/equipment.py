@@ -85,6 +85,37 @@ def stray_members(spark: SparkSession, root: str) -> DataFrame:
     return E.stray_members(E.latest_members(read_table(spark, root, "tool_groups")))
 
 
+# Member ids derived from group names with `_` (``gm``): tokens left to right, digits-only
+# tokens taking the prefix and last number of the nearest id token before them.
+GROUP_MEMBER_CTES = """
+gn AS (SELECT DISTINCT eqp_group_name AS n FROM tool_groups WHERE contains(eqp_group_name, '_')),
+gt AS (SELECT n, unnest(string_split(n, '_')) AS tok, unnest(generate_series(1, len(string_split(n, '_')))) AS pos
+       FROM gn),
+gk AS (SELECT n, pos, tok, regexp_matches(tok, '[^0-9]') AS is_id FROM gt WHERE tok <> ''),
+gs AS (SELECT *,
+         last_value(CASE WHEN is_id THEN regexp_replace(tok, '[0-9]', '', 'g') END IGNORE NULLS)
+           OVER (PARTITION BY n ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS prefix,
+         last_value(CASE WHEN is_id THEN regexp_replace(tok, '[^0-9]', '', 'g') END IGNORE NULLS)
+           OVER (PARTITION BY n ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lastnum
+       FROM gk),
+gm AS (
+  SELECT n AS eqp_group_name, tok AS member_id FROM gs WHERE is_id OR prefix IS NULL
+  UNION SELECT n, prefix || tok FROM gs WHERE NOT is_id AND prefix IS NOT NULL
+  UNION SELECT n, prefix || left(lastnum, length(lastnum) - length(tok)) || tok FROM gs
+        WHERE NOT is_id AND prefix IS NOT NULL AND length(tok) < length(lastnum))
+"""
+
+EXPAND_GROUP_NAMES_SQL = f"""WITH {GROUP_MEMBER_CTES}
+SELECT * FROM gm
+"""
+
+STRAY_MEMBERS_SQL = f"""WITH {EQUIPMENT_CTES}, {GROUP_MEMBER_CTES}
+SELECT DISTINCT m.line_id, m.eqp_group_name, m.eqp_id FROM mem m
+WHERE contains(m.eqp_group_name, '_')
+  AND NOT EXISTS (SELECT 1 FROM gm WHERE gm.eqp_group_name = m.eqp_group_name AND upper(gm.member_id) = upper(m.eqp_id))
+"""
+
+
 def mixed_groups(spark: SparkSession, root: str) -> DataFrame:
     """Tool groups in use whose current members mix batch, single and unmatched tools."""
     return E.mixed_groups(

@@ -140,6 +140,23 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return L.duplicate_keys(read_table(spark, root, "lots"))
 
 
+def _duplicate_keys_sql() -> str:
+    from wipflow.sources.schemas import TABLES
+
+    cols = sorted(c for c in TABLES["lots"].names if c not in ("lot_id", "object_id"))
+    # A column differs when its distinct non-NULL values, plus one for any NULL, number more than one.
+    flags = ", ".join(
+        f"CASE WHEN count(DISTINCT {c}) + (CASE WHEN count({c}) < count(*) THEN 1 ELSE 0 END) > 1 THEN '{c}' END"
+        for c in cols)
+    return f"""
+SELECT lot_id, count(*) AS row_cnt, list_sort(list_filter([{flags}], lambda x: x IS NOT NULL)) AS diff_cols
+FROM lots GROUP BY lot_id HAVING count(*) > 1
+"""
+
+
+DUPLICATE_KEYS_SQL = _duplicate_keys_sql()
+
+
 def parse_failures(spark: SparkSession, root: str) -> DataFrame:
     """Non-blank, parsed and failed counts per raw lot time column."""
     counts, _ = parse_failure_report(spark, root)

@@ -75,6 +75,40 @@ def period_panel(spark: SparkSession, root: str) -> DataFrame:
     return X.period_panel(flow(spark, root)).select("metric", "line", "bucket_kind", "label", "value")
 
 
+PERIOD_PANEL_SQL = f"""WITH {FLOW_CTES},
+pp_long AS (
+  SELECT biz_date, line, metric, value FROM (
+    UNPIVOT (SELECT biz_date, line, CAST(move_qty AS DOUBLE) AS move_qty, CAST(wip_qty AS DOUBLE) AS wip_qty,
+                    CAST(wip_turn AS DOUBLE) AS wip_turn, CAST(hold_pct AS DOUBLE) AS hold_pct,
+                    CAST(blocked_pct AS DOUBLE) AS blocked_pct FROM fm)
+    ON move_qty, wip_qty, wip_turn, hold_pct, blocked_pct INTO NAME metric VALUE value)
+  WHERE value IS NOT NULL),
+pp_anchor AS (SELECT metric, max(biz_date) AS anchor FROM pp_long GROUP BY metric),
+pp_buckets AS (
+  SELECT metric, 'month' AS bucket_kind, strftime(s, '%Y-%m') AS label, s AS b_start, least(last_day(s), anchor) AS b_end
+  FROM (SELECT metric, anchor, CAST(date_trunc('month', anchor) - k * INTERVAL 1 MONTH AS DATE) AS s
+        FROM pp_anchor, range(3) r(k))
+  UNION ALL
+  SELECT metric, 'week', 'W' || lpad(CAST(CAST(floor((dayofyear(s + INTERVAL 6 DAY) - 1) / 7) + 1 AS INTEGER) AS VARCHAR), 2, '0'),
+         s, least(CAST(s + INTERVAL 6 DAY AS DATE), anchor)
+  FROM (SELECT metric, anchor, CAST(anchor - dayofweek(anchor) * INTERVAL 1 DAY - k * INTERVAL 7 DAY AS DATE) AS s
+        FROM pp_anchor, range(4) r(k))
+  UNION ALL
+  SELECT metric, 'day', strftime(d, '%Y-%m-%d'), d, d
+  FROM (SELECT metric, CAST(anchor - k * INTERVAL 1 DAY AS DATE) AS d FROM pp_anchor, range(7) r(k))),
+pp_lines AS (SELECT DISTINCT metric, line FROM pp_long),
+pp_means AS (
+  SELECT l.metric, l.line, b.bucket_kind, b.label, avg(l.value) AS mean
+  FROM pp_long l JOIN pp_buckets b ON b.metric = l.metric AND l.biz_date BETWEEN b.b_start AND b.b_end
+  GROUP BY ALL)
+SELECT g.metric, g.line, b.bucket_kind, b.label,
+       CASE WHEN g.metric IN ('move_qty', 'wip_qty') THEN CAST(round(CAST(m.mean AS DECIMAL(38, 10)), 0) AS DOUBLE)
+            ELSE CAST(round(CAST(m.mean AS DECIMAL(38, 10)), 1) AS DOUBLE) END AS value
+FROM pp_lines g JOIN pp_buckets b ON b.metric = g.metric
+LEFT JOIN pp_means m ON m.metric = g.metric AND m.line = g.line AND m.bucket_kind = b.bucket_kind AND m.label = b.label
+"""
+
+
 def _lots_latest(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     return H.collapse_lots(latest(spark, root) if rows is None else rows)
 
