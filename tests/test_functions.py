@@ -55,3 +55,19 @@ def test_ages_round_half_up_and_floor_at_zero(spark):
     df = spark.createDataFrame([(t,) for t in ts], "t timestamp_ntz")
     got = [r[0] for r in df.select(age_days(F.col("t"), now)).collect()]
     assert got == [0.1, 0.0, 0.0, 1.0]
+
+
+def test_refresh_ranges():
+    from wipflow.functions.calendar import refresh_range, shift_start_at_or_before
+
+    now = datetime(2026, 4, 6, 21, 30)
+    assert shift_start_at_or_before(datetime(2026, 4, 6, 5, 59)) == datetime(2026, 4, 5, 22, 0)
+    assert shift_start_at_or_before(datetime(2026, 4, 6, 6, 0)) == datetime(2026, 4, 6, 6, 0)
+    assert shift_start_at_or_before(datetime(2026, 4, 6, 23, 10)) == datetime(2026, 4, 6, 22, 0)
+    assert refresh_range(now) == (datetime(2026, 4, 6, 14, 0), now)
+    assert refresh_range(datetime(2026, 4, 6, 22, 30)) == (datetime(2026, 4, 6, 14, 0), datetime(2026, 4, 6, 22, 30))
+    assert refresh_range(now, hours=10) == (datetime(2026, 4, 6, 6, 0), now)
+    assert refresh_range(now, days=2) == (datetime(2026, 4, 4, 14, 0), now)
+    assert refresh_range(now, dates=(date(2026, 4, 1), date(2026, 4, 2))) == (
+        datetime(2026, 3, 31, 22, 0), datetime(2026, 4, 2, 22, 0))
+    assert refresh_range(now, first_load=True) == (datetime(2025, 12, 31, 22, 0), now)

@@ -85,3 +85,11 @@ def test_stream_equals_batch(spark, small):
     want = spark_rows(batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "sys_line_id",
                                    "move_qty", "lot_cnt"))
     assert got == want
+
+
+def test_manifest_flags_lookalike_inputs(spark, small):
+    lots = read_table(spark, small, "lots")
+    rows = ST.manifest_rows({"lots": lots, "copy_of_lots": lots, "tool_groups": read_table(spark, small, "tool_groups")},
+                            with_duplicates=True)
+    got = {r["table_name"]: r["dup_of"] for r in rows.collect()}
+    assert got == {"lots": None, "copy_of_lots": "lots", "tool_groups": None}

@@ -72,3 +72,41 @@ def week_label(d: Column) -> Column:
     e = F.date_add(week_start(d), 6)
     num = F.floor((F.dayofyear(e) - 1) / 7) + 1
     return F.concat(F.lit("W"), F.lpad(num.cast("string"), 2, "0"))
+
+
+# --- refresh ranges (driver-side arithmetic on the clock, not on data) -----------------------
+
+
+def shift_start_at_or_before(t):
+    """Start of the shift containing the naive datetime ``t`` (22:00, 06:00 or 14:00)."""
+    from datetime import timedelta
+
+    base = t.replace(minute=0, second=0, microsecond=0)
+    # Hours since the last 22:00, then back to the shift boundary at or before.
+    since = (base.hour - 22) % 24
+    return base - timedelta(hours=since % 8)
+
+
+def refresh_range(now, *, first_load: bool = False, hours: int | None = None, days: int | None = None,
+                  dates: tuple | None = None, incremental_hours: int = 1, first_load_days: int = 90):
+    """The ``(start, end]`` range a move refresh re-reads.
+
+    Business dates ``(first, last)`` give their whole days; ``hours`` or ``days`` go
+    back that far and then to the start of that shift; a first load starts at the
+    business day of day 1 of the month containing ``now - first_load_days``; by
+    default the range starts at the shift containing ``now - incremental_hours``.
+    The open shift is included and is replaced by the next refresh.
+    """
+    from datetime import datetime, time, timedelta
+
+    if dates is not None:
+        first, last = dates
+        return datetime.combine(first, time(22)) - timedelta(days=1), datetime.combine(last, time(22))
+    if hours is not None:
+        return shift_start_at_or_before(now - timedelta(hours=hours)), now
+    if days is not None:
+        return shift_start_at_or_before(now - timedelta(days=days)), now
+    if first_load:
+        first = (now.date() - timedelta(days=first_load_days)).replace(day=1)
+        return datetime.combine(first, time(22)) - timedelta(days=1), now
+    return shift_start_at_or_before(now - timedelta(hours=incremental_hours)), now

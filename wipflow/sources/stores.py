@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wipflow.functions.calendar import add_shift_columns
@@ -296,26 +296,36 @@ def read_moves(spark: SparkSession, path: str) -> DataFrame:
 # --- extract batches ------------------------------------------------------------------------
 
 
-def manifest_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: rows, columns and the first five lower-cased column names."""
+def manifest_rows(tables: dict[str, DataFrame], with_duplicates: bool = False) -> DataFrame:
+    """One row per table: rows, columns and the first five lower-cased column names.
+
+    With ``with_duplicates``, ``dup_of`` names the first earlier table of the batch
+    with the same row count, width and leading columns: two inputs that look the
+    same usually mean one extract was mapped to the wrong query.
+    """
     frames = []
-    for name, df in tables.items():
+    for i, (name, df) in enumerate(tables.items()):
         cols = [c.lower() for c in df.columns]
         frames.append(df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(cols)).cast("int").alias("col_count"),
-            F.lit(",".join(cols[:5])).alias("first_cols")))
+            F.lit(",".join(cols[:5])).alias("first_cols"), F.lit(i).alias("__i")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
+    if with_duplicates:
+        # One row per table of the batch: the window spans a handful of rows.
+        w = Window.partitionBy("row_count", "col_count", "first_cols").orderBy("__i")
+        out = out.withColumn("dup_of", F.when(F.row_number().over(w) > 1, F.first("table_name").over(w)))
+    return out.drop("__i")
 
 
 def write_extract_batch(batch_root: str, tables: dict[str, tuple[DataFrame, tuple[str, ...]]],
                         run_at: datetime, manifest_path: str | None = None) -> DataFrame:
     """Write each table as Parquet sorted by its keys, then the manifest as JSON last.
 
-    The manifest names each table with its row count, width and leading columns,
-    and carries the run and finish times; its presence marks the batch complete.
+    The manifest names each table with its row count, width and leading columns
+    (and the earlier table it duplicates, if any), and carries the run and finish
+    times; its presence marks the batch complete.
     A manifest already at ``manifest_path`` (by default one file per day) is merged:
     tables of the new batch replace its entries, others stay. Returns the manifest
     rows of this batch.
@@ -325,8 +335,9 @@ def write_extract_batch(batch_root: str, tables: dict[str, tuple[DataFrame, tupl
     for name, (df, keys) in tables.items():
         df.orderBy(*keys).write.mode("errorifexists").parquet(f"{batch_root}/{name}.parquet")
     written = {n: spark.read.parquet(f"{batch_root}/{n}.parquet") for n in tables}
-    rows = manifest_rows(written)
-    entries = {r["table_name"]: {"rows": r["row_count"], "cols": r["col_count"], "first_cols": r["first_cols"]}
+    rows = manifest_rows(written, with_duplicates=True)
+    entries = {r["table_name"]: {"rows": r["row_count"], "cols": r["col_count"], "first_cols": r["first_cols"],
+                                 "dup_of": r["dup_of"]}
                for r in rows.collect()}  # one row per table
     path = manifest_path or f"{batch_root}/_manifest/{run_at:%Y%m%d}.json"
     earlier = read_text(spark, path)
