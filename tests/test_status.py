@@ -103,3 +103,22 @@ def test_narrowing_first_gives_the_same_statuses(spark, small):
     whole = route_summary(inp, scope="route").select(*key, "step_status", "wip_status")
     narrowed = whole.join(block.select(*key), key, "left_semi")
     assert sorted(map(tuple, block.collect()), key=str) == sorted(map(tuple, narrowed.collect()), key=str)
+
+
+def test_pruning_rules_loses_no_match(spark, odd):
+    """Dropping rules that cannot meet any candidate changes no match."""
+    from wipflow.jobs.equipment import candidate_tools
+    from wipflow.jobs.restrictions import _states
+    from wipflow.operators import restrictions as T
+    from wipflow.operators.equipment import equipment_dims
+    from wipflow.sources.tables import read_table
+
+    cands = candidate_tools(spark, odd).cache()
+    dims = equipment_dims(read_table(spark, odd, "equipment"))
+    states = _states(spark, odd)
+
+    def matches(rules):
+        paths = T.restriction_paths(T.resolve_restrictions(rules), dims)
+        return sorted(map(tuple, T.restriction_matches(cands, paths).collect()), key=str)
+
+    assert matches(T.prune_restrictions(states, cands)) == matches(states)
