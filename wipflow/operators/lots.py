@@ -117,15 +117,22 @@ def relabel_lines(lots: DataFrame, mapping: tuple[tuple[str, str, str], ...]) ->
 def duplicate_keys(lots: DataFrame, key: str = "lot_id", ignore: tuple[str, ...] = ("object_id",)) -> DataFrame:
     """Keys with more than one row, and the sorted columns whose values differ.
 
-    NULL counts as a value of its own: each column is compared through a struct
-    wrapper so NULL and a value are two distinct values.
+    NULL counts as a value of its own. A column differs within a key when its
+    smallest and largest non-NULL values differ, or when it holds both NULL and
+    non-NULL values. Minimum, maximum and counts are plain hash aggregates with
+    map-side combining; no per-column distinct count (which would expand every row
+    once per column) is needed.
     """
     cols = sorted(c for c in lots.columns if c != key and c not in ignore)
     agg = lots.groupBy(key).agg(
         F.count(F.lit(1)).alias("row_cnt"),
-        *[F.count_distinct(F.struct(F.col(c).alias("v"))).alias(f"__d_{c}") for c in cols],
-    )
-    diff = F.filter(
-        F.array(*[F.when(F.col(f"__d_{c}") > 1, F.lit(c)) for c in cols]), lambda x: x.isNotNull()
+        *[x for c in cols for x in (F.min(c).alias(f"__lo_{c}"), F.max(c).alias(f"__hi_{c}"),
+                                    F.count(c).alias(f"__n_{c}"))],
     )
+
+    def differs(c: str):
+        some_null = (F.col(f"__n_{c}") > 0) & (F.col(f"__n_{c}") < F.col("row_cnt"))
+        return some_null | (F.col(f"__lo_{c}") != F.col(f"__hi_{c}"))
+
+    diff = F.filter(F.array(*[F.when(differs(c), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
     return agg.where("row_cnt > 1").select(key, F.col("row_cnt").cast("long"), diff.alias("diff_cols"))
