@@ -302,18 +302,29 @@ FROM i GROUP BY line, module1, isl
 
 
 def _health(df: DataFrame, name: str, line_col: str) -> DataFrame:
-    stats = df.agg(
-        F.count(F.lit(1)).cast("long").alias("rows"), F.min("biz_date").alias("first_day"),
-        F.max("biz_date").alias("last_day"), F.count_distinct("biz_date").cast("long").alias("days"),
-        F.count_distinct(line_col).cast("long").alias("lines"))
-    shifts = df.select("biz_date", "shift").distinct()
+    """Rows, date span, distinct days and lines, and the five latest shifts of a stored table.
+
+    The table is first reduced to one row per (day, shift, line) with its row count
+    (a partial aggregate on each task); every statistic then comes from that small
+    calendar-sized frame, which both branches share through exchange reuse.
+    """
+    per = df.groupBy("biz_date", "shift", F.col(line_col).alias("__line")).agg(F.count(F.lit(1)).alias("__n"))
+    days = per.select("biz_date").distinct().agg(F.count(F.lit(1)).cast("long").alias("days"))
+    lines = per.select("__line").where(F.col("__line").isNotNull()).distinct().agg(
+        F.count(F.lit(1)).cast("long").alias("lines"))
+    stats = per.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("rows"), F.min("biz_date").alias("first_day"),
+        F.max("biz_date").alias("last_day"))
+    shifts = per.select("biz_date", "shift").distinct()
     order = [F.col("biz_date").desc(), shift_index_of(F.col("shift")).desc()]
     top = shifts.orderBy(*order).limit(5).select(F.struct(
         F.col("biz_date").alias("d"), shift_index_of(F.col("shift")).alias("i"),
         F.concat_ws(" ", F.date_format("biz_date", "yyyy-MM-dd"), F.col("shift")).alias("label")).alias("s"))
     last = top.agg(F.transform(F.sort_array(F.collect_list("s"), asc=False), lambda s: s["label"]).alias(
         "last_shifts"))
-    return attach_scalars(stats, last).select(F.lit(name).alias("table_name"), "*")
+    out = attach_scalars(attach_scalars(attach_scalars(stats, days), lines), last)
+    return out.select(F.lit(name).alias("table_name"), "rows", "first_day", "last_day", "days", "lines",
+                      "last_shifts")
 
 
 def store_health(spark: SparkSession, root: str) -> DataFrame:
