@@ -95,6 +95,18 @@ def remaining_route(route: DataFrame, lots: DataFrame) -> DataFrame:
     return kept.withColumn("is_after", is_after).drop("__lot_line", "__lot_id")
 
 
+def routes_of(route: DataFrame, lots: DataFrame) -> DataFrame:
+    """Route rows of the given lots only, before any per-lot window runs.
+
+    Blocks are numbered within one lot, so dropping whole other lots first changes
+    no block number; the route of every lot in the extract never reaches the
+    window. The lot side is one distinct id per lot; Spark broadcasts it when its
+    measured size is under the broadcast threshold and shuffles otherwise.
+    """
+    ids = lots.select(F.col("lot_id").alias("__k")).distinct()
+    return route.join(ids, F.col("lot_id") == F.col("__k"), "left_semi")
+
+
 def current_block(route: DataFrame, lots: DataFrame) -> DataFrame:
     """Each lot's current step plus the later usable steps of its block.
 
@@ -102,7 +114,8 @@ def current_block(route: DataFrame, lots: DataFrame) -> DataFrame:
     current step is skipped, NULL-flagged or missing is absent. Route rows join the
     lots on ``lot_id``; everything after is partitioned by lot.
     """
-    rb = route_with_blocks(route).join(lot_side(lots), F.col("lot_id") == F.col("__lot_id")).drop("__lot_id")
+    rb = route_with_blocks(routes_of(route, lots)).join(
+        lot_side(lots), F.col("lot_id") == F.col("__lot_id")).drop("__lot_id")
     usable = rb.where(is_usable())
     cur = usable.where(F.col("order_seq") == F.col("lot_order_seq")).select(
         F.col("line_id").alias("__c_line"), F.col("lot_id").alias("__c_lot"),
@@ -125,7 +138,8 @@ def remaining_steps(route: DataFrame, lots: DataFrame) -> DataFrame:
     The whole remaining route of a lot whose current step is usable; the same rows
     the full-route path detail expands.
     """
-    rb = route_with_blocks(route).join(lot_side(lots), F.col("lot_id") == F.col("__lot_id")).drop("__lot_id")
+    rb = route_with_blocks(routes_of(route, lots)).join(
+        lot_side(lots), F.col("lot_id") == F.col("__lot_id")).drop("__lot_id")
     usable = rb.where(is_usable() & (F.col("order_seq") >= F.col("lot_order_seq")))
     has_cur = usable.where(F.col("order_seq") == F.col("lot_order_seq")).select(
         F.col("line_id").alias("__c_line"), F.col("lot_id").alias("__c_lot"))
