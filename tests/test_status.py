@@ -95,13 +95,12 @@ def test_wildcard_join_equals_or_join(spark):
 def test_narrowing_first_gives_the_same_statuses(spark, small):
     """Building only the current block equals building the whole route and keeping the block."""
     from wipflow.jobs.status import inputs
-    from wipflow.plans.status import route_summary
+    from wipflow.plans.status import current_scope, route_summary
 
     inp = inputs(spark, small)
     key = ["line_id", "lot_id", "order_seq"]
     block = route_summary(inp, scope="block").select(*key, "step_status", "wip_status")
-    whole = route_summary(inp, scope="route").select(*key, "step_status", "wip_status")
-    narrowed = whole.join(block.select(*key), key, "left_semi")
+    narrowed = current_scope(route_summary(inp, scope="route")).select(*key, "step_status", "wip_status")
     assert sorted(map(tuple, block.collect()), key=str) == sorted(map(tuple, narrowed.collect()), key=str)
 
 

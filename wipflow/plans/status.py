@@ -258,6 +258,20 @@ def lot_status(steps: DataFrame) -> DataFrame:
     return s.withColumn("wip_status", status).drop("__cur_status", "__excluded", "__cur_block", "__block_blocked")
 
 
+def current_scope(steps: DataFrame) -> DataFrame:
+    """Rows of a full-route step frame that lie in the current scope.
+
+    The current step, plus later steps of the block the current step is in. Building
+    only this scope first (``scope="block"``) gives the same rows and statuses.
+    """
+    w = Window.partitionBy("line_id", "lot_id")
+    cur_block = F.max(F.when(F.col("is_current"), F.col("block_no"))).over(w)
+    s = steps.withColumn("__cur_block", cur_block)
+    keep = F.col("is_current") | ((F.col("order_seq") > F.col("lot_order_seq"))
+                                  & (F.col("block_no") == F.col("__cur_block")))
+    return s.where(F.coalesce(keep, F.lit(False))).drop("__cur_block")
+
+
 def build_paths(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "block"):
     """Candidates, matches and path rows; returns (lots, path rows, matches, candidates, issues)."""
     lots, dims, members, cands = candidate_frame(inp, cfg, scope)
