@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
@@ -93,3 +93,26 @@ def test_manifest_flags_lookalike_inputs(spark, small):
                             with_duplicates=True)
     got = {r["table_name"]: r["dup_of"] for r in rows.collect()}
     assert got == {"lots": None, "copy_of_lots": "lots", "tool_groups": None}
+
+
+def test_snapshot_stream_builds_each_batch_once(spark, small):
+    from datetime import timedelta
+
+    from wipflow.sources.schemas import TABLE_KEYS
+    from wipflow.streaming import snapshots as SS
+
+    scratch = work_dir(spark, "t-snap-stream")
+    names = (*SS.REQUIRED, "cause_rules")
+    clocks = (DEFAULT_CONFIG.now, DEFAULT_CONFIG.now + timedelta(minutes=45))
+    for i, at in enumerate(clocks):
+        tables = {n: (spark.read.parquet(table_path(small, n)), TABLE_KEYS[n]) for n in names}
+        ST.write_extract_batch(f"{scratch}/batch-{i}", tables, at, f"{scratch}/manifests/{at:%Y%m%d-%H%M%S}.json")
+        SS.run_snapshot_stream(spark, f"{scratch}/manifests", f"{scratch}/state")
+    before = ST.current_version(spark, f"{scratch}/state/meta")
+    SS.run_snapshot_stream(spark, f"{scratch}/manifests", f"{scratch}/state")  # nothing new arrives
+    assert ST.current_version(spark, f"{scratch}/state/meta") == before == 2
+    kept = {(r["biz_date"], r["shift"]): r["snapshot_at"] for r in SS.kept_snapshots(spark, f"{scratch}/state").collect()}
+    # 21:30 belongs to the SW shift that began at 14:00; 22:15 to the GY shift of the next day.
+    assert kept == {(date(2026, 4, 6), "SW"): clocks[0], (date(2026, 4, 7), "GY"): clocks[1]}
+    live = ST.read_current(spark, f"{scratch}/state/live", "snapshot_at timestamp_ntz")
+    assert {r[0] for r in live.select("snapshot_at").distinct().collect()} == set(clocks)
