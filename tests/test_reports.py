@@ -30,3 +30,24 @@ def test_tool_queue_shares_add_up_to_queued_lots(spark, small):
         F.col("is_current") & F.col("lot_status").isin("WAIT", "BLOCKED") & (F.size("eqpline") > 0))
     n = rows.select("lot_id").distinct().count()
     assert abs((queue.agg(F.sum("lots")).first()[0] or 0.0) - n) < 1e-6
+
+
+def test_drill_selection_semantics(spark):
+    from wipflow.operators.selection import Selection, drill_filter
+
+    # Made-up lots for the test.
+    lots = spark.createDataFrame([
+        ("L1", "PP", "HOLD", None, ["r1"]), ("L2", "PP", "BLOCKED", "EQUIPMENT", ["T1", "T2"]),
+        ("L3", "PG", "BLOCKED", "RESTRICTION", ["T3"]), ("L4", "PP", "BOTTLENECK", "ETCH", ["T1"]),
+        ("L5", None, "BLOCKED", "OTHER", ["UNCLASSIFIED"]),
+    ], "lot_id string, lot_type string, cause1 string, cause2 string, cause3 array<string>")
+
+    def ids(sel):
+        return sorted(r[0] for r in drill_filter(lots, sel).select("lot_id").collect())
+
+    assert ids(Selection()) == ["L1", "L2", "L3", "L4", "L5"]
+    assert ids(Selection(values={"lot_type": ["PP"]})) == ["L1", "L2", "L4"]
+    assert ids(Selection(cause="BLOCKED")) == ["L2", "L3", "L5"]
+    # Triples override the single cause; blanks match anything; cause3 matches any element.
+    assert ids(Selection(cause="HOLD", causes=[("BLOCKED", "", "T1"), ("", "ETCH", "")])) == ["L2", "L4"]
+    assert ids(Selection(values={"lot_type": ["PP", "PG"]}, causes=[("BLOCKED", "", "")])) == ["L2", "L3"]
