@@ -349,13 +349,15 @@ def top_causes(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
 
 
 def cause_trend(spark: SparkSession, root: str, mode: str = "day", drill: str | None = None,
-                shift: str = "GY", days: int = 7) -> DataFrame:
+                shift: str = "GY", days: int = 7, top: int = 5) -> DataFrame:
     """Wafers per cause series at each point of a day's shifts, or of seven days at one shift.
 
     Points come from a calendar grid (every shift of the latest stored day, or the
     ``days`` days ending there at one shift) left-joined to the stored snapshots, so
     missing points read 0. Series are `HOLD` and `BLOCKED`; drilling into `BLOCKED`
     gives its ``cause2`` values, any other drill the first ``cause3`` name at full weight.
+    Only the ``top`` series with the most wafers over all points are kept (ties by
+    name); the ranking runs over one row per series name.
     """
     rows = history(spark, root)
     hold_rules, cause_rules = _rules(spark, root)
@@ -385,7 +387,9 @@ def cause_trend(spark: SparkSession, root: str, mode: str = "day", drill: str |
     totals = j.groupBy("snapshot_at").agg(F.sum("q").cast("long").alias("total_wafers"))
     per = j.withColumn("series", series).where(F.col("series").isNotNull()).groupBy("snapshot_at", "series").agg(
         F.sum("q").cast("long").alias("wafers"))
-    names = per.select("series").distinct()
+    ranked = per.groupBy("series").agg(F.sum("wafers").alias("__t")).withColumn(
+        "__r", F.row_number().over(Window.orderBy(F.col("__t").desc(), F.col("series").asc())))
+    names = ranked.where(F.col("__r") <= top).select("series")
     series_grid = attach_series(grid, names)
     out = series_grid.join(per, ["snapshot_at", "series"], "left").join(totals, "snapshot_at", "left")
     return out.select("biz_date", "shift", "snapshot_at", "series", F.coalesce("wafers", F.lit(0)).alias("wafers"),
