@@ -16,6 +16,7 @@ from wipflow.config import DEFAULT_CONFIG
 from wipflow.jobs.causes import reclassified
 from wipflow.jobs.history import history
 from wipflow.operators import moves as M
+from wipflow.operators.common import attach_scalars
 from wipflow.operators import rule_joins as RJ
 from wipflow.plans import snapshot as P
 from wipflow.plans.status import StatusInputs
@@ -281,4 +282,4 @@ def export_table(spark: SparkSession, root: str) -> DataFrame:
     ST.export_table(rows, out, ("line", "lot_id", "order_seq"), "csv", 500)
     back = spark.read.option("header", True).schema(rows.schema).csv(out).withColumn("__file", F.input_file_name())
     files = back.agg(F.count_distinct("__file").cast("long").alias("files"))
-    return back.drop("__file").crossJoin(files)  # one-row frame of the file count
+    return attach_scalars(back.drop("__file"), files)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wipflow.functions.calendar import add_shift_columns
 from wipflow.functions.timestamps import ts_literal
+from wipflow.operators.common import attach_scalars
 from wipflow.session import materialize
 
 
@@ -363,7 +364,7 @@ def batch_readiness(spark: SparkSession, manifest_path: str, required: tuple[str
     missing = req.join(listed, "t", "left_anti").agg(F.sort_array(F.collect_list("t")).alias("missing"))
     done = set(child_names(spark, processed_root))
     finished = m.select(F.col("finished_at").cast("string").alias("finished_at"))
-    out = finished.crossJoin(missing)  # two one-row frames
+    out = attach_scalars(finished, missing)
     marker = F.regexp_replace("finished_at", "[^0-9]", "")
     is_new = ~marker.isin(*done) if done else F.lit(True)
     return out.select(
