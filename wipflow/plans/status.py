@@ -173,6 +173,13 @@ def _sorted_set(c: F.Column) -> F.Column:
 
 STEP_KEY = ["line_id", "lot_id", "order_seq"]
 
+# Columns of a path row that vary within a step; the rest depend on the step key.
+PATH_LEVEL = (
+    *STEP_KEY, "eqp_id", "eqp_status", "batch_kind", "path", "path_tool", "rule_path", "rule_state", "match_kind",
+    "path_time", "rule_eqpid", "eqp_state", "is_down", "down_name", "is_prevent", "tip_name", "tip_age",
+    "has_issue",
+)
+
 
 def step_attributes(rows: DataFrame) -> DataFrame:
     """One row of step-level columns per step key.
@@ -278,7 +285,9 @@ def build_paths(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str =
     paths = materialize(rule_paths(inp.rules, cands, dims, cfg), "rule-paths")
     matches = restriction_matches(cands, paths)
     issues = materialize(issues_by_step(latest_issues(open_issues(inp.issues, lots), cfg)), "issues")
-    rows = materialize(path_rows(cands, matches, chamber_status(dims), issues, cfg), "path-rows")
+    # Only path-level columns are written; step columns come from the candidates.
+    rows = materialize(path_rows(cands, matches, chamber_status(dims), issues, cfg).select(*PATH_LEVEL),
+                       "path-rows")
     return lots, rows, matches, cands, issues
 
 
@@ -302,13 +311,11 @@ def route_summary(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str
 
 
 def path_detail(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "route") -> DataFrame:
-    """One row per lot, step and path with flags, and the step and lot statuses."""
+    """One row per lot, step and path with flags, and the step's columns and statuses."""
     rows, steps = status_steps(inp, cfg, scope)
-    steps = steps.select(
-        F.col("lot_id").alias("__s_lot"), F.col("order_seq").alias("__s_seq"), "path_cnt", "issue_path_cnt",
-        "step_status", "wip_status")
-    return rows.join(steps, (F.col("lot_id") == F.col("__s_lot")) & (F.col("order_seq") == F.col("__s_seq"))
-                     ).drop("__s_lot", "__s_seq")
+    step_cols = [c for c in steps.columns if c not in rows.columns
+                 and c not in ("eqpline", "eqpgroup_cham", "tip", "down")]
+    return rows.join(steps.select(*STEP_KEY, *step_cols), STEP_KEY)
 
 
 def area_column(cfg: FabConfig = DEFAULT_CONFIG) -> F.Column:
