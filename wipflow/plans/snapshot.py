@@ -22,6 +22,7 @@ from wipflow.functions.values import area_of
 from wipflow.operators import rule_joins as RJ
 from wipflow.operators.lots import prefix_join, relabel_lines
 from wipflow.plans import status as S
+from wipflow.session import materialize
 
 ROW_KEY = ("snapshot_at", "lot_id", "order_seq")
 
@@ -45,8 +46,10 @@ def lot_labels(lots: DataFrame, product_rules: DataFrame, cfg: FabConfig = DEFAU
 def wip_snapshot(inp: S.StatusInputs, product_rules: DataFrame, hold_rules: DataFrame, module_rules: DataFrame,
                  cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
     """The stored-shape snapshot at ``cfg.now``."""
-    steps = S.route_summary(inp, cfg, scope="block")
-    labels = lot_labels(S.wip_lots(inp.lots, cfg), product_rules, cfg)
+    lots, rows, _, cands, issues = S.build_paths(inp, cfg, scope="block")
+    steps = S.lot_status(S.step_frame(rows, cfg, S.steps_of(cands, issues)))
+    # The written WIP lots of the status build serve the labels too.
+    labels = lot_labels(lots, product_rules, cfg)
     rows = steps.join(labels, (F.col("line_id") == F.col("__l_line")) & (F.col("lot_id") == F.col("__l_lot")),
                       "left")
     snap = add_shift_columns(rows.withColumn("snapshot_at", ts_literal(cfg.now)), "snapshot_at", "left")
@@ -58,6 +61,8 @@ def wip_snapshot(inp: S.StatusInputs, product_rules: DataFrame, hold_rules: Data
         F.col("eqp_group_id").alias("eqpgroup"), "eqpline", "tip", "down", "hold", "exception", "ftp",
         "hold_reason", "exception_reason", "ftp_reason", "event_age_days", "trackout_age_days",
     )
+    # Written once: the module and hold-type labels each read the rows again.
+    snap = materialize(snap, "snapshot-rows")
     modules = RJ.module_join(snap.select(*ROW_KEY, "line", "proc_id", "layer_id", "step_seq"), module_rules)
     snap = snap.join(modules.select(*ROW_KEY, "module1"), list(ROW_KEY), "left")
     return with_cause_detail(snap, hold_rules).select(*SNAPSHOT_COLUMNS)
