@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wipflow.config import UNCLASSIFIED, UNKNOWN_TOOL
+from wipflow.config import DEFAULT_CONFIG, SHIFTS, UNCLASSIFIED, UNKNOWN_TOOL
+from wipflow.functions.calendar import shift_start
+from wipflow.functions.timestamps import ts_literal
 from wipflow.functions.values import round_half_up, sorted_distinct
 from wipflow.jobs.history import LATEST_CTES, blocked_tools_of, history, latest
 from wipflow.operators import history as H
@@ -349,28 +351,39 @@ def top_causes(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
 
 
 def cause_trend(spark: SparkSession, root: str, mode: str = "day", drill: str | None = None,
-                shift: str = "GY", days: int = 7, top: int = 5) -> DataFrame:
+                shift: str = "GY", days: int = 7, top: int = 5, now=None) -> DataFrame:
     """Wafers per cause series at each point of a day's shifts, or of seven days at one shift.
 
-    Points come from a calendar grid (every shift of the latest stored day, or the
-    ``days`` days ending there at one shift) left-joined to the stored snapshots, so
-    missing points read 0. Series are `HOLD` and `BLOCKED`; drilling into `BLOCKED`
+    Points come from a calendar grid (the shifts of the latest stored day that have
+    started by ``now``, plus the newest snapshot as ``NOW`` when it is of that day;
+    or the ``days`` days ending there at one shift) left-joined to the stored
+    snapshots, so missing points read 0. Series are `HOLD` and `BLOCKED`; drilling into `BLOCKED`
     gives its ``cause2`` values, any other drill the first ``cause3`` name at full weight.
     Only the ``top`` series with the most wafers over all points are kept (ties by
     name); the ranking runs over one row per series name.
     """
+    now = now or DEFAULT_CONFIG.now
     rows = history(spark, root)
     hold_rules, cause_rules = _rules(spark, root)
-    last_day = rows.agg(F.max("biz_date").alias("__day"))
+    last_day = rows.agg(F.max("biz_date").alias("__day"), F.max("snapshot_at").alias("__latest"),
+                        F.max_by("biz_date", "snapshot_at").alias("__latest_day"))
     if mode == "day":
-        grid = last_day.select(F.col("__day").alias("biz_date"),
-                               F.explode(F.array(*[F.lit(s) for s in ("GY", "DAY", "SW")])).alias("shift"))
+        shifts = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(s).alias("s")) for i, s in enumerate(SHIFTS)])
+        grid = last_day.select(F.col("__day").alias("biz_date"), F.explode(shifts).alias("__s"))
+        # Only shifts that have started by the clock are points.
+        grid = grid.where(shift_start(F.col("biz_date"), F.col("__s.i")) <= ts_literal(now)).select(
+            "biz_date", F.col("__s.s").alias("shift"))
     else:
         grid = last_day.select(F.explode(F.sequence(F.date_sub("__day", days - 1), F.col("__day"))).alias("biz_date"),
                                F.lit(shift).alias("shift"))
     points = rows.select("biz_date", "shift", "snapshot_at").groupBy("biz_date", "shift").agg(
         F.min("snapshot_at").alias("snapshot_at"))
     grid = grid.join(points, ["biz_date", "shift"], "left")
+    if mode == "day":
+        # The newest snapshot is the "now" point when it belongs to the day shown.
+        live = last_day.where(F.col("__latest_day") == F.col("__day")).select(
+            F.col("__day").alias("biz_date"), F.lit("NOW").alias("shift"), F.col("__latest").alias("snapshot_at"))
+        grid = grid.unionByName(live)
     chosen = rows.join(F.broadcast(grid.where(F.col("snapshot_at").isNotNull()).select("snapshot_at")),
                        "snapshot_at", "left_semi")
     lots = H.collapse_lots(chosen).select("snapshot_at", "lot_id", F.coalesce("qty", F.lit(0)).alias("q"),
