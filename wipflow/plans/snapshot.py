@@ -46,7 +46,7 @@ def lot_labels(lots: DataFrame, product_rules: DataFrame, cfg: FabConfig = DEFAU
 def wip_snapshot(inp: S.StatusInputs, product_rules: DataFrame, hold_rules: DataFrame, module_rules: DataFrame,
                  cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
     """The stored-shape snapshot at ``cfg.now``."""
-    lots, rows, _, cands, issues = S.build_paths(inp, cfg, scope="block")
+    lots, rows, _, cands, issues = S.build_paths(inp, cfg, scope="block", write_rows=False)
     steps = S.lot_status(S.step_frame(rows, cfg, S.steps_of(cands, issues)))
     # The written WIP lots of the status build serve the labels too.
     labels = lot_labels(lots, product_rules, cfg)

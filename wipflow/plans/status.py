@@ -32,6 +32,7 @@ from wipflow.operators.issues import issues_by_step, latest_issues, open_issues
 from wipflow.operators.lots import active_lots, add_ages, normalize_timestamps
 from wipflow.operators.restrictions import (
     prune_restrictions, resolve_restrictions, restriction_matches, restriction_paths, restriction_state,
+    wildcard_join,
 )
 from wipflow.operators.route import current_block, remaining_steps
 from wipflow.session import materialize
@@ -104,6 +105,56 @@ def rule_paths(rules: DataFrame, cands: DataFrame, dims: DataFrame, cfg: FabConf
     return restriction_paths(resolve_restrictions(states), dims)
 
 
+def _path_flags(rows: DataFrame, chambers: DataFrame, cfg: FabConfig) -> DataFrame:
+    """Path name, its tool or chamber state, and the down and restriction flags of each row."""
+    rows = rows.withColumn("path", F.coalesce("rule_path", "eqp_id"))
+    cs = chambers.select(F.col("line_id").alias("__c_line"), F.col("path").alias("__c_path"),
+                         F.col("tool_id").alias("path_tool"), F.col("tool_status").alias("__c_tool"),
+                         F.col("chamber_status").alias("__c_cham"))
+    rows = rows.join(cs, (F.col("line_id") == F.col("__c_line")) & (F.col("path") == F.col("__c_path")), "left")
+    tool_state = F.coalesce(F.col("__c_tool"), F.col("eqp_status"))
+    down = list(cfg.down_states)
+    eqp_state = (F.when(tool_state.isin(*down), tool_state)
+                 .when(F.col("__c_cham").isin(*down), F.col("__c_cham"))
+                 .otherwise(F.coalesce(tool_state, F.col("__c_cham"))))
+    down_name = F.when(tool_state.isin(*down), F.coalesce("path_tool", "eqp_id")).otherwise(F.col("path"))
+    rows = rows.withColumns({
+        "eqp_state": eqp_state,
+        "is_down": F.coalesce(eqp_state.isin(*down), F.lit(False)),
+        "down_name": down_name,
+        "is_prevent": F.coalesce(F.col("rule_state") == "PREVENT", F.lit(False)),
+        # The tool is named when its own rule prevents, else the chamber path.
+        "tip_name": F.when(F.col("rule_path") == F.col("eqp_id"), F.col("eqp_id")).otherwise(F.col("path")),
+        "tip_age": age_days(F.col("path_time"), cfg.now),
+    }).drop("__c_line", "__c_path", "__c_tool", "__c_cham")
+    return rows
+
+
+def path_features(cands: DataFrame, paths: DataFrame, chambers: DataFrame,
+                  cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The path columns a step roll-up needs, without ranking or joining matches back.
+
+    Match rows already carry their candidate's columns, so matched candidates come
+    straight from the wildcard join and only the unmatched ones (an anti join on the
+    distinct matched keys) are added with their tool as the path. Repeated matches
+    are left in: the roll-up collects sets. ``has_issue`` here covers restriction
+    and equipment only; the step's own exception or FTP is applied per step.
+    """
+    keep = ["line_id", "lot_id", "order_seq", "step_seq", "eqp_id", "eqp_status", "batch_kind"]
+    m = wildcard_join(cands.select(*keep, "lot_type", "proc_id", "recipe_id"), paths).select(
+        *keep, F.col("r_path").alias("rule_path"), F.col("r_state").alias("rule_state"),
+        F.col("r_path_time").alias("path_time"))
+    matched = m.select(F.col("lot_id").alias("__k_lot"), F.col("order_seq").alias("__k_seq"),
+                       F.col("eqp_id").alias("__k_eqp")).distinct()
+    lone = cands.select(*keep).join(
+        matched, (F.col("lot_id") == F.col("__k_lot")) & (F.col("order_seq") == F.col("__k_seq"))
+        & F.col("eqp_id").eqNullSafe(F.col("__k_eqp")), "left_anti").select(
+        *keep, F.lit(None).cast("string").alias("rule_path"), F.lit(None).cast("string").alias("rule_state"),
+        F.lit(None).cast("timestamp_ntz").alias("path_time"))
+    rows = _path_flags(m.unionByName(lone), chambers, cfg)
+    return rows.withColumn("has_issue", F.col("path").isNotNull() & (F.col("is_prevent") | F.col("is_down")))
+
+
 def path_rows(cands: DataFrame, matches: DataFrame, chambers: DataFrame, issues: DataFrame,
               cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per candidate and path with rule, equipment and issue flags.
@@ -126,26 +177,7 @@ def path_rows(cands: DataFrame, matches: DataFrame, chambers: DataFrame, issues:
         m, (F.col("lot_id") == F.col("__m_lot")) & (F.col("order_seq") == F.col("__m_seq"))
         & F.col("eqp_id").eqNullSafe(F.col("__m_eqp")), "left",
     ).drop("__m_lot", "__m_seq", "__m_eqp")
-    rows = rows.withColumn("path", F.coalesce("rule_path", "eqp_id"))
-    cs = chambers.select(F.col("line_id").alias("__c_line"), F.col("path").alias("__c_path"),
-                         F.col("tool_id").alias("path_tool"), F.col("tool_status").alias("__c_tool"),
-                         F.col("chamber_status").alias("__c_cham"))
-    rows = rows.join(cs, (F.col("line_id") == F.col("__c_line")) & (F.col("path") == F.col("__c_path")), "left")
-    tool_state = F.coalesce(F.col("__c_tool"), F.col("eqp_status"))
-    down = list(cfg.down_states)
-    eqp_state = (F.when(tool_state.isin(*down), tool_state)
-                 .when(F.col("__c_cham").isin(*down), F.col("__c_cham"))
-                 .otherwise(F.coalesce(tool_state, F.col("__c_cham"))))
-    down_name = F.when(tool_state.isin(*down), F.coalesce("path_tool", "eqp_id")).otherwise(F.col("path"))
-    rows = rows.withColumns({
-        "eqp_state": eqp_state,
-        "is_down": F.coalesce(eqp_state.isin(*down), F.lit(False)),
-        "down_name": down_name,
-        "is_prevent": F.coalesce(F.col("rule_state") == "PREVENT", F.lit(False)),
-        # The tool is named when its own rule prevents, else the chamber path.
-        "tip_name": F.when(F.col("rule_path") == F.col("eqp_id"), F.col("eqp_id")).otherwise(F.col("path")),
-        "tip_age": age_days(F.col("path_time"), cfg.now),
-    }).drop("__c_line", "__c_path", "__c_tool", "__c_cham")
+    rows = _path_flags(rows, chambers, cfg)
     rows = rows.join(
         issues, (F.col("line_id") == F.col("__i_line")) & (F.col("lot_id") == F.col("__i_lot"))
         & (F.col("step_seq") == F.col("__i_step")), "left",
@@ -216,7 +248,10 @@ def step_frame(paths: DataFrame, cfg: FabConfig = DEFAULT_CONFIG, attrs: DataFra
     )
     agg = agg.join(attrs, key).select(
         *attrs.columns,
-        F.size("__paths").cast("long").alias("path_cnt"), F.size("__issue_paths").cast("long").alias("issue_path_cnt"),
+        F.size("__paths").cast("long").alias("path_cnt"),
+        # A step's own exception or FTP record puts every one of its paths in issue.
+        F.when(F.col("exception").isNotNull() | F.col("ftp").isNotNull(), F.size("__paths"))
+        .otherwise(F.size("__issue_paths")).cast("long").alias("issue_path_cnt"),
         "eqpline", F.array_sort("__paths").alias("eqpgroup_cham"), "batch_kind", "tip", "__down")
     order = F.create_map(*[x for i, s in enumerate(cfg.down_states) for x in (F.lit(s), F.lit(i))])
     down_sorted = F.array_sort(
@@ -279,15 +314,27 @@ def current_scope(steps: DataFrame) -> DataFrame:
     return s.where(F.coalesce(keep, F.lit(False))).drop("__cur_block")
 
 
-def build_paths(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "block"):
-    """Candidates, matches and path rows; returns (lots, path rows, matches, candidates, issues)."""
+def build_paths(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "block",
+                write_rows: bool = True):
+    """Candidates, matches and path rows; returns (lots, path rows, matches, candidates, issues).
+
+    ``write_rows`` builds the full path rows (one per candidate and distinct path,
+    ranked matches) and writes them once, for callers that read them more than
+    once; otherwise the lighter path features stream straight into the step
+    roll-up, which at full-route scale saves ranking, joining back, writing and
+    re-reading the largest frame of the build.
+    """
     lots, dims, members, cands = candidate_frame(inp, cfg, scope)
     paths = materialize(rule_paths(inp.rules, cands, dims, cfg), "rule-paths")
-    matches = restriction_matches(cands, paths)
+    # Path rows aggregate the matches per candidate and path, so repeats need no pass of their own.
+    matches = restriction_matches(cands, paths, distinct=False)
     issues = materialize(issues_by_step(latest_issues(open_issues(inp.issues, lots), cfg)), "issues")
-    # Only path-level columns are written; step columns come from the candidates.
-    rows = materialize(path_rows(cands, matches, chamber_status(dims), issues, cfg).select(*PATH_LEVEL),
-                       "path-rows")
+    if write_rows:
+        # Only path-level columns are kept; step columns come from the candidates.
+        rows = materialize(path_rows(cands, matches, chamber_status(dims), issues, cfg).select(*PATH_LEVEL),
+                           "path-rows")
+    else:
+        rows = path_features(cands, paths, chamber_status(dims), cfg)
     return lots, rows, matches, cands, issues
 
 
@@ -299,15 +346,16 @@ def steps_of(cands: DataFrame, issues: DataFrame) -> DataFrame:
     return step_attributes(j)
 
 
-def status_steps(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "route"):
+def status_steps(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "route",
+                 write_rows: bool = True):
     """Path rows and the step frame with lot statuses; returns (path rows, steps)."""
-    _, rows, _, cands, issues = build_paths(inp, cfg, scope)
+    _, rows, _, cands, issues = build_paths(inp, cfg, scope, write_rows)
     return rows, lot_status(step_frame(rows, cfg, steps_of(cands, issues)))
 
 
 def route_summary(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "route") -> DataFrame:
     """One row per lot and remaining step with lists, labels, issue ages and statuses."""
-    return status_steps(inp, cfg, scope)[1]
+    return status_steps(inp, cfg, scope, write_rows=False)[1]
 
 
 def path_detail(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "route") -> DataFrame:
