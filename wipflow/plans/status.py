@@ -155,39 +155,43 @@ def path_features(cands: DataFrame, paths: DataFrame, chambers: DataFrame,
     return rows.withColumn("has_issue", F.col("path").isNotNull() & (F.col("is_prevent") | F.col("is_down")))
 
 
-def path_rows(cands: DataFrame, matches: DataFrame, chambers: DataFrame, issues: DataFrame,
+def path_rows(cands: DataFrame, paths: DataFrame, chambers: DataFrame, issues: DataFrame,
               cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per candidate and path with rule, equipment and issue flags.
 
     A candidate with rule matches gives one row per distinct (path, state, time),
-    exact matches preferred; one without keeps its tool as the path.
+    exact matches preferred, then the smallest rule tool; one without keeps its
+    tool as the path. Match rows carry their candidate's columns, so the ranking is
+    one aggregate over the wildcard join and unmatched candidates come from an anti
+    join on the matched keys: the candidates are never joined back to the matches.
     """
-    # One match per candidate, path, state and time: exact before wildcard, then the
-    # smallest rule tool. Deduplicated on the narrow match rows, before the join.
-    best = matches.groupBy("lot_id", "order_seq", "eqp_id", "path", "state", "path_time").agg(F.min(F.struct(
-        F.when(F.col("match_kind") == "exact", 0).otherwise(1).alias("rank"), F.col("eqpid").isNull().alias("nul"),
-        F.col("eqpid").alias("eqpid"))).alias("__b"))
-    m = best.select(
-        F.col("lot_id").alias("__m_lot"), F.col("order_seq").alias("__m_seq"), F.col("eqp_id").alias("__m_eqp"),
-        F.col("path").alias("rule_path"), F.col("state").alias("rule_state"), "path_time",
+    keep = ["line_id", "lot_id", "order_seq", "step_seq", "eqp_id", "eqp_status", "batch_kind"]
+    m = wildcard_join(cands.select(*keep, "lot_type", "proc_id", "recipe_id"), paths)
+    ranked = m.groupBy(*keep, F.col("r_path").alias("rule_path"), F.col("r_state").alias("rule_state"),
+                       F.col("r_path_time").alias("path_time")).agg(F.min(F.struct(
+                           F.when(F.col("match_kind") == "exact", 0).otherwise(1).alias("rank"),
+                           F.col("r_eqpid").isNull().alias("nul"), F.col("r_eqpid").alias("eqpid"))).alias("__b"))
+    matched = ranked.select(
+        *keep, "rule_path", "rule_state", "path_time",
         F.when(F.col("__b.rank") == 0, "exact").otherwise("wildcard").alias("match_kind"),
-        F.col("__b.eqpid").alias("rule_eqpid"),
-    )
-    rows = cands.join(
-        m, (F.col("lot_id") == F.col("__m_lot")) & (F.col("order_seq") == F.col("__m_seq"))
-        & F.col("eqp_id").eqNullSafe(F.col("__m_eqp")), "left",
-    ).drop("__m_lot", "__m_seq", "__m_eqp")
+        F.col("__b.eqpid").alias("rule_eqpid"))
+    keys = matched.select(F.col("lot_id").alias("__k_lot"), F.col("order_seq").alias("__k_seq"),
+                          F.col("eqp_id").alias("__k_eqp")).distinct()
+    lone = cands.select(*keep).join(
+        keys, (F.col("lot_id") == F.col("__k_lot")) & (F.col("order_seq") == F.col("__k_seq"))
+        & F.col("eqp_id").eqNullSafe(F.col("__k_eqp")), "left_anti").select(
+        *keep, *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("rule_path", "string"), ("rule_state", "string"), ("path_time", "timestamp_ntz"),
+            ("match_kind", "string"), ("rule_eqpid", "string"))])
+    rows = matched.unionByName(lone)
     rows = _path_flags(rows, chambers, cfg)
     rows = rows.join(
         issues, (F.col("line_id") == F.col("__i_line")) & (F.col("lot_id") == F.col("__i_lot"))
         & (F.col("step_seq") == F.col("__i_step")), "left",
     ).drop("__i_line", "__i_lot", "__i_step")
     step_issue = F.col("exception").isNotNull() | F.col("ftp").isNotNull()
-    has_issue = F.col("path").isNotNull() & (F.col("is_prevent") | F.col("is_down") | step_issue)
-    return rows.withColumns({
-        "has_issue": has_issue,
-        "is_virtual": contains_wait("eqp_group_id", "recipe_id", "step_seq", "step_desc"),
-    })
+    return rows.withColumn("has_issue", F.col("path").isNotNull() & (F.col("is_prevent") | F.col("is_down")
+                                                                     | step_issue))
 
 
 # Step-level columns carried from path rows to the step frame.
@@ -331,7 +335,7 @@ def build_paths(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str =
     issues = materialize(issues_by_step(latest_issues(open_issues(inp.issues, lots), cfg)), "issues")
     if write_rows:
         # Only path-level columns are kept; step columns come from the candidates.
-        rows = materialize(path_rows(cands, matches, chamber_status(dims), issues, cfg).select(*PATH_LEVEL),
+        rows = materialize(path_rows(cands, paths, chamber_status(dims), issues, cfg).select(*PATH_LEVEL),
                            "path-rows")
     else:
         rows = path_features(cands, paths, chamber_status(dims), cfg)
