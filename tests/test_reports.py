@@ -51,3 +51,15 @@ def test_drill_selection_semantics(spark):
     # Triples override the single cause; blanks match anything; cause3 matches any element.
     assert ids(Selection(cause="HOLD", causes=[("BLOCKED", "", "T1"), ("", "ETCH", "")])) == ["L2", "L4"]
     assert ids(Selection(values={"lot_type": ["PP", "PG"]}, causes=[("BLOCKED", "", "")])) == ["L2", "L3"]
+
+
+def test_positions_cover_every_wide_row(spark):
+    from pyspark.sql import functions as F
+
+    from wipflow.operators.common import global_positions
+
+    rows = spark.range(20000).select(
+        F.xxhash64("id").alias("key"), *[F.sha2(F.concat("id", F.lit(str(i))), 512).alias(f"c{i}") for i in range(12)])
+    out = global_positions(rows, [F.col("key")])
+    got = out.agg(F.count("*"), F.countDistinct("pos"), F.min("pos"), F.max("pos")).first()
+    assert tuple(got) == (20000, 20000, 1, 20000)

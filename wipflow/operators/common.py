@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wipflow.session import materialize
+
 
 def latest_rows(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """Rows at their key's greatest ``ts``; ties kept, NULL times dropped.
@@ -44,18 +46,18 @@ def distinct_report(df: DataFrame, cols: Sequence[str] | None = None) -> tuple[D
 def global_positions(df: DataFrame, order: Sequence, name: str = "pos") -> DataFrame:
     """1-based position of every row in a total order, computed without one-task windows.
 
-    Rows are range-partitioned and sorted by ``order``; each partition numbers its
-    own rows, and a prefix sum over the per-partition counts (one row per partition)
-    gives every partition its offset.
+    The rows are range-partitioned by ``order`` and written once, each with the id of
+    its range. Both the numbering within a range and the count per range read that
+    written copy, so they always agree on which row lies in which range; a prefix sum
+    over the counts (one row per range) gives every range its offset.
     """
-    ranged = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
-    within = Window.partitionBy("__pid").orderBy(*order)
-    numbered = ranged.withColumn("__rn", F.row_number().over(within))
-    counts = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    ranged = materialize(df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()), "ranged")
+    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",
         (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"))
-    out = numbered.join(F.broadcast(offsets), "__pid")
+    within = Window.partitionBy("__pid").orderBy(*order)
+    out = ranged.withColumn("__rn", F.row_number().over(within)).join(F.broadcast(offsets), "__pid")
     return out.withColumn(name, (F.coalesce("__off", F.lit(0)) + F.col("__rn")).cast("long")).drop(
         "__pid", "__rn", "__off")
 
