@@ -46,7 +46,7 @@ class Codec(dict):
     ``max_fragments`` bounds the fragments kept; when it is reached the table starts anew.
     """
 
-    def __init__(self, path: str, max_fragments: int = 300_000):
+    def __init__(self, path: str, max_fragments: int = 1_000_000):
         super().__init__()
         import tiktoken
         from tokenizers import Tokenizer

@@ -87,7 +87,7 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def _nodes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones seen at each of a byte's 255 decisions, from the counts of the 256 bytes."""
-    pairs = [counts.reshape(len(counts), 2 << level, -1).sum(2) for level in range(8)]
+    pairs = [counts.reshape(len(counts), 2 << level, 128 >> level).sum(2) for level in range(8)]
     return np.concatenate([p[:, 0::2] for p in pairs], 1), np.concatenate([p[:, 1::2] for p in pairs], 1)
 
 
@@ -138,7 +138,7 @@ class ContextTree:
             out = np.zeros((len(one), 1))
             for level in range(8):
                 p = one[:, (1 << level) - 1:(2 << level) - 1]
-                out = (out[:, :, None] + np.log10(np.stack((1 - p, p), 2))).reshape(len(one), -1)
+                out = (out[:, :, None] + np.log10(np.stack((1 - p, p), 2))).reshape(len(one), 2 << level)
             self.log10[first[d]:first[d + 1]] = out
 
     def score(self, texts: list[bytes]) -> np.ndarray:
@@ -163,7 +163,7 @@ def fit(texts: DataFrame) -> ContextTree:
         nodes = counts.groupBy(F.shiftright("gram", 8).alias("context")).agg(
             F.sum("n").alias("total"), F.collect_list(F.struct(F.col("gram").bitwiseAND(255).alias("b"), "n")).alias("n"))
         level = {}
-        for row in nodes.where(F.col("total") * CONTEXTS >= total).toLocalIterator():
+        for row in nodes.where(F.col("total") * CONTEXTS >= total).collect():
             level[row.context] = np.zeros(256, np.int64)
             level[row.context][[x.b for x in row.n]] = [x.n for x in row.n]
         levels.append(level or ({0: np.zeros(256, np.int64)} if d == 0 else {}))
@@ -201,7 +201,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     often = F.col("c") * FREQUENT >= total
     spark = docs.sparkSession
-    known = spark.sparkContext.broadcast({bytes(r.word): r.c for r in counts.where(often).toLocalIterator()})
+    known = spark.sparkContext.broadcast({bytes(r.word): r.c for r in counts.where(often).collect()})
     tree = spark.sparkContext.broadcast(fit(training))
     base = float(np.log10(total + 0.1 * (distinct + 1)))
 

@@ -90,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     id count as one document, rows without an id as another.
     """
     asked = materialize(_questions(benchmark, item_col, item_text_col), "questions")
-    keys = sorted(r.key for r in asked.select("key").distinct().toLocalIterator())
+    keys = sorted(r.key for r in asked.select("key").distinct().collect())
     said = _keyed(docs.select(F.col(id_col).alias("doc_id"), _words(F.col(text_col)).alias("words"))).drop("template")
     parts = [keys[i:i + MAX_KEYS] for i in range(0, len(keys), MAX_KEYS)] or [[0]]
     hits = functools.reduce(DataFrame.unionByName, (

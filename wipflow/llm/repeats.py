@@ -128,7 +128,8 @@ def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
 def _settle(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pieces repeated as a whole, and one of each kind that shares its key with other kinds."""
     pieces = materialize(pieces, "pieces")
-    shared = pieces.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # Written first, so that Spark can split a key that many pieces share when it joins them.
+    shared = materialize(pieces.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "keys")
     pieces = materialize(pieces.join(shared, "key", "left_semi"), "pieces")
     kinds = pieces.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "lo", "hi", "anchor")).alias("one"))
     kinds = materialize(kinds, "kinds")

@@ -73,7 +73,7 @@ def resample(docs: DataFrame, labels: DataFrame, good: Column, seed: int = 7, id
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     marked = rows.join(F.broadcast(known), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
     ratio = np.zeros((3, BUCKETS))
-    for r in _counts(marked).toLocalIterator():
+    for r in _counts(marked).collect():
         ratio[:2, r.bucket] = r.raw, r.target
     raw, target = ratio[:2]
     expected = raw * (target.sum() / max(1.0, raw.sum()))
