@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import time
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from wipflow.functions import calendar as C
 from wipflow.functions.calendar import biz_date, shift_name, week_label
-from wipflow.functions.timestamps import age_days, parse_timestamp
+from wipflow.functions.timestamps import age_days, parse_timestamp, ts_literal
+from wipflow.functions.values import in_range
 
 
 def test_timestamp_spellings(spark):
@@ -57,17 +60,31 @@ def test_ages_round_half_up_and_floor_at_zero(spark):
     assert got == [0.1, 0.0, 0.0, 1.0]
 
 
-def test_refresh_ranges():
-    from wipflow.functions.calendar import refresh_range, shift_start_at_or_before
+def test_refresh_ranges_start_with_a_shift():
+    now = datetime(2026, 4, 6, 21, 30)
+    for t, start in ((datetime(2026, 4, 6, 5, 59), datetime(2026, 4, 5, 22)), (datetime(2026, 4, 6, 6), datetime(2026, 4, 6, 6)),
+                     (datetime(2026, 4, 6, 23, 10), datetime(2026, 4, 6, 22))):
+        assert C.holding_shift_start(t) == start
+    for policy, start, end in (
+        (C.recent(), datetime(2026, 4, 6, 14), now),
+        (C.recent(timedelta(hours=10)), datetime(2026, 4, 6, 6), now),
+        (C.recent(timedelta(days=2)), datetime(2026, 4, 4, 14), now),
+        (C.business_days(date(2026, 4, 1), date(2026, 4, 2)), datetime(2026, 3, 31, 22), datetime(2026, 4, 2, 22)),
+        (C.since_month_start(), datetime(2025, 12, 31, 22), now),
+    ):
+        assert C.refresh_range(policy, now) == (start, end)
+
 
+def test_clock_literals_ignore_zones(spark, monkeypatch):
     now = datetime(2026, 4, 6, 21, 30)
-    assert shift_start_at_or_before(datetime(2026, 4, 6, 5, 59)) == datetime(2026, 4, 5, 22, 0)
-    assert shift_start_at_or_before(datetime(2026, 4, 6, 6, 0)) == datetime(2026, 4, 6, 6, 0)
-    assert shift_start_at_or_before(datetime(2026, 4, 6, 23, 10)) == datetime(2026, 4, 6, 22, 0)
-    assert refresh_range(now) == (datetime(2026, 4, 6, 14, 0), now)
-    assert refresh_range(datetime(2026, 4, 6, 22, 30)) == (datetime(2026, 4, 6, 14, 0), datetime(2026, 4, 6, 22, 30))
-    assert refresh_range(now, hours=10) == (datetime(2026, 4, 6, 6, 0), now)
-    assert refresh_range(now, days=2) == (datetime(2026, 4, 4, 14, 0), now)
-    assert refresh_range(now, dates=(date(2026, 4, 1), date(2026, 4, 2))) == (
-        datetime(2026, 3, 31, 22, 0), datetime(2026, 4, 2, 22, 0))
-    assert refresh_range(now, first_load=True) == (datetime(2025, 12, 31, 22, 0), now)
+    for zone in ("UTC", "Asia/Seoul"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        assert spark.range(1).select(ts_literal(now).cast("string")).first()[0] == "2026-04-06 21:30:00"
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_text_is_no_number(spark):
+    df = spark.createDataFrame([("5D", "10", "60"), ("5", "10", "60"), ("20", "3", "100")], "v string, lo string, hi string")
+    assert [r[0] for r in df.select(in_range("v", "lo", "hi")).collect()] == [True, False, True]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import spark_rows
@@ -49,6 +50,13 @@ def test_move_refresh_clears_emptied_shifts(spark, small):
     start, end = DEFAULT_CONFIG.move_range
     evs = M.move_events(read_table(spark, small, "track_outs"), DEFAULT_CONFIG, start, end)
     ST.refresh_moves(store, M.lot_moves(evs), start, end, datetime(2026, 4, 7))
+    stored = lambda: [spark_rows(ST.read_moves(spark, f"{store}/{t}").drop("refreshed_at"))
+                      for t in ("move_lot", "move_shift", "move_daily")]
+    before = stored()
+    ST.refresh_moves(store, M.lot_moves(evs), start, end, datetime(2026, 4, 7, 1))
+    assert stored() == before  # the same range again changes nothing
+    with pytest.raises(ValueError):
+        ST.refresh_moves(store, M.lot_moves(evs), datetime(2026, 4, 1, 23), end, datetime(2026, 4, 7))
     first = spark_rows(ST.read_moves(spark, f"{store}/move_shift").select("biz_date", "shift", "sys_line_id"))
     # Refresh a range in which every move is gone: its shifts must read as empty.
     lo, hi = datetime(2026, 4, 1, 22), datetime(2026, 4, 2, 22)
@@ -67,24 +75,32 @@ def test_backfill_is_idempotent(spark, small):
     assert spark_rows(once) == spark_rows(twice)
 
 
-def test_stream_equals_batch(spark, small):
+def test_stream_equals_batch_whatever_comes_late(spark, odd):
+    """Rows out of order, and a made-up one far in the future that closes every window."""
     scratch = work_dir(spark, "t-stream")
-    raw = spark.read.parquet(table_path(small, "track_outs"))
-    sliced = raw.withColumn("__pos", F.monotonically_increasing_id()).repartitionByRange(4, "__pos").withColumn(
-        "__slice", F.spark_partition_id()).cache()
-    for i in range(4):
-        sliced.where(F.col("__slice") == i).drop("__pos", "__slice").coalesce(1).write.mode("append").parquet(
-            f"{scratch}/src")
-        if i in (1, 3):  # stop after half the files, then restart from the checkpoints
+    raw = read_table(spark, odd, "track_outs")
+    future = raw.where("tkout_date IS NOT NULL AND lot_transn_type = 'TrackOut'").limit(1).withColumn(
+        "tkout_date", F.lit("2099-01-01 12:00:00").cast("timestamp_ntz"))
+    halves = [F.pmod(F.xxhash64("lot_id"), F.lit(2)) == i for i in (0, 1)]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        for rows in (raw.where(halves[0]).unionByName(future), raw.where(~F.coalesce(halves[0], F.lit(False)))):
+            rows.coalesce(1).write.mode("append").parquet(f"{scratch}/src")
             SM.run_shift_streams(spark, f"{scratch}/src", f"{scratch}/state")
-    got = spark_rows(SM.shift_totals(spark, f"{scratch}/state").select(
-        "window_start", "sys_line_id", "move_qty", "lot_cnt"))
-    evs = SM.counted_events(read_table(spark, small, "track_outs"))
-    batch = evs.groupBy(F.window("event_time", "8 hours", "8 hours", "6 hours").alias("w"), "sys_line_id").agg(
-        F.sum("move_qty").cast("long").alias("move_qty"), F.count_distinct("lot_id").cast("long").alias("lot_cnt"))
-    want = spark_rows(batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "sys_line_id",
-                                   "move_qty", "lot_cnt"))
-    assert got == want
+        columns = ["biz_date", "shift", "sys_line_id", "move_qty", "lot_cnt"]
+        got = SM.shift_totals(spark, f"{scratch}/state")
+        want = M.shift_totals(M.lot_moves(M.counted_moves(spark.read.parquet(f"{scratch}/src"))))
+        assert spark_rows(got.select(columns)) == spark_rows(want.select(columns))
+        closed = spark.read.parquet(f"{scratch}/state/shift_windows")
+        assert closed.count() > 0
+        # What was written when the windows closed, with the corrections, is the whole truth again.
+        fixed = SM.corrected_windows(spark, f"{scratch}/state")
+        assert fixed.count() > 0
+        merged = closed.join(fixed, ["window_start", "sys_line_id"], "left_anti").unionByName(fixed)
+        past = want.where("biz_date < '2099-01-01'")
+        assert spark_rows(merged.select(columns)) == spark_rows(past.select(columns))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_manifest_flags_lookalike_inputs(spark, small):

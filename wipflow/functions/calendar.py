@@ -7,10 +7,13 @@ the day's SW).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date, datetime, time, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wipflow.config import SHIFTS
+from wipflow.config import DAY_START_HOUR, SHIFT_HOURS, SHIFTS
 
 
 def _shifted(ts: Column, closed: str) -> Column:
@@ -74,39 +77,41 @@ def week_label(d: Column) -> Column:
     return F.concat(F.lit("W"), F.lpad(num.cast("string"), 2, "0"))
 
 
-# --- refresh ranges (driver-side arithmetic on the clock, not on data) -----------------------
+# --- refresh ranges: plain clock arithmetic, no data --------------------------------------------
+
+#: From the clock, the earliest and the latest instant a refresh must cover.
+RefreshPolicy = Callable[[datetime], tuple[datetime, datetime]]
+
+
+def holding_shift_start(t: datetime) -> datetime:
+    """When the shift that holds ``t`` began."""
+    anchor = datetime.combine(t.date(), time(DAY_START_HOUR)) - timedelta(days=1)
+    shift = timedelta(hours=SHIFT_HOURS)
+    return anchor + (t - anchor) // shift * shift
+
+
+def refresh_range(policy: RefreshPolicy, now: datetime) -> tuple[datetime, datetime]:
+    """The ``(start, end]`` range of a refresh: whole shifts from the policy's earliest instant on."""
+    earliest, latest = policy(now)
+    return holding_shift_start(earliest), latest
+
 
+def recent(span: timedelta = timedelta(hours=1)) -> RefreshPolicy:
+    """What happened within ``span``; the open shift is covered and replaced by the next refresh."""
+    return lambda now: (now - span, now)
 
-def shift_start_at_or_before(t):
-    """Start of the shift containing the naive datetime ``t`` (22:00, 06:00 or 14:00)."""
-    from datetime import timedelta
 
-    base = t.replace(minute=0, second=0, microsecond=0)
-    # Hours since the last 22:00, then back to the shift boundary at or before.
-    since = (base.hour - 22) % 24
-    return base - timedelta(hours=since % 8)
+def since_month_start(span: timedelta = timedelta(days=90)) -> RefreshPolicy:
+    """Everything since the first business day of the month that was current ``span`` ago, to fill a new store."""
+    return lambda now: (datetime.combine((now - span).date().replace(day=1), time()), now)
 
 
-def refresh_range(now, *, first_load: bool = False, hours: int | None = None, days: int | None = None,
-                  dates: tuple | None = None, incremental_hours: int = 1, first_load_days: int = 90):
-    """The ``(start, end]`` range a move refresh re-reads.
+def between(start: datetime, end: datetime) -> RefreshPolicy:
+    """A fixed range, whatever the clock says."""
+    return lambda now: (start, end)
 
-    Business dates ``(first, last)`` give their whole days; ``hours`` or ``days`` go
-    back that far and then to the start of that shift; a first load starts at the
-    business day of day 1 of the month containing ``now - first_load_days``; by
-    default the range starts at the shift containing ``now - incremental_hours``.
-    The open shift is included and is replaced by the next refresh.
-    """
-    from datetime import datetime, time, timedelta
 
-    if dates is not None:
-        first, last = dates
-        return datetime.combine(first, time(22)) - timedelta(days=1), datetime.combine(last, time(22))
-    if hours is not None:
-        return shift_start_at_or_before(now - timedelta(hours=hours)), now
-    if days is not None:
-        return shift_start_at_or_before(now - timedelta(days=days)), now
-    if first_load:
-        first = (now.date() - timedelta(days=first_load_days)).replace(day=1)
-        return datetime.combine(first, time(22)) - timedelta(days=1), now
-    return shift_start_at_or_before(now - timedelta(hours=incremental_hours)), now
+def business_days(first: date, last: date) -> RefreshPolicy:
+    """Whole business days, both included. Midnight lies in the first shift of its date."""
+    opening = lambda day: holding_shift_start(datetime.combine(day, time()))
+    return between(opening(first), opening(last + timedelta(days=1)))

@@ -83,7 +83,8 @@ def parse_timestamps(df, columns: dict[str, str]):
 
 
 def ts_literal(value: datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """The clock time as it stands, whatever zones the process and the session are in."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def days_between(earlier: Column, later: Column) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipflow.config import DEFAULT_CONFIG
+from wipflow.functions.calendar import RefreshPolicy, between, refresh_range
+from wipflow.functions.timestamps import ts_literal
 from wipflow.jobs.causes import reclassified
 from wipflow.jobs.history import history
 from wipflow.operators import moves as M
@@ -26,17 +28,13 @@ from wipflow.sources.schemas import TABLE_KEYS
 from wipflow.sources.tables import Tables, read_table, table_path
 
 
-def move_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the stored move tables for the configured range, twice, and read the shift table.
-
-    The second refresh with the same range must leave the tables as the first left
-    them; the result is the stored per-shift table.
-    """
+def move_refresh(spark: SparkSession, root: str,
+                 policy: RefreshPolicy = between(*DEFAULT_CONFIG.move_range)) -> DataFrame:
+    """Refresh the stored move tables for the shifts that ``policy`` names, and read the shift table."""
     store = work_dir(spark, "moves")
-    start, end = DEFAULT_CONFIG.move_range
-    for _ in range(2):
-        evs = M.move_events(read_table(spark, root, "track_outs"), DEFAULT_CONFIG, start, end)
-        ST.refresh_moves(store, M.lot_moves(evs), start, end, datetime.now())
+    start, end = refresh_range(policy, DEFAULT_CONFIG.now)
+    evs = M.move_events(read_table(spark, root, "track_outs"), DEFAULT_CONFIG, start, end)
+    ST.refresh_moves(store, M.lot_moves(evs), start, end, datetime.now())
     return ST.read_moves(spark, f"{store}/move_shift").select(
         "biz_date", "shift", "sys_line_id", "move_qty", "lot_cnt")
 
@@ -96,8 +94,8 @@ def _log_rows(rows: DataFrame, stage: str, started: datetime, finished: datetime
     """One load-log row per snapshot for a stage that ran from ``started`` to ``finished``."""
     secs = (finished - started).total_seconds()
     return rows.groupBy("snapshot_at").agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-        "snapshot_at", F.lit(stage).alias("stage"), F.lit(started).cast("timestamp_ntz").alias("started_at"),
-        F.lit(finished).cast("timestamp_ntz").alias("finished_at"), F.lit(secs).alias("seconds"), "rows",
+        "snapshot_at", F.lit(stage).alias("stage"), ts_literal(started).alias("started_at"),
+        ts_literal(finished).alias("finished_at"), F.lit(secs).alias("seconds"), "rows",
         F.col("snapshot_at").alias("extract_at"))
 
 

@@ -12,37 +12,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wipflow.config import DEFAULT_CONFIG, SHIFTS, FabConfig
-from wipflow.functions.calendar import biz_date, shift_index, shift_index_of, shift_name_of
+from wipflow.functions.calendar import biz_date, shift_index, shift_name_of
 from wipflow.functions.timestamps import ts_literal
 
 
-def move_events(track_outs: DataFrame, cfg: FabConfig = DEFAULT_CONFIG,
-                start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    """Track-outs that count as moves within ``(start, end]``.
+def counted_moves(track_outs: DataFrame, cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Track-outs of any time that count as moves.
 
     Keeps `TrackOut` rows of the move lot types on the configured system lines.
     NULL times drop; a NULL quantity counts 0, negatives stay. The filters are plain
     column predicates, so they reach the Parquet scan.
     """
-    lo, hi = (start, end) if start or end else cfg.move_range
-    t = F.col("tkout_date")
-    cond = (
+    return track_outs.where(
         (F.col("lot_transn_type") == "TrackOut")
         & F.col("lot_type").isin(*cfg.move_types)
         & F.col("sys_line_id").isin(*cfg.lines)
-        & t.isNotNull()
-    )
-    if lo is not None:
-        cond = cond & (t > ts_literal(lo))
-    if hi is not None:
-        cond = cond & (t <= ts_literal(hi))
-    return track_outs.where(cond).select(
+        & F.col("tkout_date").isNotNull()
+    ).select(
         "sys_line_id", "lot_id", "lot_type",
         F.coalesce(F.col("move"), F.lit(0)).cast("long").alias("move_qty"),
         "tkout_date",
     )
 
 
+def move_events(track_outs: DataFrame, cfg: FabConfig = DEFAULT_CONFIG,
+                start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Counted moves within ``(start, end]``, by default within the configured range."""
+    lo, hi = (start, end) if start or end else cfg.move_range
+    moves = counted_moves(track_outs, cfg)
+    if lo is not None:
+        moves = moves.where(F.col("tkout_date") > ts_literal(lo))
+    if hi is not None:
+        moves = moves.where(F.col("tkout_date") <= ts_literal(hi))
+    return moves
+
+
 def with_move_shift(events: DataFrame) -> DataFrame:
     """Right-closed business date and shift of each track-out."""
     t = F.col("tkout_date")
@@ -119,7 +123,3 @@ def approx_shift_lots(events: DataFrame, lg_k: int = 14) -> DataFrame:
         .select("biz_date", "shift", "sys_line_id", "move_qty",
                 F.hll_sketch_estimate("__sketch").cast("long").alias("lot_cnt_approx"))
     )
-
-
-def shift_order(c: str = "shift"):
-    return shift_index_of(F.col(c))

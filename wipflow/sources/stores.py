@@ -24,7 +24,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wipflow.functions.calendar import add_shift_columns
+from wipflow.functions.calendar import add_shift_columns, holding_shift_start
 from wipflow.functions.timestamps import ts_literal
 from wipflow.operators.common import attach_scalars
 from wipflow.session import materialize
@@ -223,7 +223,7 @@ def promote_history(history_root: str, meta_root: str, rows: DataFrame) -> DataF
     promoted = rows.join(F.broadcast(winners), "snapshot_at", "left_semi")
     promoted = add_shift_columns(promoted.drop("biz_date", "shift"), "snapshot_at", "left").drop(
         "shift_start", "shift_end")
-    (promoted.repartition("biz_date", "shift").write.mode("overwrite")
+    (promoted.hint("rebalance", F.col("biz_date"), F.col("shift")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("biz_date", "shift").parquet(history_root))
     meta = decided.drop("changed")
     commit_version(meta, meta_root)
@@ -243,8 +243,11 @@ def refresh_moves(store_root: str, lot_rows: DataFrame, start: datetime, end: da
     one marker row (NULL line) stamped with the refresh time, so dynamic overwrite
     replaces it even without moves. Days touched by the range are then rebuilt
     from all their stored shifts. Rerunning with the same range changes nothing
-    but the stamp. Returns the three table paths.
+    but the stamp. Returns the three table paths. The range must start with a shift,
+    or the part before it would be lost.
     """
+    if holding_shift_start(start) != start:
+        raise ValueError(f"{start} is not the start of a shift")
     spark = lot_rows.sparkSession
     paths = {k: f"{store_root}/{k}" for k in ("move_lot", "move_shift", "move_daily")}
     grid = shift_partitions(spark, start, end)
@@ -254,11 +257,12 @@ def refresh_moves(store_root: str, lot_rows: DataFrame, start: datetime, end: da
     lot_markers = grid.select("biz_date", "shift", *[v.alias(k) for k, v in marker_cols.items()],
                               F.lit(None).cast("string").alias("lot_id"), F.lit(0).cast("long").alias("tkout_cnt"),
                               stamp)
-    shifts = lot_rows.groupBy("biz_date", "shift", "sys_line_id").agg(
-        F.sum("move_qty").cast("long").alias("move_qty"), F.count(F.lit(1)).cast("long").alias("lot_cnt"))
     shift_markers = grid.select("biz_date", "shift", *[v.alias(k) for k, v in marker_cols.items()],
                                 F.lit(0).cast("long").alias("lot_cnt"))
     _overwrite_partitions(lots.unionByName(lot_markers), paths["move_lot"], ("biz_date", "shift"))
+    stored_lots = read_moves(spark, paths["move_lot"]).join(F.broadcast(grid), ["biz_date", "shift"], "left_semi")
+    shifts = stored_lots.groupBy("biz_date", "shift", "sys_line_id").agg(
+        F.sum("move_qty").cast("long").alias("move_qty"), F.count(F.lit(1)).cast("long").alias("lot_cnt"))
     _overwrite_partitions(shifts.withColumn("refreshed_at", stamp).unionByName(
         shift_markers.withColumn("refreshed_at", stamp)), paths["move_shift"], ("biz_date", "shift"))
     touched = grid.select("biz_date").distinct()
@@ -285,7 +289,7 @@ def shift_partitions(spark: SparkSession, start: datetime, end: datetime) -> Dat
 
 
 def _overwrite_partitions(df: DataFrame, path: str, parts: tuple[str, ...]) -> None:
-    (df.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *map(F.col, parts)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
 
 

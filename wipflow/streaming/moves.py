@@ -1,122 +1,108 @@
 """Shift totals of track-outs maintained incrementally with Structured Streaming.
 
-Track-outs arrive in file order, some up to 30 hours late. Each counted track-out
-falls in the right-closed 8-hour shift window ending at or after it (22:00, 06:00,
-14:00 starts). Two queries read the same source, each with its own checkpoint:
-
-* **closed windows**: append mode behind a 36-hour watermark; a window is written to
-  the shift table once the watermark passes its end, exactly once.
-* **open windows**: update mode; each micro-batch carries the full current totals
-  of the windows it touched, merged by key into a small versioned store, so the
-  still-open shifts can be shown before they close.
-
-The distinct lot count is exact: the window state keeps the set of lot ids seen in
-that window and line, which is bounded by the lots one line moves in one shift.
-Both queries are restartable from their checkpoints without loss or double counts.
+Track-outs arrive in file order, most of them at most 30 hours late. Two queries read the
+same source, each with its own checkpoint:
+
+* **lot moves**: every micro-batch is summed per shift and lot and written as a partition
+  of its own, which a replay overwrites. Nothing is ever too late for it, and it keeps no
+  state. Totals come from here, so a date far in the future or the past harms no other row.
+* **closed windows**: a window goes to the shift table, once, when the watermark passes its
+  end, 36 hours behind the newest track-out. Rows later than that do not change the row
+  written; ``corrected_windows`` gives the windows whose totals have changed since.
+
+Both can be stopped and restarted without loss or double counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipflow.config import DEFAULT_CONFIG, FabConfig
-from wipflow.functions.calendar import biz_date, shift_index, shift_name_of
+from wipflow.functions.calendar import biz_date, shift_index, shift_index_of, shift_name_of, shift_start
+from wipflow.operators import moves as M
 from wipflow.sources import stores as ST
 from wipflow.sources.schemas import TABLES
 
-WINDOW = "8 hours"
 # Windows start at 22:00, 06:00 and 14:00: epoch-aligned 8-hour windows shifted by 6 hours.
-WINDOW_OFFSET = "6 hours"
-LATENESS_HOURS = 36
-LATENESS = f"{LATENESS_HOURS} hours"
-KEY = ("window_start", "sys_line_id")
+SHIFT_WINDOW = ("8 hours", "8 hours", "6 hours")
+LATENESS = "36 hours"
+
+LOT_SCHEMA = "biz_date date, shift string, sys_line_id string, lot_id string, move_qty bigint, tkout_cnt bigint"
+OUT_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, biz_date date, shift string, "
+              "sys_line_id string, move_qty bigint, lot_cnt bigint")
+
+
+def _utc_instant(clock: Column) -> Column:
+    """The instant at which a clock in UTC shows ``clock``, as watermarks need instants."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), clock).cast("timestamp")
 
 
-def counted_events(events: DataFrame, cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Counted track-outs of any time, with an event-time column usable by watermarks.
+def _utc_clock(instant: Column) -> Column:
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
 
-    The session clock is UTC, so the naive local time casts to a timestamp with the
-    same wall-clock value; one microsecond is taken off to make windows right-closed.
+
+def closed_windows(events: DataFrame, cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Wafers and distinct lots per shift window and system line, emitted when a window closes.
+
+    Lots are summed first and counted after, so the state holds one small row per lot.
     """
-    kept = events.where(
-        (F.col("lot_transn_type") == "TrackOut") & F.col("lot_type").isin(*cfg.move_types)
-        & F.col("sys_line_id").isin(*cfg.lines) & F.col("tkout_date").isNotNull())
-    return kept.select(
-        "sys_line_id", "lot_id", F.coalesce(F.col("move"), F.lit(0)).cast("long").alias("move_qty"),
-        F.timestamp_add("MICROSECOND", F.lit(-1), F.col("tkout_date")).cast("timestamp").alias("event_time"))
-
-
-def shift_windows(events: DataFrame, cfg: FabConfig = DEFAULT_CONFIG, lateness: str = LATENESS) -> DataFrame:
-    """Windowed wafers and exact distinct lots per shift window and system line."""
-    ev = counted_events(events, cfg).withWatermark("event_time", lateness)
-    agg = ev.groupBy(F.window("event_time", WINDOW, WINDOW, WINDOW_OFFSET).alias("w"), "sys_line_id").agg(
-        F.sum("move_qty").cast("long").alias("move_qty"), F.collect_set("lot_id").alias("__lots"))
-    return agg.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sys_line_id", "move_qty",
-        F.size("__lots").cast("long").alias("lot_cnt"))
-
-
-def named_windows(rows: DataFrame) -> DataFrame:
-    """Naive window bounds with the business date and shift each window is."""
-    start = F.col("window_start").cast("timestamp_ntz")
-    return rows.select(
-        start.alias("window_start"), F.col("window_end").cast("timestamp_ntz").alias("window_end"),
-        biz_date(start, "left").alias("biz_date"), shift_name_of(shift_index(start, "left")).alias("shift"),
-        "sys_line_id", "move_qty", "lot_cnt")
-
-
-def read_track_out_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Track-out files of ``source`` as a stream, oldest file first."""
-    return (spark.readStream.schema(TABLES["track_outs"]).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source))
-
-
-def _merge_open(store: str, lateness_hours: int):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # Update mode: each row holds the full current totals of its window and line,
-        # so a merge replaces by key, and replaying a batch writes the same values.
-        # Windows that ended well over the lateness before the newest one are closed
-        # and live in the shift table, so the open store stays a few windows small.
-        spark = batch.sparkSession
-        fresh = named_windows(batch)
-        prev = ST.read_current(spark, store, fresh.schema)
-        merged = prev.join(fresh.select(*KEY), list(KEY), "left_anti").unionByName(fresh)
-        horizon = merged.agg(F.timestamp_add("HOUR", F.lit(-lateness_hours - 16), F.max("window_end")).alias("__h"))
-        recent = merged.join(F.broadcast(horizon), F.col("window_end") > F.col("__h")).drop("__h")
-        ST.commit_version(recent, store)
-    return merge
+    # One microsecond less makes the windows right-closed.
+    before = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("tkout_date"))
+    moves = M.counted_moves(events, cfg).withColumn("event_time", _utc_instant(before)).withWatermark("event_time", LATENESS)
+    lots = moves.groupBy(F.window("event_time", *SHIFT_WINDOW).alias("w"), "sys_line_id", "lot_id").agg(
+        F.sum("move_qty").alias("move_qty"))
+    totals = lots.groupBy(F.window(F.window_time("w"), *SHIFT_WINDOW).alias("shift_window"), "sys_line_id").agg(
+        F.sum("move_qty").cast("long").alias("move_qty"), F.count(F.lit(1)).cast("long").alias("lot_cnt"))
+    start = _utc_clock(F.col("shift_window.start"))
+    return totals.select(start.alias("window_start"), _utc_clock(F.col("shift_window.end")).alias("window_end"),
+                         biz_date(start).alias("biz_date"), shift_name_of(shift_index(start)).alias("shift"),
+                         "sys_line_id", "move_qty", "lot_cnt")
 
 
 def run_shift_streams(spark: SparkSession, source: str, root: str, cfg: FabConfig = DEFAULT_CONFIG,
                       files_per_trigger: int = 1) -> None:
     """Process every file now in ``source`` through both queries and stop.
 
-    ``root`` holds the checkpoints, the closed-window shift table and the open-window
-    store. Calling it again after more files arrive continues from the checkpoints.
+    ``root`` holds the checkpoints, the lot moves and the table of closed windows.
+    Calling it again after more files arrive continues from the checkpoints.
     """
-    events = read_track_out_stream(spark, source, files_per_trigger)
-    closed = (named_windows(shift_windows(events, cfg)).writeStream.outputMode("append").format("parquet")
-              .option("path", f"{root}/shift_windows").option("checkpointLocation", f"{root}/_ckpt_closed")
-              .trigger(availableNow=True).start())
-    opened = (shift_windows(events, cfg).writeStream.outputMode("update")
-              .foreachBatch(_merge_open(f"{root}/open", LATENESS_HOURS))
-              .option("checkpointLocation", f"{root}/_ckpt_open").trigger(availableNow=True).start())
-    closed.awaitTermination()
-    opened.awaitTermination()
+    events = (spark.readStream.schema(TABLES["track_outs"]).option("maxFilesPerTrigger", files_per_trigger)
+              .parquet(source))
 
+    def keep_lot_moves(batch: DataFrame, batch_id: int) -> None:
+        M.lot_moves(M.counted_moves(batch, cfg)).write.mode("overwrite").parquet(f"{root}/lot_moves/batch={batch_id}")
 
-OUT_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, biz_date date, shift string, "
-              "sys_line_id string, move_qty bigint, lot_cnt bigint")
+    queries = [
+        events.writeStream.foreachBatch(keep_lot_moves).option("checkpointLocation", f"{root}/_ckpt_lots")
+        .trigger(availableNow=True).start(),
+        closed_windows(events, cfg).writeStream.outputMode("append").format("parquet")
+        .option("path", f"{root}/shift_windows").option("checkpointLocation", f"{root}/_ckpt_closed")
+        .trigger(availableNow=True).start(),
+    ]
+    for q in queries:
+        q.awaitTermination()
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if ST.path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def shift_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Closed windows from the shift table, plus the latest totals of windows still open."""
-    closed = spark.read.schema(OUT_SCHEMA).parquet(f"{root}/shift_windows") if ST.path_exists(
-        spark, f"{root}/shift_windows") else spark.createDataFrame([], OUT_SCHEMA)
-    opened = ST.read_current(spark, f"{root}/open", OUT_SCHEMA)
-    still_open = opened.join(closed.select(*KEY), list(KEY), "left_anti")
-    return closed.unionByName(still_open)
+    """Totals of every shift window and system line over all rows read so far, however late."""
+    lots = _read(spark, f"{root}/lot_moves", LOT_SCHEMA).groupBy("biz_date", "shift", "sys_line_id", "lot_id").agg(
+        F.sum("move_qty").alias("move_qty"))
+    start = shift_start(F.col("biz_date"), shift_index_of(F.col("shift")))
+    return M.shift_totals(lots).select(start.alias("window_start"), F.timestamp_add("HOUR", F.lit(8), start).alias("window_end"),
+                                       "biz_date", "shift", "sys_line_id", "move_qty", "lot_cnt")
+
+
+def corrected_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Current totals of closed windows that late rows have changed since they were written."""
+    closed = _read(spark, f"{root}/shift_windows", OUT_SCHEMA)
+    passed = closed.agg(F.max("window_end")).scalar()
+    return shift_totals(spark, root).where(F.col("window_end") <= passed).join(
+        closed, ["window_start", "sys_line_id", "move_qty", "lot_cnt"], "left_anti")
 
 
 # Batch shift totals over the whole table: what the stream must equal once everything is read.
