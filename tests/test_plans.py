@@ -28,8 +28,11 @@ def test_no_python_evaluation(spark, small, job):
         assert node not in plan
 
 
-def test_wildcard_join_is_an_equi_join(spark, small):
-    plan = plan_of(restrictions.wildcard_restriction_match(spark, small))
+@pytest.mark.parametrize("job", [
+    restrictions.wildcard_restriction_match, causes.hold_type_join, causes.reason_label, causes.module_join,
+], ids=lambda f: f.__name__)
+def test_rules_meet_by_equi_joins(spark, small, job):
+    plan = plan_of(job(spark, small))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 

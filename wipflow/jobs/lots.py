@@ -236,14 +236,10 @@ FROM lots WHERE line = 'B'
 
 
 def union_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Each line's lot extract read on its own, then stacked again with its line tag."""
-    from wipflow.sources.tables import union_lines as stack
-
-    path = table_path(root, "lots")
-    frames = {line: scan_extract_table(spark, path, "lots", line=line) for line in DEFAULT_CONFIG.lines}
-    return stack(frames).select("object_id", "line", "lot_id", "lot_status", "order_seq")
+    """The lot extracts of all lines, known to the configuration or not, with their line tag."""
+    return scan_extract_table(spark, table_path(root, "lots"), "lots").select("object_id", "line", "lot_id", "lot_status", "order_seq")
 
 
 UNION_LINES_SQL = """
-SELECT object_id, line, lot_id, lot_status, order_seq FROM lots WHERE line IN ('A', 'B', 'C')
+SELECT object_id, line, lot_id, lot_status, order_seq FROM lots
 """

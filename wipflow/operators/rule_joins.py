@@ -1,16 +1,15 @@
 """Rule-table joins: contains-all hold types, keyword labels and range-matched modules.
 
-Rule tables are small, user-edited configuration. Their matches are substring or
-range tests with no equality key, so each join runs over the *distinct* keys of the
-large side against a broadcast rule table whose size is checked first; a rule table
-over the bound is split into bounded chunks broadcast one at a time. Results go back
-to the rows by an equi-join on the distinct keys.
+Rules test substrings or ranges, and an optional line, kind or process. Each join runs
+over the *distinct* keys of the large side and meets the rules by hash on those optional
+fields, open or equal; substrings and ranges are tested only among what meets there.
+Results go back to the rows by an equi-join on the distinct keys.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+import itertools
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +18,6 @@ from pyspark.sql import functions as F
 from wipflow.config import UNCLASSIFIED
 from wipflow.functions.values import blank_to_null, in_range
 
-# Largest rule table broadcast in one piece.
-RULE_BROADCAST_ROWS = 200_000
-
 # Issue kinds in the order they are tried, with their age and reason columns.
 KIND_ORDER: tuple[tuple[str, str, str], ...] = (
     ("HOLD", "hold", "hold_reason"),
@@ -30,27 +26,22 @@ KIND_ORDER: tuple[tuple[str, str, str], ...] = (
 )
 
 
-def theta_join(keys: DataFrame, rules: DataFrame, cond: Callable[[], Column],
-               max_rows: int = RULE_BROADCAST_ROWS) -> DataFrame:
-    """Inner join of distinct keys to rules on a non-equality condition.
+def rule_join(keys: DataFrame, rules: DataFrame, fields: Sequence[tuple[str, str]], fits: Column) -> DataFrame:
+    """Inner join where each rule field is NULL (open) or equals its key column, and ``fits`` holds.
 
-    The rule count is checked; up to ``max_rows`` rules are broadcast at once, and a
-    larger table is hashed into ceil(n / max_rows) * 2 chunks joined one by one.
+    Every key row looks for the rules of each way to leave fields open, so the join is
+    an equi-join for any number of rules, and ``fits`` is tested only within a match.
     """
-    n = rules.count()
-    if n <= max_rows:
-        return keys.join(F.broadcast(rules), cond())
-    chunks = 2 * math.ceil(n / max_rows)
-    tagged = rules.withColumn("__chunk", F.pmod(F.xxhash64(*rules.columns), F.lit(chunks)))
-    parts = [
-        keys.join(F.broadcast(tagged.where(F.col("__chunk") == i).drop("__chunk")), cond())
-        for i in range(chunks)
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    ways = itertools.product(*[(F.col(key), F.lit(None).cast("string")) for key, _ in fields])
+    # A NULL key value and an open field are the same way.
+    ways = F.array_distinct(F.array(*[
+        F.struct(*[c.alias(f"f{i}") for i, c in enumerate(way)]) for way in ways]))
+    same = [F.col(f"__way.f{i}").eqNullSafe(F.col(rule)) for i, (_, rule) in enumerate(fields)]
+    return keys.withColumn("__way", F.explode(ways)).join(rules, reduce(Column.__and__, same) & fits).drop("__way")
 
 
 def prepared_hold_rules(rules: DataFrame) -> DataFrame:
-    """Hold-type rules with upper-cased type (NULL as ALL), condition list and specificity."""
+    """Hold-type rules with upper-cased type (ALL as NULL), condition list and specificity."""
     conds = F.filter(F.array("condition1", "condition2", "condition3"),
                      lambda c: c.isNotNull() & (c != ""))
     rtype = F.upper(F.coalesce(F.col("type"), F.lit("ALL")))
@@ -58,22 +49,16 @@ def prepared_hold_rules(rules: DataFrame) -> DataFrame:
     spec = F.size(conds) + F.when(line_set, 1).otherwise(0) + F.when(rtype != "ALL", 1).otherwise(0)
     return rules.select(
         F.col("id").alias("__h_id"), F.when(line_set, F.col("line")).alias("__h_line"),
-        rtype.alias("__h_type"), conds.alias("__h_conds"), spec.alias("__h_spec"),
+        F.when(rtype != "ALL", rtype).alias("__h_type"), conds.alias("__h_conds"), spec.alias("__h_spec"),
         F.col("type_name").alias("__h_name"),
     )
 
 
-def _hold_cond() -> Column:
-    fits_kind = (F.col("__h_type") == "ALL") | (F.col("__h_type") == F.col("kind"))
-    line_ok = F.col("__h_line").isNull() | (F.col("__h_line") == F.col("line"))
-    all_in = F.forall("__h_conds", lambda c: F.col("reason").contains(c))
-    return fits_kind & line_ok & all_in
-
-
 def best_hold_rule(reasons: DataFrame, rules: DataFrame) -> DataFrame:
     """Best hold-type rule per distinct (line, kind, reason): most specific, then lowest id."""
     keys = reasons.select("line", "kind", "reason").distinct()
-    matched = theta_join(keys, prepared_hold_rules(rules), _hold_cond)
+    matched = rule_join(keys, prepared_hold_rules(rules), (("line", "__h_line"), ("kind", "__h_type")),
+                        F.forall("__h_conds", lambda c: F.col("reason").contains(c)))
     return matched.groupBy("line", "kind", "reason").agg(
         F.max_by(F.struct(F.col("__h_id").alias("rule_id"), F.col("__h_name").alias("type_name")),
                  F.struct(F.col("__h_spec"), -F.col("__h_id"))).alias("__best"),
@@ -132,11 +117,7 @@ def first_keyword(reasons: DataFrame, cause_rules: DataFrame) -> DataFrame:
     r = cause_rules.where(F.col("keyword").isNotNull() & (F.col("keyword") != "")).select(
         F.col("category").alias("__c_cat"), F.col("keyword").alias("__c_kw"), F.col("label").alias("__c_label"),
         F.col("sort_no").alias("__c_sort"), F.col("id").alias("__c_id"))
-
-    def cond() -> Column:
-        return (F.col("__c_cat") == F.col("kind")) & F.trim(F.col("reason")).contains(F.col("__c_kw"))
-
-    matched = theta_join(keys, r, cond)
+    matched = keys.join(r, (F.col("__c_cat") == F.col("kind")) & F.trim("reason").contains(F.col("__c_kw")))
     return matched.groupBy("kind", "reason").agg(
         F.min_by(F.struct(F.col("__c_label").alias("label")), F.struct("__c_sort", "__c_id")).alias("__kw"))
 
@@ -183,16 +164,8 @@ def module_join(rows: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("end_stepseq").alias("__m_s1"), spec.alias("__m_spec"),
         F.col("module1").alias("__m_mod1"), F.coalesce("module2", "module1").alias("__m_mod2"),
     )
-
-    def cond() -> Column:
-        return (
-            (F.col("__m_line").isNull() | (F.col("__m_line") == F.col("line")))
-            & (F.col("__m_proc").isNull() | (F.col("__m_proc") == F.col("proc_id")))
-            & in_range("layer_id", "__m_l0", "__m_l1")
-            & in_range("step_seq", "__m_s0", "__m_s1")
-        )
-
-    matched = theta_join(keys, r, cond)
+    matched = rule_join(keys, r, (("line", "__m_line"), ("proc_id", "__m_proc")),
+                        in_range("layer_id", "__m_l0", "__m_l1") & in_range("step_seq", "__m_s0", "__m_s1"))
     best = matched.groupBy(*MODULE_KEYS).agg(
         F.max_by(F.struct(F.col("__m_id").alias("rule_id"), F.col("__m_mod1").alias("module1"),
                           F.col("__m_mod2").alias("module2")),

@@ -24,9 +24,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wipflow.config import DEFAULT_CONFIG, FabConfig
+from wipflow.config import DEFAULT_CONFIG, STATUS_RANK, FabConfig
 from wipflow.functions.timestamps import age_days
-from wipflow.functions.values import area_of, contains_wait
+from wipflow.functions.values import contains_wait
 from wipflow.operators.equipment import chamber_status, equipment_dims, expand_tools, latest_members
 from wipflow.operators.issues import issues_by_step, latest_issues, open_issues
 from wipflow.operators.lots import active_lots, add_ages, normalize_timestamps
@@ -144,10 +144,11 @@ def path_features(cands: DataFrame, paths: DataFrame, chambers: DataFrame,
     m = wildcard_join(cands.select(*keep, "lot_type", "proc_id", "recipe_id"), paths).select(
         *keep, F.col("r_path").alias("rule_path"), F.col("r_state").alias("rule_state"),
         F.col("r_path_time").alias("path_time"))
-    matched = m.select(F.col("lot_id").alias("__k_lot"), F.col("order_seq").alias("__k_seq"),
+    matched = m.select(F.col("line_id").alias("__k_line"), F.col("lot_id").alias("__k_lot"), F.col("order_seq").alias("__k_seq"),
                        F.col("eqp_id").alias("__k_eqp")).distinct()
     lone = cands.select(*keep).join(
-        matched, (F.col("lot_id") == F.col("__k_lot")) & (F.col("order_seq") == F.col("__k_seq"))
+        matched, (F.col("line_id") == F.col("__k_line")) & (F.col("lot_id") == F.col("__k_lot"))
+        & (F.col("order_seq") == F.col("__k_seq"))
         & F.col("eqp_id").eqNullSafe(F.col("__k_eqp")), "left_anti").select(
         *keep, F.lit(None).cast("string").alias("rule_path"), F.lit(None).cast("string").alias("rule_state"),
         F.lit(None).cast("timestamp_ntz").alias("path_time"))
@@ -175,10 +176,11 @@ def path_rows(cands: DataFrame, paths: DataFrame, chambers: DataFrame, issues: D
         *keep, "rule_path", "rule_state", "path_time",
         F.when(F.col("__b.rank") == 0, "exact").otherwise("wildcard").alias("match_kind"),
         F.col("__b.eqpid").alias("rule_eqpid"))
-    keys = matched.select(F.col("lot_id").alias("__k_lot"), F.col("order_seq").alias("__k_seq"),
+    keys = matched.select(F.col("line_id").alias("__k_line"), F.col("lot_id").alias("__k_lot"), F.col("order_seq").alias("__k_seq"),
                           F.col("eqp_id").alias("__k_eqp")).distinct()
     lone = cands.select(*keep).join(
-        keys, (F.col("lot_id") == F.col("__k_lot")) & (F.col("order_seq") == F.col("__k_seq"))
+        keys, (F.col("line_id") == F.col("__k_line")) & (F.col("lot_id") == F.col("__k_lot"))
+        & (F.col("order_seq") == F.col("__k_seq"))
         & F.col("eqp_id").eqNullSafe(F.col("__k_eqp")), "left_anti").select(
         *keep, *[F.lit(None).cast(t).alias(c) for c, t in (
             ("rule_path", "string"), ("rule_state", "string"), ("path_time", "timestamp_ntz"),
@@ -282,10 +284,15 @@ def step_frame(paths: DataFrame, cfg: FabConfig = DEFAULT_CONFIG, attrs: DataFra
 
 
 def lot_status(steps: DataFrame) -> DataFrame:
-    """Lot status per the lot ladder, spreading a block's blockage to the waiting lot."""
+    """Lot status per the lot ladder, spreading a block's blockage to the waiting lot.
+
+    Of several current rows the worst status counts.
+    """
     w = Window.partitionBy("line_id", "lot_id")
+    rank = F.create_map(*[F.lit(x) for pair in STATUS_RANK for x in pair])[F.col("step_status")]
+    worst = F.max(F.when(F.col("is_current"), F.struct(rank.alias("rank"), F.col("step_status").alias("status")))).over(w)
     s = steps.withColumns({
-        "__cur_status": F.max(F.when(F.col("is_current"), F.col("step_status"))).over(w),
+        "__cur_status": worst["status"],
         "__excluded": F.max(F.when(F.col("is_current"), F.col("excluded"))).over(w),
         "__cur_block": F.max(F.when(F.col("is_current"), F.col("block_no"))).over(w),
     })
@@ -368,7 +375,3 @@ def path_detail(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str =
     step_cols = [c for c in steps.columns if c not in rows.columns
                  and c not in ("eqpline", "eqpgroup_cham", "tip", "down")]
     return rows.join(steps.select(*STEP_KEY, *step_cols), STEP_KEY)
-
-
-def area_column(cfg: FabConfig = DEFAULT_CONFIG) -> F.Column:
-    return area_of("eqp_group_id", cfg.area_letters)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,10 +58,6 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def is_local_fs(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path and os.path.isabs(path)
-
-
 def materialize(df, name: str = "stage"):
     """Write ``df`` once as Parquet under the shared checkpoint folder and continue from it.
 
