@@ -99,11 +99,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", t
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of every near-duplicate group, the one with the smallest id.
 
-    All columns stay as they are; rows without an id are kept.
+    All columns stay as they are; rows without an id are kept. Rows that share an id are
+    judged one by one, and of those with the same fingerprint one stays.
     """
-    later = near_duplicates(docs, id_col=id_col, text_col=text_col).where("doc_id <> component_id")
-    drop = later.select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(drop, id_col, "left_anti").select(*docs.columns)
+    groups = materialize(near_duplicates(docs, id_col=id_col, text_col=text_col).where("doc_id IS NOT NULL"), "groups")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(id_col))
+    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
+    single = docs.join(later.unionByName(repeated).distinct(), id_col, "left_anti").select(*docs.columns)
+    # An id alone does not say which of its rows is meant; its fingerprint does.
+    first = groups.where("doc_id = component_id").select(
+        F.col("doc_id").alias("__id"), F.col("fingerprint").alias("__first")).distinct()
+    as_hex = F.udf(lambda text: f"{fingerprint(text):016x}", "string", useArrow=True)
+    again = docs.join(repeated, id_col, "left_semi").withColumn("__print", as_hex(F.col(text_col).cast("string")))
+    again = again.join(first, (F.col(id_col) == F.col("__id")) & (F.col("__print") == F.col("__first")))
+    return single.unionByName(again.dropDuplicates([id_col, "__print"]).select(*docs.columns))
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
