@@ -46,3 +46,7 @@ def test_move_filters_and_columns_reach_the_scan(spark, small):
     # Only the columns the totals need are read, not the whole track-out row.
     for unused in ("ppid", "process_eqp_id", "step_desc", "tkin_date"):
         assert unused not in read_schema
+
+
+def test_the_latest_snapshot_is_found_by_a_filter_of_the_scan(spark, small):
+    assert "EqualTo(snapshot_at,ScalarSubquery" in plan_of(reports.status_mix(spark, small))

@@ -21,9 +21,12 @@ LOT_COLS = ("line", "lot_type", "qty", "lot_status", "event_age_days", "trackout
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
-    """Rows of the greatest ``snapshot_at``; the scalar is broadcast back to the scan."""
-    mx = history.agg(F.max("snapshot_at").alias("__latest"))
-    return history.join(F.broadcast(mx), F.col("snapshot_at") == F.col("__latest")).drop("__latest")
+    """Rows of the greatest ``snapshot_at``.
+
+    The time is found first, from that column alone, and then filters the scan, which
+    skips the files and row groups of earlier snapshots.
+    """
+    return history.where(F.col("snapshot_at") == history.agg(F.max("snapshot_at")).scalar())
 
 
 def snapshot_shifts(history: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from wipflow.functions.calendar import add_shift_columns, holding_shift_start
 from wipflow.functions.timestamps import ts_literal
 from wipflow.operators.common import attach_scalars
+from wipflow.operators.history import latest_snapshot
 from wipflow.session import materialize
 
 
@@ -173,8 +174,7 @@ def read_live(spark: SparkSession, live_root: str, schema, at: datetime | None =
     rows = read_current(spark, live_root, schema)
     if at is not None:
         return rows.where(F.col("snapshot_at") == ts_literal(at))
-    mx = rows.agg(F.max("snapshot_at").alias("__m"))
-    return rows.join(F.broadcast(mx), F.col("snapshot_at") == F.col("__m")).drop("__m")
+    return latest_snapshot(rows)
 
 
 # --- shift history --------------------------------------------------------------------------
