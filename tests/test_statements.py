@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import duck_views
 from tests.helpers import same_rows
-from wipflow.jobs import causes, equipment, history, issues, lots, moves, reports, restrictions, route, stores
+from wipflow.jobs import analysis, causes, equipment, history, issues, lots, moves, reports, restrictions, route, stores
 
 PAIRS = {
     "normalize_timestamps": (lots.normalize_timestamps, lots.NORMALIZE_TIMESTAMPS_SQL),
@@ -24,6 +24,14 @@ PAIRS = {
     "duplicate_keys": (lots.duplicate_keys, lots.DUPLICATE_KEYS_SQL),
     "business_order": (lots.business_order, lots.BUSINESS_ORDER_SQL),
     "scan_extract": (lots.scan_extract, lots.SCAN_EXTRACT_SQL),
+    "enrich_lots": (lots.enrich_lots, lots.ENRICH_LOTS_SQL),
+    "missing_days": (analysis.missing_days, analysis.MISSING_DAYS_SQL),
+    "wip_move_overlap": (analysis.wip_move_overlap, analysis.WIP_MOVE_OVERLAP_SQL),
+    "hold_pareto": (analysis.hold_pareto, analysis.HOLD_PARETO_SQL),
+    "blocked_lot_hours": (analysis.blocked_lot_hours, analysis.BLOCKED_LOT_HOURS_SQL),
+    "layer_flow": (analysis.layer_flow, analysis.LAYER_FLOW_SQL),
+    "down_impact": (analysis.down_impact, analysis.DOWN_IMPACT_SQL),
+    "load_totals": (stores.load_totals, stores.LOAD_TOTALS_SQL),
     "remaining_route": (route.remaining_route, route.REMAINING_ROUTE_SQL),
     "number_blocks": (route.number_blocks, route.NUMBER_BLOCKS_SQL),
     "current_block": (route.current_block, route.CURRENT_BLOCK_SQL),

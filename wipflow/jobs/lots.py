@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wipflow.config import DEFAULT_CONFIG
 from wipflow.jobs.sql_parts import age_sql, parsed_time_sql
 from wipflow.operators import lots as L
+from wipflow.session import write_report
 from wipflow.sources.tables import read_table, scan_extract as scan_extract_table, table_path
 
 
@@ -158,8 +159,12 @@ DUPLICATE_KEYS_SQL = _duplicate_keys_sql()
 
 
 def parse_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Non-blank, parsed and failed counts per raw lot time column."""
-    counts, _ = parse_failure_report(spark, root)
+    """Non-blank, parsed and failed counts per raw lot time column.
+
+    Sample failed values are written as the report ``parse-failure-samples``.
+    """
+    counts, samples = parse_failure_report(spark, root)
+    write_report(samples, "parse-failure-samples")
     return counts
 
 
@@ -243,3 +248,24 @@ def union_lines(spark: SparkSession, root: str) -> DataFrame:
 UNION_LINES_SQL = """
 SELECT object_id, line, lot_id, lot_status, order_seq FROM lots
 """
+
+
+def enrich_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Active lots with the grade, newest comment, destination line and material kept in other extracts."""
+    lots = L.active_lots(read_table(spark, root, "lots"), DEFAULT_CONFIG)
+    extras = (read_table(spark, root, name) for name in ("lot_attrs", "lot_comments", "lot_values"))
+    return L.enrich_lots(lots, *extras).select(
+        "object_id", "line", "lot_id", "grade", "lot_inform", "dest_line_id", "fa_object4")
+
+
+ENRICH_LOTS_SQL = f"""WITH {ACTIVE_LOTS_CTES},
+gr AS (SELECT line, parent_object_id AS object_id, max(nullif(attr_value, '')) AS g FROM lot_attrs WHERE attr_name = 'GRADE' GROUP BY ALL),
+co AS (SELECT line, lot_id, min(nullif(step_comment, '')) AS c
+       FROM (SELECT *, rank() OVER (PARTITION BY line, lot_id ORDER BY update_date DESC) AS r FROM lot_comments
+             WHERE parent_order_seq = 0 AND comment_type = 'LOT') WHERE r = 1 GROUP BY ALL)
+SELECT a.object_id, a.line, a.lot_id, CASE WHEN gr.g <> '-' THEN 'G' || gr.g END AS grade, co.c AS lot_inform,
+       (SELECT min(nullif(v.value, '')) FROM lot_values v WHERE v.value_name = 'DEST_LINE' AND v.lot_id = a.lot_id) AS dest_line_id,
+       (SELECT min(nullif(v.value, '')) FROM lot_values v
+        WHERE v.value_name = 'MATERIAL' AND v.lot_id = a.lot_id AND v.line = a.line) AS fa_object4
+FROM act a LEFT JOIN gr USING (line, object_id) LEFT JOIN co ON co.line = a.line AND co.lot_id = a.lot_id
+"""

@@ -9,7 +9,7 @@ from wipflow.config import DEFAULT_CONFIG
 from wipflow.jobs.equipment import CANDIDATE_CTES, EQUIPMENT_CTES, candidate_tools
 from wipflow.operators import restrictions as T
 from wipflow.operators.equipment import equipment_dims
-from wipflow.session import materialize
+from wipflow.session import materialize, write_report
 from wipflow.sources.tables import read_table
 
 
@@ -158,15 +158,13 @@ FROM cand c LEFT JOIN wm w ON c.lot_id = w.lot_id AND c.order_seq = w.order_seq
 
 
 def key_overlap(spark: SparkSession, root: str) -> DataFrame:
-    """Per line, overlap of rule processes and route processes, wildcards counted apart."""
-    report, _ = T.key_overlap(_states(spark, root), read_table(spark, root, "route_steps"))
-    return report
-
+    """Per line, overlap of rule processes and route processes, wildcards counted apart.
 
-def key_overlap_samples(spark: SparkSession, root: str, samples: int = 20) -> DataFrame:
-    """Up to ``samples`` processes of each side-only set per line."""
-    _, sample = T.key_overlap(_states(spark, root), read_table(spark, root, "route_steps"), samples)
-    return sample
+    Up to 20 processes that only one side has are written as the report ``key-overlap-samples``.
+    """
+    report, samples = T.key_overlap(_states(spark, root), read_table(spark, root, "route_steps"), 20)
+    write_report(samples, "key-overlap-samples")
+    return report
 
 
 KEY_OVERLAP_SQL = f"""WITH {RULE_CTES},

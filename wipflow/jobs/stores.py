@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wipflow.config import DEFAULT_CONFIG
 from wipflow.functions.calendar import RefreshPolicy, between, refresh_range
 from wipflow.functions.timestamps import ts_literal
+from wipflow.functions.values import blank_to_null
 from wipflow.jobs.causes import reclassified
 from wipflow.jobs.history import history
 from wipflow.operators import moves as M
@@ -22,7 +23,7 @@ from wipflow.operators.common import attach_scalars
 from wipflow.operators import rule_joins as RJ
 from wipflow.plans import snapshot as P
 from wipflow.plans.status import StatusInputs
-from wipflow.session import work_dir
+from wipflow.session import work_dir, write_report
 from wipflow.sources import stores as ST
 from wipflow.sources.schemas import TABLE_KEYS
 from wipflow.sources.tables import Tables, read_table, table_path
@@ -99,22 +100,12 @@ def _log_rows(rows: DataFrame, stage: str, started: datetime, finished: datetime
         F.col("snapshot_at").alias("extract_at"))
 
 
-def _publish_all(spark: SparkSession, rows: DataFrame) -> tuple[str, str]:
-    store = work_dir(spark, "live")
-    live_root, log_root = f"{store}/live", f"{store}/load_log"
-    started = datetime.now()
-    ST.publish_live(live_root, log_root, rows, None, DEFAULT_CONFIG.live_keep)
-    finished = datetime.now()
-    ST.publish_live(live_root, log_root, rows, _log_rows(rows, "publish", started, finished),
-                    DEFAULT_CONFIG.live_keep)
-    return live_root, log_root
-
-
 def publish_live(spark: SparkSession, root: str) -> DataFrame:
-    """Publish every stored snapshot into a live store (twice) and read the store back."""
+    """Publish every stored snapshot into a live store and read the store back."""
     rows = history(spark, root)
-    live_root, _ = _publish_all(spark, rows)
-    return ST.read_current(spark, live_root, rows.schema).select(*LIVE_COLUMNS)
+    store = work_dir(spark, "live")
+    ST.publish_live(f"{store}/live", f"{store}/load_log", rows, None, DEFAULT_CONFIG.live_keep)
+    return ST.read_current(spark, f"{store}/live", rows.schema).select(*LIVE_COLUMNS)
 
 
 PUBLISH_LIVE_SQL = """
@@ -126,27 +117,28 @@ WHERE snapshot_at IN (SELECT DISTINCT snapshot_at FROM wip_history ORDER BY snap
 def load_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot build from the load log: first start, last end, sums, wall time, extract range.
 
-    The log is the one the publish step writes; a grand-total row has NULL
-    ``snapshot_at``.
+    A last row with NULL ``snapshot_at`` gives the totals of all builds.
     """
-    rows = history(spark, root)
-    _, log_root = _publish_all(spark, rows)
-    log = ST.read_current(spark, log_root, "snapshot_at timestamp_ntz, stage string, started_at timestamp_ntz, "
-                                           "finished_at timestamp_ntz, seconds double, rows bigint, "
-                                           "extract_at timestamp_ntz")
+    log = read_table(spark, root, "load_log").withColumn("extract_at", blank_to_null("query_time").try_cast("timestamp_ntz"))
     t = log.rollup("snapshot_at").agg(
-        F.min("started_at").alias("first_start"), F.max("finished_at").alias("last_end"),
-        F.sum("seconds").alias("sum_seconds"), F.sum("rows").cast("long").alias("sum_rows"),
+        F.min("load_start").alias("first_start"), F.max("load_end").alias("last_end"),
+        F.sum("elapsed_sec").alias("sum_seconds"), F.sum("row_count").alias("sum_rows"),
         F.min("extract_at").alias("first_extract"), F.max("extract_at").alias("last_extract"))
     return t.withColumn("wall_seconds", F.timestamp_diff("MICROSECOND", "first_start", "last_end") / 1e6)
 
 
+LOAD_TOTALS_SQL = """
+SELECT snapshot_at, min(load_start) AS first_start, max(load_end) AS last_end, sum(elapsed_sec) AS sum_seconds,
+       CAST(sum(row_count) AS BIGINT) AS sum_rows, min(TRY_CAST(query_time AS TIMESTAMP)) AS first_extract,
+       max(TRY_CAST(query_time AS TIMESTAMP)) AS last_extract, (epoch_us(max(load_end)) - epoch_us(min(load_start))) / 1e6 AS wall_seconds
+FROM load_log GROUP BY ROLLUP (snapshot_at)
+"""
+
+
 def promote_history(spark: SparkSession, root: str) -> DataFrame:
-    """Offer every stored snapshot to its shift (twice) and return the kept metadata."""
+    """Offer every stored snapshot to its shift and return the kept metadata."""
     store = work_dir(spark, "history")
-    rows = history(spark, root)
-    for _ in range(2):
-        meta = ST.promote_history(f"{store}/history", f"{store}/meta", rows)
+    meta = ST.promote_history(f"{store}/history", f"{store}/meta", history(spark, root))
     return meta.select("biz_date", "shift", "snapshot_at", "dist_sec", "row_count")
 
 
@@ -202,8 +194,12 @@ def reclassify_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned hold-type rules, committed as the new version of a rule store and read back."""
-    kept, _ = RJ.clean_hold_rules(read_table(spark, root, "hold_type_rules"))
+    """Cleaned hold-type rules, committed as the new version of a rule store and read back.
+
+    How many rules were kept and dropped is written as the report ``clean-rules``.
+    """
+    kept, counts = RJ.clean_hold_rules(read_table(spark, root, "hold_type_rules"))
+    write_report(counts, "clean-rules")
     store = work_dir(spark, "rules")
     ST.commit_version(kept, store)
     return ST.read_current(spark, store, kept.schema)

@@ -136,3 +136,26 @@ def duplicate_keys(lots: DataFrame, key: str = "lot_id", ignore: tuple[str, ...]
 
     diff = F.filter(F.array(*[F.when(differs(c), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
     return agg.where("row_cnt > 1").select(key, F.col("row_cnt").cast("long"), diff.alias("diff_cols"))
+
+
+def enrich_lots(lots: DataFrame, attrs: DataFrame, comments: DataFrame, values: DataFrame) -> DataFrame:
+    """``lots`` with the grade, newest comment, destination and material of other extracts.
+
+    Each extract is first reduced to one row per lot, so no lot is repeated; lots without a
+    match get NULL. Empty text counts as NULL. Columns of these names in ``lots`` are replaced.
+    """
+    def text(c: str):
+        return F.when(F.col(c) != "", F.col(c))
+
+    grade = attrs.where("attr_name = 'GRADE'").groupBy("line", F.col("parent_object_id").alias("object_id")).agg(
+        F.max(text("attr_value")).alias("__grade"))
+    grade = grade.select("line", "object_id", F.when(F.col("__grade") != "-", F.concat(F.lit("G"), "__grade")).alias("grade"))
+    # Comments saved at the same time are settled first, so the newest time has one text.
+    comment = comments.where("parent_order_seq = 0 AND comment_type = 'LOT'").groupBy("line", "lot_id", "update_date").agg(
+        F.min(text("step_comment")).alias("__text")).groupBy("line", "lot_id").agg(
+        F.max_by("__text", "update_date").alias("lot_inform"))
+    destination = values.where("value_name = 'DEST_LINE'").groupBy("lot_id").agg(F.min(text("value")).alias("dest_line_id"))
+    material = values.where("value_name = 'MATERIAL'").groupBy("line", "lot_id").agg(F.min(text("value")).alias("fa_object4"))
+    return (lots.drop("grade", "lot_inform", "dest_line_id", "fa_object4")
+            .join(grade, ["line", "object_id"], "left").join(comment, ["line", "lot_id"], "left")
+            .join(destination, "lot_id", "left").join(material, ["line", "lot_id"], "left"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -69,3 +70,11 @@ def materialize(df, name: str = "stage"):
     path = work_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_report(df, name: str) -> str:
+    """Write what a job reports beside its result as JSON lines, log where, and return the folder."""
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").json(path)
+    logging.getLogger("wipflow").info("report %s: %s", name, path)
+    return path

@@ -88,6 +88,19 @@ MODULE_RULES = _schema(
     ("start_stepseq", S), ("end_stepseq", S), ("module1", S), ("module2", S),
 )
 
+LOT_ATTRS = _schema(("line", S), ("parent_object_id", L), ("attr_name", S), ("attr_value", S))
+
+LOT_COMMENTS = _schema(
+    ("line", S), ("lot_id", S), ("parent_order_seq", L), ("comment_type", S), ("step_comment", S), ("update_date", TS),
+)
+
+LOT_VALUES = _schema(("line", S), ("lot_id", S), ("value_name", S), ("value", S))
+
+LOAD_LOG = _schema(
+    ("id", L), ("snapshot_at", TS), ("table_name", S), ("load_start", TS), ("load_end", TS), ("elapsed_sec", D),
+    ("row_count", L), ("col_count", L), ("kind", S), ("query_time", S),
+)
+
 TABLES: dict[str, T.StructType] = {
     "lots": LOTS,
     "route_steps": ROUTE_STEPS,
@@ -101,6 +114,10 @@ TABLES: dict[str, T.StructType] = {
     "hold_type_rules": HOLD_TYPE_RULES,
     "cause_rules": CAUSE_RULES,
     "module_rules": MODULE_RULES,
+    "lot_attrs": LOT_ATTRS,
+    "lot_comments": LOT_COMMENTS,
+    "lot_values": LOT_VALUES,
+    "load_log": LOAD_LOG,
 }
 
 # Sort keys used when an extract is written back out.
