@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from wipflow.jobs import causes, history, reports
 from wipflow.operators import history as H
+from wipflow.sources.schemas import TABLES, WIP_HISTORY
 
 
 def test_cause_tree_levels_add_up(spark, small):
@@ -17,6 +20,28 @@ def test_cause_tree_levels_add_up(spark, small):
         assert abs(got - n) < 1e-6, level
 
 
+def test_causes_of_hand_made_lots(spark, small):
+    """Made-up lots: reasons of the current step, blocked chambers by name, level 4 over the lot's tools."""
+    def step(lot, status, current=True, **values):
+        row = dict.fromkeys(WIP_HISTORY.names) | {
+            "snapshot_at": datetime(2026, 4, 6, 21), "lot_id": lot, "order_seq": 1 if current else 2, "line": "A", "qty": 25,
+            "area": "ETCH", "lot_status": status, "is_current": current} | values
+        return tuple(row[c] for c in WIP_HISTORY.names)
+
+    rows = spark.createDataFrame([
+        step("held", "HOLD", hold=1.0, hold_reason="zz now"), step("held", "HOLD", False, hold=2.0, hold_reason="aa later"),
+        step("partly", "WAIT", eqpline=["T1", "T2"], down=[("T1-A", "PM")]),
+        step("free", "WAIT", eqpline=["T1", "T2"]),
+        step("stuck", "BLOCKED", eqpline=["T1"], tip=[("T1", 2.0)]),
+        step("unknown", "WAIT"),
+    ], WIP_HISTORY)
+    none = [spark.createDataFrame([], TABLES[name]) for name in ("hold_type_rules", "cause_rules")]
+    assert {r.lot_id: r.cause3 for r in causes.cause_lots(rows, *none).collect()} == {
+        "held": ["zz now"], "partly": ["T1-A"], "free": ["T1", "T2"], "stuck": ["T1"], "unknown": ["UNKNOWN_TOOL"]}
+    level4 = causes.cause_tree(spark, small, rows).where("level = 4").groupBy("cause1").agg(F.sum("lots")).collect()
+    assert dict(level4) == {"BOTTLENECK": 2.0, "BLOCKED": 1.0}
+
+
 def test_status_mix_covers_every_lot_once(spark, small):
     mix = reports.status_mix(spark, small).where(
         (F.col("lot_type") == "ALL") & F.col("status").isin("RUN", "WAIT", "HOLD", "BLOCKED"))

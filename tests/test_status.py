@@ -121,3 +121,26 @@ def test_pruning_rules_loses_no_match(spark, odd):
         return sorted(map(tuple, T.restriction_matches(cands, paths).collect()), key=str)
 
     assert matches(T.prune_restrictions(states, cands)) == matches(states)
+
+
+def test_labels_group_stopped_units_by_state(spark):
+    """A made-up step with two restrictions and three stopped units, and one without any."""
+    from wipflow.jobs.status import _labels
+
+    steps = spark.createDataFrame([
+        ([("T1", 1.5), ("T2-A", 0.2)], [("T3", "PM"), ("T4", "PM"), ("T1", "DOWN")]), ([], []),
+    ], "tip array<struct<name:string,age:double>>, down array<struct<name:string,state:string>>")
+    assert [tuple(r) for r in _labels(steps).select("tip_label", "down_label").collect()] == [
+        ("PREVENT: T1(1.5), T2-A(0.2)", "PM: T3, T4 / DOWN: T1"), (None, None)]
+
+
+def test_snapshot_has_the_columns_of_its_lots(spark, small):
+    from wipflow.jobs.stores import wip_snapshot
+    from wipflow.plans.snapshot import SNAPSHOT_COLUMNS
+    from wipflow.sources.tables import read_table
+
+    snap = wip_snapshot(spark, small)
+    assert snap.columns == list(SNAPSHOT_COLUMNS) and len(set(snap.columns)) == 53
+    lots = {(r.lot_id, r.sys_line_id, r.carr_id, r.lot_level, r.bay_name) for r in read_table(spark, small, "lots").collect()}
+    got = {(r.lot_id, r.sys_line_id, r.carr_id, r.lot_level, r.bay_name) for r in snap.where("is_current").collect()}
+    assert got and got <= lots

@@ -2,8 +2,8 @@
 
 A held or blocked lot's cause is a tree path: ``cause1`` (status), ``cause2`` (issue
 kind, equipment, restriction, virtual step or area) and ``cause3`` (reason labels or
-tool names, several per lot). Reports split a lot evenly over its ``cause3`` names,
-and for tools once more over the restricted or down paths under each tool.
+names of tools and chambers, several per lot). Reports split a lot evenly over its
+``cause3`` names, and once more over the lot's own tools under each.
 """
 
 from __future__ import annotations
@@ -140,17 +140,6 @@ FROM wip_history w LEFT JOIN m USING (snapshot_at, lot_id, order_seq)
 """
 
 
-def reclassified(spark: SparkSession, root: str) -> DataFrame:
-    """Latest snapshot rows with ``cause_detail`` recomputed from the hold-type rules, one per lot."""
-    rows = latest(spark, root)
-    labels = RJ.hold_type_join(rows, read_table(spark, root, "hold_type_rules")).where(
-        F.col("type_name").isNotNull())
-    per_lot = labels.groupBy("snapshot_at", "lot_id").agg(
-        F.min_by("type_name", "order_seq").alias("__detail"))
-    return rows.join(per_lot, ["snapshot_at", "lot_id"], "left").withColumn("cause_detail", F.col("__detail")).drop(
-        "__detail")
-
-
 RECLASSIFY_SNAPSHOT_SQL = f"""WITH {LATEST_CTES}, {HOLD_RULE_CTES},
 k AS (
   SELECT snapshot_at, lot_id, order_seq, line, 0 AS ord, 'HOLD' AS kind, hold_reason AS reason FROM lat WHERE hold IS NOT NULL
@@ -179,28 +168,30 @@ def cause_lots(rows: DataFrame, hold_rules: DataFrame, cause_rules: DataFrame) -
     """One row per held, blocked or waiting lot of each snapshot with its three-level cause.
 
     Lot values come from the current row, falling back to the lot's other rows (a
-    lot blocked by a later block step takes its cause from that step). Reason
-    labels are joined on distinct (line, kind, reason) keys.
+    lot blocked by a later block step takes its cause from that step). A waiting lot
+    that some tool could still take is put under the tools and chambers that are
+    blocked. ``tools`` are the lot's own. Reason labels are joined on distinct (line,
+    kind, reason) keys.
     """
     flags = blocked_tools_of(rows).select(*ROW_KEY, "blocked", "free_cnt", "all_blocked", "partial")
     r = rows.join(flags, list(ROW_KEY), "left").withColumn("__virtual", _virtual(rows))
     cur = F.col("is_current")
     tools = sorted_distinct(F.col("eqpline"))
+
+    def of_current(c: str) -> Column:
+        return F.coalesce(F.min(F.when(cur, F.col(c))), F.min(c)).alias(c)
+
     g = r.groupBy("snapshot_at", "lot_id").agg(
         F.min("line").alias("line"), F.min("lot_status").alias("lot_status"), F.min("qty").alias("qty"),
         F.min("event_age_days").alias("event_age_days"),
-        F.coalesce(F.min(F.when(cur, F.col("area"))), F.min("area")).alias("area"),
-        F.min("hold").alias("hold"), F.min("exception").alias("exception"), F.min("ftp").alias("ftp"),
-        F.min("hold_reason").alias("hold_reason"), F.min("exception_reason").alias("exception_reason"),
-        F.min("ftp_reason").alias("ftp_reason"),
+        *[of_current(c) for c in ("area", "hold", "exception", "ftp", "hold_reason", "exception_reason", "ftp_reason")],
         F.bool_or(F.coalesce(F.size("down") > 0, F.lit(False))).alias("__down"),
         F.bool_or(F.coalesce(F.size("tip") > 0, F.lit(False))).alias("__tip"),
         F.bool_or(cur & F.col("__virtual")).alias("__virtual"),
-        F.bool_or(cur & F.col("partial")).alias("__partial"),
+        F.bool_or(cur & (F.size("blocked") > 0) & (F.col("free_cnt") > 0)).alias("__partial"),
         F.max(F.when(cur, F.col("blocked"))).alias("__blocked"),
         F.max(F.when(cur, tools)).alias("__tools_cur"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(tools)))).alias("__tools_all"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("blocked")))).alias("paths"),
     ).where(F.col("lot_status").isin("HOLD", "BLOCKED", "WAIT"))
     tools_l = F.when(F.size(F.coalesce("__tools_cur", F.array())) > 0, F.col("__tools_cur")).otherwise(
         F.col("__tools_all"))
@@ -231,17 +222,16 @@ def cause_lots(rows: DataFrame, hold_rules: DataFrame, cause_rules: DataFrame) -
               .when((st == "BLOCKED") & (F.col("__down") | F.col("__tip")), tool_names)
               .when(F.col("__virtual"), F.array(F.lit("VIRTUAL_STEP")))
               .when(st == "BLOCKED", F.array(F.lit(UNCLASSIFIED)))
-              .when(F.coalesce(F.col("__partial"), F.lit(False)), F.array_sort(F.array_intersect(
-                  F.coalesce("__blocked", F.array()), tools_l)))
+              .when(F.coalesce(F.col("__partial"), F.lit(False)), F.col("__blocked"))
               .otherwise(tool_names))
     return g.select("snapshot_at", "lot_id", "line", "lot_status", "qty", "event_age_days",
-                    cause1.alias("cause1"), cause2.alias("cause2"), cause3.alias("cause3"), "paths")
+                    cause1.alias("cause1"), cause2.alias("cause2"), cause3.alias("cause3"), tools_l.alias("tools"))
 
 
 def tree_cause(spark: SparkSession, root: str) -> DataFrame:
     """Three-level cause of every waiting, blocked or held lot of every stored snapshot."""
     hold_rules, cause_rules = _rules(spark, root)
-    return cause_lots(history(spark, root), hold_rules, cause_rules).drop("paths")
+    return cause_lots(history(spark, root), hold_rules, cause_rules).drop("tools")
 
 
 def _latest_causes(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
@@ -250,24 +240,24 @@ def _latest_causes(spark: SparkSession, root: str, rows: DataFrame | None = None
 
 
 def _level4(lots: DataFrame) -> DataFrame:
-    """Level-3 rows split once more over the paths under each tool name (or all paths)."""
-    under = F.filter("paths", lambda p: p.startswith(F.col("cause3_name")))
-    paths = F.when(F.size(under) > 0, under).otherwise(F.col("paths"))
+    """Level-3 rows split once more over the lot's tools that the name covers, or over all of them."""
+    under = F.filter("tools", lambda t: t.startswith(F.col("cause3_name")))
+    tools = F.when(F.size(under) > 0, under).otherwise(F.col("tools"))
     eligible = (F.col("cause1").isin("BLOCKED", "BOTTLENECK") & (F.col("cause3_name") != UNKNOWN_TOOL)
-                & (F.size(F.coalesce("paths", F.array())) > 0))
-    return lots.where(eligible).withColumn("__paths", paths).select(
-        "*", F.explode("__paths").alias("cause4"), (F.col("share") / F.size("__paths")).alias("share4"))
+                & (F.size("tools") > 0))
+    return lots.where(eligible).withColumn("__under", tools).select(
+        "*", F.explode("__under").alias("cause4"), (F.col("share") / F.size("__under")).alias("share4"))
 
 
 def cause_tree(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Lots, wafers and mean event age of the latest snapshot at four cause levels.
 
     Levels 1 and 2 count a lot once, level 3 splits it evenly over its names and
-    level 4 again over the paths under each tool. Mean age is unweighted.
+    level 4 again over the lot's tools under each. Mean age is unweighted.
     """
     lots = _latest_causes(spark, root, rows)
     qty = F.coalesce("qty", F.lit(0)).cast("double")
-    l12 = lots.select("line", "cause1", "cause2", "cause3", "paths", "event_age_days", qty.alias("q"),
+    l12 = lots.select("line", "cause1", "cause2", "cause3", "tools", "event_age_days", qty.alias("q"),
                       "lot_id")
     lvl3 = l12.select("*", F.posexplode("cause3").alias("__i", "cause3_name")).withColumn(
         "share", F.lit(1.0) / F.size("cause3"))
@@ -334,7 +324,7 @@ def cause_taxonomy(spark: SparkSession, root: str) -> DataFrame:
 def top_causes(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """Top ``k`` children of every cause-tree node by wafers then name, with the full child count.
 
-    Level-4 children are shown only under a tool with two or more paths.
+    Level-4 children are shown only where there are two or more.
     """
     tree = cause_tree(spark, root)
     child = (F.when(F.col("level") == 1, F.col("cause1")).when(F.col("level") == 2, F.col("cause2"))

@@ -16,14 +16,14 @@ from wipflow.config import DEFAULT_CONFIG
 from wipflow.functions.calendar import RefreshPolicy, between, refresh_range
 from wipflow.functions.timestamps import ts_literal
 from wipflow.functions.values import blank_to_null
-from wipflow.jobs.causes import reclassified
 from wipflow.jobs.history import history
 from wipflow.operators import moves as M
 from wipflow.operators.common import attach_scalars
+from wipflow.operators.history import latest_snapshot
 from wipflow.operators import rule_joins as RJ
 from wipflow.plans import snapshot as P
 from wipflow.plans.status import StatusInputs
-from wipflow.session import work_dir, write_report
+from wipflow.session import materialize, work_dir, write_report
 from wipflow.sources import stores as ST
 from wipflow.sources.schemas import TABLE_KEYS
 from wipflow.sources.tables import Tables, read_table, table_path
@@ -156,17 +156,28 @@ FROM d GROUP BY biz_date, shift
 """
 
 
-def backfill_virtual(spark: SparkSession, root: str) -> DataFrame:
-    """Stored history with waiting lots on a virtual current step turned BLOCKED."""
-    return ST.backfill_virtual(history(spark, root)).select(*LIVE_COLUMNS)
+def _history_store(spark: SparkSession, root: str) -> str:
+    """A store of the snapshot history with a partition for each snapshot."""
+    store = work_dir(spark, "history")
+    ST.overwrite_snapshots(history(spark, root), store)
+    return store
 
 
-def backfill_preview(spark: SparkSession, root: str) -> DataFrame:
-    """Count-only preview: rows and snapshots the correction would change."""
-    fixed = ST.backfill_virtual(history(spark, root))
-    return fixed.agg(F.count_if("changed").cast("long").alias("rows_changed"),
-                     F.count_distinct(F.when(F.col("changed"), F.col("snapshot_at"))).cast("long")
-                     .alias("snapshots_changed"))
+def backfill_virtual(spark: SparkSession, root: str) -> DataFrame:
+    """Stored history with waiting lots on a virtual current step turned BLOCKED.
+
+    How many rows and snapshots change is written as the report ``backfill-preview``
+    first; then only those snapshots are rewritten.
+    """
+    store = _history_store(spark, root)
+    fixed = ST.backfill_virtual(spark.read.parquet(store))
+    write_report(fixed.agg(F.count_if("changed").alias("rows"),
+                           F.count_distinct(F.when(F.col("changed"), F.col("snapshot_at"))).alias("snapshots")),
+                 "backfill-preview")
+    changed = fixed.where("changed").select("snap_id").distinct()
+    # Staged, since the store cannot be read while it is written.
+    ST.overwrite_snapshots(materialize(fixed.join(changed, "snap_id", "left_semi").drop("changed"), "backfill"), store)
+    return spark.read.parquet(store).select(*LIVE_COLUMNS)
 
 
 BACKFILL_VIRTUAL_SQL = """
@@ -183,14 +194,18 @@ FROM wip_history w LEFT JOIN v USING (snapshot_at, lot_id)
 
 
 def reclassify_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Latest stored snapshot with ``cause_detail`` recomputed from the hold-type rules."""
-    return reclassified(spark, root).select("snapshot_at", "lot_id", "order_seq", "cause_detail")
-
+    """Latest stored snapshot with ``cause_detail`` recomputed from the hold-type rules.
 
-def reclassify_report(spark: SparkSession, root: str) -> DataFrame:
-    """Matched and total lots of the reclassified snapshot."""
-    r = reclassified(spark, root).groupBy("lot_id").agg(F.max(F.col("cause_detail").isNotNull()).alias("m"))
-    return r.agg(F.count_if("m").cast("long").alias("matched_lots"), F.count(F.lit(1)).cast("long").alias("lots"))
+    Only that snapshot is rewritten. How many of its lots a rule matched is written as the
+    report ``reclassified-lots``.
+    """
+    store = _history_store(spark, root)
+    rules = read_table(spark, root, "hold_type_rules")
+    fixed = materialize(P.with_cause_detail(latest_snapshot(spark.read.parquet(store)), rules), "reclassified")
+    lots = fixed.groupBy("lot_id").agg(F.bool_or(F.col("cause_detail").isNotNull()).alias("matched"))
+    write_report(lots.agg(F.count_if("matched").alias("matched_lots"), F.count(F.lit(1)).alias("lots")), "reclassified-lots")
+    ST.overwrite_snapshots(fixed, store)
+    return latest_snapshot(spark.read.parquet(store)).select("snapshot_at", "lot_id", "order_seq", "cause_detail")
 
 
 def clean_rules(spark: SparkSession, root: str) -> DataFrame:

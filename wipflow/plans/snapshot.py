@@ -32,15 +32,24 @@ SNAPSHOT_COLUMNS = (
     "is_current", "order_seq", "block_no", "step_seq", "layer_id", "recipe_id", "area", "proc_id", "prod1",
     "prod2", "eqpgroup", "eqpline", "tip", "down", "hold", "exception", "ftp", "hold_reason",
     "exception_reason", "ftp_reason", "event_age_days", "trackout_age_days", "module1", "cause_detail",
+    "cur_line_id", "sys_line_id", "origin_line_id", "sendfab", "carr_id", "grade", "lot_level", "bay_name",
+    "start_age_days", "arrival_age_days", "lot_inform", "fa_object4", "dest_line_id", "dept", "in_block", "step_desc",
+    "eqp_type", "batch_kind", "eqpgroup_cham", "module2",
+)
+
+# Columns of a lot, its product labels and ages included, that each of its steps carries.
+LOT_COLUMNS = (
+    "report_line", "prod1", "prod2", "dept", "event_age_days", "trackout_age_days", "start_age_days", "arrival_age_days",
+    "cur_line_id", "sys_line_id", "origin_line_id", "sendfab", "carr_id", "grade", "lot_level", "bay_name", "lot_inform",
+    "fa_object4", "dest_line_id",
 )
 
 
 def lot_labels(lots: DataFrame, product_rules: DataFrame, cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per (line, lot): reporting line, product labels and ages; copies collapse to one row."""
-    labelled = relabel_lines(prefix_join(lots, product_rules), cfg.dest_lines)
+    """Per (line, lot): the ``LOT_COLUMNS``; copies collapse to one row."""
+    labelled = relabel_lines(prefix_join(lots, product_rules), cfg.dest_lines).withColumn("grade", F.col("grade_label"))
     return labelled.groupBy(F.col("line").alias("__l_line"), F.col("lot_id").alias("__l_lot")).agg(
-        F.min("report_line").alias("report_line"), F.min("prod1").alias("prod1"), F.min("prod2").alias("prod2"),
-        F.min("event_age_days").alias("event_age_days"), F.min("trackout_age_days").alias("trackout_age_days"))
+        *[F.min(c).alias(c) for c in LOT_COLUMNS])
 
 
 def wip_snapshot(inp: S.StatusInputs, product_rules: DataFrame, hold_rules: DataFrame, module_rules: DataFrame,
@@ -57,14 +66,15 @@ def wip_snapshot(inp: S.StatusInputs, product_rules: DataFrame, hold_rules: Data
         "snapshot_at", "biz_date", "shift", F.coalesce("report_line", "line_id").alias("line"), "lot_id",
         "lot_type", F.col("lot_qty").alias("qty"), F.col("wip_status").alias("lot_status"), "step_status",
         "is_current", "order_seq", "block_no", "step_seq", "layer_id", "recipe_id",
-        area_of("eqp_group_id", cfg.area_letters).alias("area"), "proc_id", "prod1", "prod2",
+        area_of("eqp_group_id", cfg.area_letters).alias("area"), "proc_id",
         F.col("eqp_group_id").alias("eqpgroup"), "eqpline", "tip", "down", "hold", "exception", "ftp",
-        "hold_reason", "exception_reason", "ftp_reason", "event_age_days", "trackout_age_days",
+        "hold_reason", "exception_reason", "ftp_reason", F.col("block_no").isNotNull().alias("in_block"), "step_desc",
+        "eqp_type", "batch_kind", "eqpgroup_cham", *LOT_COLUMNS[1:],
     )
     # Written once: the module and hold-type labels each read the rows again.
     snap = materialize(snap, "snapshot-rows")
     modules = RJ.module_join(snap.select(*ROW_KEY, "line", "proc_id", "layer_id", "step_seq"), module_rules)
-    snap = snap.join(modules.select(*ROW_KEY, "module1"), list(ROW_KEY), "left")
+    snap = snap.join(modules.select(*ROW_KEY, "module1", "module2"), list(ROW_KEY), "left")
     return with_cause_detail(snap, hold_rules).select(*SNAPSHOT_COLUMNS)
 
 

@@ -392,6 +392,11 @@ def mark_processed(spark: SparkSession, processed_root: str, finished_at: str) -
 # --- corrections of stored history ----------------------------------------------------------
 
 
+def overwrite_snapshots(rows: DataFrame, root: str) -> None:
+    """Write whole snapshots into a store that has a partition for each; others stay untouched."""
+    _overwrite_partitions(rows.withColumn("snap_id", snap_id()), root, ("snap_id",))
+
+
 def virtual_current(rows: DataFrame) -> F.Column:
     """A current row whose recipe, step or any candidate tool names a ``WAIT`` placeholder."""
     tools = F.coalesce(F.col("eqpline"), F.array())
