@@ -18,8 +18,8 @@ from wipflow.session import materialize
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents unlike those that reviewers labelled as good."""
-    return keep_selected(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.col("quality") == 1)
+    """Drop toxic documents and those unlike the ones that reviewers labelled as good."""
+    return keep_selected(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.col("quality") == 1, F.col("toxic") == 1)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ reviewers labelled as good, and those of all raw documents. The weight of a docu
 the product over its n-grams of their probability in the target over that in the raw text.
 Adding Gumbel noise to the log weights and taking the largest draws documents without
 replacement in proportion to their weights.
+
+Toxic documents may be well written, so a second ratio tells them: that of labelled toxic to
+labelled clean documents, over the n-grams that toxic ones hold clearly more often.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ MAX_LABELLED = 100_000
 #: Occurrences, as expected from the raw text, that the target model starts with for each n-gram.
 PRIOR = 30.0
 
+#: Documents that each n-gram of the toxicity model starts with; small, as single words tell toxic texts.
+TOXIC_PRIOR = 0.5
+
 TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff\s]+")
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -41,65 +47,112 @@ def features(text: str | None) -> np.ndarray:
 
 
 def _counts(docs: DataFrame) -> DataFrame:
-    """``bucket``, ``raw`` and ``target``: n-grams in all rows and in those where ``good`` holds."""
+    """For each ``bucket``: n-grams in ``raw`` (all) and ``target`` rows, and how many ``toxic`` and ``clean`` rows hold it."""
 
     def run(batches):
-        n = np.zeros((2, BUCKETS), np.int64)
+        n = np.zeros((4, BUCKETS), np.int64)
         for b in batches:
-            for text, good in zip(b.column(0), b.column(1)):
+            for text, good, toxic in zip(*b.columns):
                 f = features(text.as_py())
                 np.add.at(n[0], f, 1)
-                if good.as_py():
+                if good.as_py() and not toxic.as_py():
                     np.add.at(n[1], f, 1)
+                if toxic.is_valid:
+                    n[2 if toxic.as_py() else 3][np.unique(f)] += 1
         at = np.flatnonzero(n[0])
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n[0][at]), pa.array(n[1][at])], ["bucket", "raw", "target"])
+        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(x[at]) for x in n)], ["bucket", "raw", "target", "toxic", "clean"])
+
+    return docs.mapInArrow(run, "bucket long, raw long, target long, toxic long, clean long").groupBy("bucket").agg(
+        *(F.sum(c).alias(c) for c in ("raw", "target", "toxic", "clean")))
+
+
+def _telling(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Buckets that toxic rows hold more often than chance explains in any of all buckets, by the likelihood ratio."""
+    if not n_toxic or not n_clean:
+        return np.zeros(len(toxic), bool)
 
-    return docs.mapInArrow(run, "bucket long, raw long, target long").groupBy("bucket").agg(
-        F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+    def fit(k, n, p):
+        return k * np.log(np.maximum(p, 1e-300)) + (n - k) * np.log(np.maximum(1 - p, 1e-300))
 
+    a, b, both = toxic / n_toxic, clean / n_clean, (toxic + clean) / (n_toxic + n_clean)
+    gain = fit(toxic, n_toxic, a) + fit(clean, n_clean, b) - fit(toxic, n_toxic, both) - fit(clean, n_clean, both)
+    return (a > b) & (gain > np.log(BUCKETS))
 
-def resample(docs: DataFrame, labels: DataFrame, good: Column, seed: int = 7, id_col: str = "doc_id",
-             text_col: str = "text") -> DataFrame:
+
+def best_cut(weights: np.ndarray, high: np.ndarray) -> float:
+    """The cut with the fewest rows on the wrong side, where ``high`` marks those that belong above it."""
+    order = np.argsort(weights)
+    w, h = np.concatenate(([-np.inf], weights[order], [np.inf])), high[order]
+    wrong = np.concatenate(([0], np.cumsum(np.where(h, 1, -1))))
+    wrong[1:-1][w[1:-2] == w[2:-1]] = len(w)  # equal weights cannot be parted
+    at = int(wrong.argmin())
+    return float((w[at] + w[at + 1]) / 2)
+
+
+def resample(docs: DataFrame, labels: DataFrame, good: Column, toxic: Column | None = None, seed: int = 7,
+             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``log_weight``, ``position`` in the draw and ``selected``.
 
-    ``labels`` holds ``id_col`` and the columns that ``good`` reads. As many documents are
-    selected as the labels let expect: their good share of all rows. Without labels all are
-    selected. Null and empty texts weigh one; null ids are drawn like others.
+    ``labels`` holds ``id_col`` and the columns that ``good`` and ``toxic`` read. Toxic documents
+    are no targets, and documents that hold the words of toxic ones come last and are not
+    selected. As many of the others are selected as the labels let expect: their good share. A labelled document is weighed without its own share in
+    the models, like any other. Without labels all are selected. Null and empty texts weigh
+    one; null ids are drawn like others.
     """
-    known = labels.select(F.col(id_col).alias("doc_id"), F.coalesce(good, F.lit(False)).alias("good")).where(
-        "doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED).groupBy("doc_id").agg(F.min("good").alias("good"))
-    known = materialize(known, "labels")
-    share = known.agg(F.avg(F.col("good").cast("double"))).first()[0]
+    known = labels.select(
+        F.col(id_col).alias("doc_id"), F.coalesce(good, F.lit(False)).alias("good"),
+        F.lit(None).cast("boolean").alias("toxic") if toxic is None else F.coalesce(toxic, F.lit(False)).alias("toxic"),
+    ).where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED).groupBy("doc_id").agg(
+        F.min("good").alias("good"), F.max("toxic").alias("toxic"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    marked = rows.join(F.broadcast(known), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
-    ratio = np.zeros((3, BUCKETS))
-    for r in _counts(marked).collect():
-        ratio[:2, r.bucket] = r.raw, r.target
-    raw, target = ratio[:2]
-    expected = raw * (target.sum() / max(1.0, raw.sum()))
-    model = docs.sparkSession.sparkContext.broadcast(np.log((target + PRIOR) / (expected + PRIOR)).astype(np.float32))
+    marked = rows.join(F.broadcast(materialize(known, "labels")), "doc_id", "left").select("doc_id", "text", "good", "toxic")
+    n_toxic, n_clean = marked.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    n = np.zeros((4, BUCKETS))
+    for r in _counts(marked.drop("doc_id")).collect():
+        n[:, r.bucket] = r.raw, r.target, r.toxic, r.clean
+    expected = n[0] * (n[1].sum() / max(1.0, n[0].sum())) + PRIOR
+    model = docs.sparkSession.sparkContext.broadcast(
+        (np.log((n[1] + PRIOR) / expected).astype(np.float32), n[1], expected, _telling(n[2], n[3], n_toxic, n_clean), n[2], n[3]))
 
     def run(batches):
+        ratio, target, expected, telling, in_toxic, in_clean = model.value
         for b in batches:
-            weights = [float(model.value[features(t.as_py())].sum()) for t in b.column(1)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(weights, pa.float64())], ["doc_id", "log_weight"])
-
-    weighed = rows.mapInArrow(run, "doc_id long, log_weight double")
+            weights, toxicity = [], []
+            for text, good, toxic in zip(*b.columns[1:]):
+                f, toxic = features(text.as_py()), toxic.as_py()
+                if good.as_py() and not toxic:
+                    u, k = np.unique(f, return_counts=True)
+                    weights.append(float((k * np.log((target[u] - k + PRIOR) / expected[u])).sum()))
+                else:
+                    weights.append(float(ratio[f].sum()))
+                u = np.unique(f[telling[f]])
+                t, c = in_toxic[u] - (toxic is True) + TOXIC_PRIOR, in_clean[u] - (toxic is False) + TOXIC_PRIOR
+                toxicity.append(float(np.log(t / (n_toxic + 1) * (n_clean + 1) / c).sum()))
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(weights, pa.float64()), pa.array(toxicity, pa.float64()), *b.columns[2:]],
+                                             ["doc_id", "log_weight", "toxicity", "good", "toxic"])
+
+    weighed = materialize(marked.mapInArrow(run, "doc_id long, log_weight double, toxicity double, good boolean, toxic boolean"), "weighed")
+    seen = weighed.where("good IS NOT NULL").groupBy("doc_id").agg(
+        F.min("log_weight"), F.max("toxicity"), F.first("good"), F.coalesce(F.first("toxic"), F.lit(False))).collect()
+    _, _, toxicity, is_good, is_toxic = (np.array(x) for x in zip(*seen)) if seen else np.zeros((5, 0), bool)
+    share = is_good[~is_toxic].mean() if (~is_toxic).any() else 1.0
+    high = best_cut(toxicity, is_toxic) if is_toxic.any() and not is_toxic.all() else np.inf
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    drawn = global_positions(weighed.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))),
-                             [F.desc("key"), F.col("doc_id")], "position")
-    size = drawn.count()
-    return drawn.select("doc_id", "log_weight", "position",
-                        (F.col("position") <= (size if share is None else round(share * size))).alias("selected"))
+    drawn = global_positions(weighed.select("doc_id", "log_weight", (F.col("toxicity") > high).alias("out"),
+                                            (F.col("log_weight") - F.log(-F.log(uniform))).alias("key")),
+                             [F.col("out"), F.desc("key"), F.col("doc_id")], "position")
+    size = round(float(share) * weighed.where(F.col("toxicity") <= high).count())
+    return drawn.select("doc_id", "log_weight", "position", (F.col("position") <= size).alias("selected"))
 
 
-def keep_selected(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_id") -> DataFrame:
+def keep_selected(docs: DataFrame, labels: DataFrame, good: Column, toxic: Column | None = None,
+                  id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the documents that the draw leaves out; all columns stay, rows without an id are kept."""
-    out = resample(docs, labels, good, id_col=id_col).where("NOT selected").select(F.col("doc_id").alias(id_col))
+    out = resample(docs, labels, good, toxic, id_col=id_col).where("NOT selected").select(F.col("doc_id").alias(id_col))
     return docs.join(out, id_col, "left_anti").select(*docs.columns)
 
 
 def good_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Draw documents like those labelled as good."""
+    """Draw documents like those labelled as good and not toxic."""
     return resample(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"),
-                    F.col("quality") == 1)
+                    F.col("quality") == 1, F.col("toxic") == 1)
