@@ -95,7 +95,8 @@ def resample(docs: DataFrame, labels: DataFrame, good: Column, toxic: Column | N
 
     ``labels`` holds ``id_col`` and the columns that ``good`` and ``toxic`` read. Toxic documents
     are no targets, and documents that hold the words of toxic ones come last and are not
-    selected. As many of the others are selected as the labels let expect: their good share. A labelled document is weighed without its own share in
+    selected. As many of the others are selected as have a weight above the cut that best parts
+    labelled good from bad documents. A labelled document is weighed without its own share in
     the models, like any other. Without labels all are selected. Null and empty texts weigh
     one; null ids are drawn like others.
     """
@@ -134,14 +135,14 @@ def resample(docs: DataFrame, labels: DataFrame, good: Column, toxic: Column | N
     weighed = materialize(marked.mapInArrow(run, "doc_id long, log_weight double, toxicity double, good boolean, toxic boolean"), "weighed")
     seen = weighed.where("good IS NOT NULL").groupBy("doc_id").agg(
         F.min("log_weight"), F.max("toxicity"), F.first("good"), F.coalesce(F.first("toxic"), F.lit(False))).collect()
-    _, _, toxicity, is_good, is_toxic = (np.array(x) for x in zip(*seen)) if seen else np.zeros((5, 0), bool)
-    share = is_good[~is_toxic].mean() if (~is_toxic).any() else 1.0
+    _, weight, toxicity, is_good, is_toxic = (np.array(x) for x in zip(*seen)) if seen else np.zeros((5, 0), bool)
+    low = best_cut(weight[~is_toxic], is_good[~is_toxic]) if (~is_toxic).any() else -np.inf
     high = best_cut(toxicity, is_toxic) if is_toxic.any() and not is_toxic.all() else np.inf
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = global_positions(weighed.select("doc_id", "log_weight", (F.col("toxicity") > high).alias("out"),
                                             (F.col("log_weight") - F.log(-F.log(uniform))).alias("key")),
                              [F.col("out"), F.desc("key"), F.col("doc_id")], "position")
-    size = round(float(share) * weighed.where(F.col("toxicity") <= high).count())
+    size = weighed.where((F.col("toxicity") <= high) & (F.col("log_weight") > low)).count()
     return drawn.select("doc_id", "log_weight", "position", (F.col("position") <= size).alias("selected"))
 
 
