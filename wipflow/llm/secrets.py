@@ -1,7 +1,8 @@
 """Secrets in documents, with a random forest that sorts out false findings.
 
-Every long string of letters, digits and a few signs that holds a digit is a finding. Most
-are harmless: account numbers, file paths, odd words. A forest trained on labelled findings
+Every long string of letters, digits and a few signs that holds a digit is a finding, and so is
+whatever is assigned to a credential's name or begins like a known kind of key. Most are
+harmless: account numbers, file paths, odd words. A forest trained on labelled findings
 judges each by its length and characters, by how much of it consists of words that the text
 uses elsewhere, by whether it looks like a path, and by the words in front of it.
 """
@@ -24,22 +25,44 @@ from wipflow.session import materialize
 MAX_LABELLED = 50_000
 
 FINDING = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
-CREDENTIAL = re.compile(r"(?i)(token|secret|passw(or)?d|pwd|api_?key|access_?key|auth|credential|bearer)\W*$")
-FEATURES = ("length", "digits", "capitals", "changes", "entropy", "in_words", "path", "assigned", "quoted", "credential")
+NAME = r"(?:token|secret|passw(?:or)?d|passphrase|pwd|(?:api|access|private|secret)[_-]?key|auth|credential|bearer)"
+CREDENTIAL = re.compile(rf"(?i){NAME}\W*$")
+
+#: A value behind a credential's name: quoted, or assigned and up to the next space.
+VALUE = re.compile(rf"""(?i){NAME}["']?(?:\s*(?:=>|:=|[=:])\s*|\s+(?=["']))(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;]+))""")
+
+#: Keys that their first characters give away.
+KNOWN = re.compile(r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{16,}|github_pat_\w{16,}|glpat-[\w-]{16,}|"
+                   r"sk[-_][\w-]{16,}|xox[abeprs]-[\w-]{10,}|AIza[\w-]{30,}|hf_[A-Za-z0-9]{16,}|npm_[A-Za-z0-9]{16,}|"
+                   r"eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]*)")
+WORD = re.compile(r"(?<![^\W_])[a-z]{3,}(?![^\W_])")
+FEATURES = ("length", "digits", "capitals", "changes", "entropy", "in_words", "path", "assigned", "quoted", "credential", "known")
 
 HIDDEN = "<secret>"
 
 
-def features(text: str, begin: int, end: int, words: set[str]) -> list[float]:
+def places(text: str) -> list[tuple[int, int]]:
+    """Where the findings of a text begin and end; those that overlap are one."""
+    out: list[tuple[int, int]] = []
+    for begin, end in sorted([m.span() for p in (FINDING, KNOWN) for m in p.finditer(text)] + [m.span(m.lastindex) for m in VALUE.finditer(text)]):
+        if out and begin < out[-1][1]:
+            begin, end = out[-1][0], max(end, out.pop()[1])
+        out.append((begin, end))
+    return out
+
+
+def features(text: str, begin: int, end: int, words: Counter[str]) -> list[float]:
     """What the forest knows about the finding at ``text[begin:end]``, in the order of ``FEATURES``."""
     s, before = text[begin:end], text[max(0, begin - 40):begin]
     kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else "-" for c in s]
     n = len(s)
-    runs = [w for w in re.findall(r"[a-z]{3,}", s.lower()) if w in words]
+    own = Counter(WORD.findall(s.lower()))
+    runs = [w for w in re.findall(r"[a-z]{3,}", s.lower()) if words[w] > own[w]]
     return [float(n), kinds.count("0") / n, kinds.count("A") / n, sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
             -sum(c / n * math.log2(c / n) for c in Counter(s).values()), sum(map(len, runs)) / n,
             float("/" in s or before.endswith((".", "/", "\\", "://")) or text[end:end + 1] in (".", "/", "\\")),
-            float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(before[-1:] in ("\"", "'")), float(bool(CREDENTIAL.search(before)))]
+            float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(before[-1:] in ("\"", "'")), float(bool(CREDENTIAL.search(before))),
+            float(bool(KNOWN.match(s)))]
 
 
 def find_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -50,10 +73,10 @@ def find_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             rows = []
             for key, text in zip(b.column(0).to_pylist(), b.column(1)):
                 text, words = text.as_py() or "", None
-                for m in FINDING.finditer(text):
+                for begin, end in places(text):
                     if words is None:
-                        words = set(re.findall(r"(?<![^\W_])[a-z]{3,}(?![^\W_])", text.lower()))
-                    rows.append((key, m.start(), m.group(), features(text, *m.span(), words)))
+                        words = Counter(WORD.findall(text.lower()))
+                    rows.append((key, begin, text[begin:end], features(text, begin, end, words)))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (b.column(0).type, pa.int32(), pa.string(), pa.list_(pa.float64())))],
@@ -67,16 +90,19 @@ def feature(name: str) -> Column:
     return F.get("features", F.lit(FEATURES.index(name)))
 
 
-def labelled_by_rule(findings: DataFrame) -> DataFrame:
-    """Findings whose nature is plain, with ``label``, to train on where nobody has reviewed any.
+def plain_label() -> Column:
+    """1.0 or 0.0 for findings whose nature is plain, null for others.
 
-    Varied strings assigned to a credential's name are secrets. Bare numbers, paths and
-    strings made of the text's own words are not, nor is what nothing introduces.
+    Known kinds of keys are secrets, and so are varied strings assigned to a credential's name.
+    Bare numbers, paths and strings made of the text's own words are not, nor is what nothing
+    introduces.
     """
-    secret = (feature("credential") == 1) & (feature("assigned") == 1) & (feature("entropy") >= 3)
+    varied = (feature("entropy") >= 3) | ((feature("length") >= 6) & (feature("changes") > 0) & (feature("entropy") >= 2))
+    secret = (feature("known") == 1) | (
+        (feature("credential") == 1) & ((feature("assigned") == 1) | (feature("quoted") == 1)) & varied & (feature("in_words") < 0.5))
     harmless = (feature("digits") == 1) | (feature("path") == 1) | (feature("in_words") >= 0.5) | (
         (feature("credential") == 0) & (feature("assigned") == 0))
-    return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
+    return F.when(secret, 1.0).when(harmless, 0.0)
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id",
@@ -84,12 +110,12 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     """One row per finding: ``doc_id``, ``begin``, ``found``, ``probability`` and ``is_secret``.
 
     ``labelled`` holds reviewed findings, ``features`` and ``label`` (1.0 for a secret); without
-    it, plain cases among the findings serve. If all labels agree, or there are none,
+    it, plain cases among the findings serve and keep their label. If all labels agree, or there are none,
     there is nothing to learn, and every finding has their mean as its probability. Null and
     empty texts have no findings; repeated rows and rows without an id give theirs each.
     """
     findings = materialize(find_strings(docs, id_col, text_col), "findings")
-    known = materialize((labelled_by_rule(findings) if labelled is None else labelled).select(
+    known = materialize((findings.withColumn("label", plain_label()).where("label IS NOT NULL") if labelled is None else labelled).select(
         array_to_vector("features").alias("x"), F.col("label").cast("double").alias("label"), F.xxhash64("features").alias("h")
     ).orderBy("h").limit(MAX_LABELLED).drop("h"), "labelled")
     low, high, mean = known.agg(F.min("label"), F.max("label"), F.avg("label")).first()
@@ -99,6 +125,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
         forest = RandomForestClassifier(featuresCol="x", numTrees=20, maxDepth=6, seed=5).fit(known)
         judged = forest.transform(findings.withColumn("x", array_to_vector("features"))).withColumn(
             "probability", F.get(vector_to_array("probability"), F.lit(1)))
+    if labelled is None:
+        judged = judged.withColumn("probability", F.coalesce(plain_label(), "probability"))
     return judged.select("doc_id", "begin", "found", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
 
 
@@ -106,10 +134,19 @@ def hide_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
                  text_col: str = "text") -> DataFrame:
     """``docs`` with a mark in place of each secret; all rows and columns stay."""
     found = find_secrets(docs, labelled, id_col, text_col).where("is_secret").groupBy("doc_id").agg(
-        F.collect_set("found").alias("__secrets")).withColumnRenamed("doc_id", "__id")
-    # Longer ones first, as a secret may be part of another.
-    ordered = F.reverse(F.array_sort(F.transform("__secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
-    hidden = F.aggregate(ordered, F.col(text_col).cast("string"), lambda t, s: F.replace(t, s["s"], F.lit(HIDDEN)))
+        F.collect_set(F.struct("begin", F.col("found").alias("s"))).alias("__secrets")).withColumnRenamed("doc_id", "__id")
+
+    def hide(t: Column, x: Column) -> Column:
+        after = x["begin"] + F.length(x["s"]) + 1
+        return F.when(t.substr(x["begin"] + 1, F.length(x["s"])) == x["s"], F.concat(
+            t.substr(F.lit(1), x["begin"]), F.lit(HIDDEN), t.substr(after, F.length(t)))).otherwise(t)
+
+    # From the last to the first, so that places stay right. A short secret may be part of harmless words elsewhere.
+    placed = F.aggregate(F.reverse(F.array_sort("__secrets")), F.col(text_col).cast("string"), hide)
+    # Long ones are hidden wherever they stand; longer ones first, as a secret may be part of another.
+    long = F.array_distinct(F.transform(F.filter("__secrets", lambda x: F.length(x["s"]) >= 16), lambda x: x["s"]))
+    ordered = F.reverse(F.array_sort(F.transform(long, lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
+    hidden = F.aggregate(ordered, placed, lambda t, s: F.replace(t, s["s"], F.lit(HIDDEN)))
     return docs.join(found, F.col(id_col) == F.col("__id"), "left").withColumn(
         text_col, F.when(F.col("__secrets").isNull(), F.col(text_col)).otherwise(hidden)).select(*docs.columns)
 
