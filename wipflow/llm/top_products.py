@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wipflow.session import materialize
 
 #: Cells of a component, about equally full, and the relative error of their borders' ranks.
-CELLS, ACCURACY = 64, 1000
+CELLS, ACCURACY = 255, 10_000
 
 #: Rows, and queries, that a task compares at a time; queries are bounded in chunks of so many.
 BLOCK, CHUNK = 4096, 256
