@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from wipflow.operators.restrictions import wildcard_join
-from wipflow.plans.status import lot_status, step_frame
+from wipflow.plans.status import STEP_KEY, lot_status, path_lists, step_attributes, step_frame
 
 PATH_SCHEMA = (
     "line_id string, lot_id string, order_seq bigint, step_seq string, step_desc string, layer_id string, "
@@ -13,7 +13,7 @@ PATH_SCHEMA = (
     "is_current boolean, lot_order_seq bigint, lot_type string, proc_id string, lot_status string, lot_qty bigint, "
     "hold double, hold_reason string, exception double, exception_reason string, ftp double, ftp_reason string, "
     "is_virtual boolean, eqp_id string, batch_kind string, path string, has_issue boolean, is_prevent boolean, "
-    "tip_name string, tip_age double, is_down boolean, down_name string, eqp_state string"
+    "tip_names array<struct<name:string>>, tip_age double, is_down boolean, down_name string, eqp_state string, down_age double"
 )
 
 
@@ -22,12 +22,12 @@ def path(lot, seq, cur, status, block=None, tool="T1", issue=False, hold=None, e
          lot_seq=10):
     return ("A", lot, seq, f"S{seq}", "desc", "01", "EG1", "R1", "P", "X", block, cur, lot_seq, "PP", "P", status, 25,
             hold, "r" if hold is not None else None, exc, "r" if exc is not None else None, None, None, virtual, tool,
-            None, tool, issue, issue, tool, 0.5, False, tool, "RUN")
+            None, tool, issue, issue, [(tool,)], 0.5, False, tool, "RUN", 0.0)
 
 
 def statuses(spark, rows):
     df = spark.createDataFrame(rows, PATH_SCHEMA)
-    out = lot_status(step_frame(df)).select("lot_id", "order_seq", "step_status", "wip_status").collect()
+    out = lot_status(step_frame(path_lists(df, STEP_KEY), step_attributes(df))).select("lot_id", "order_seq", "step_status", "wip_status").collect()
     return {(r["lot_id"], r["order_seq"]): (r["step_status"], r["wip_status"]) for r in out}
 
 
@@ -128,10 +128,10 @@ def test_labels_group_stopped_units_by_state(spark):
     from wipflow.jobs.status import _labels
 
     steps = spark.createDataFrame([
-        ([("T1", 1.5), ("T2-A", 0.2)], [("T3", "PM"), ("T4", "PM"), ("T1", "DOWN")]), ([], []),
-    ], "tip array<struct<name:string,age:double>>, down array<struct<name:string,state:string>>")
+        ([("T1", 1.5), ("T2-A", 0.2)], [("T3", "PM", 0.5), ("T4", "PM", 3.0), ("T1", "DOWN", 12.0)]), ([], []),
+    ], "tip array<struct<name:string,age:double>>, down array<struct<name:string,state:string,age:double>>")
     assert [tuple(r) for r in _labels(steps).select("tip_label", "down_label").collect()] == [
-        ("PREVENT: T1(1.5), T2-A(0.2)", "PM: T3, T4 / DOWN: T1"), (None, None)]
+        ("PREVENT: T1(1.5), T2-A(0.2)", "PM: T3(0.5), T4(3.0) / DOWN: T1(12.0)"), (None, None)]
 
 
 def test_snapshot_has_the_columns_of_its_lots(spark, small):

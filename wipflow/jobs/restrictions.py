@@ -65,7 +65,7 @@ def restriction_paths(spark: SparkSession, root: str) -> DataFrame:
     """Tool and chamber rules combined into one state per restricted path."""
     dims = equipment_dims(read_table(spark, root, "equipment"))
     return T.restriction_paths(T.resolve_restrictions(_states(spark, root)), dims).select(
-        "line_id", "process", "step", "ppid", "eqpid", "lot_type", "path", "state", "path_time")
+        "line_id", "process", "step", "ppid", "eqpid", "lot_type", "path", "state", "path_time").distinct()
 
 
 PATH_CTES = f"""{RULE_CTES},
@@ -96,8 +96,7 @@ def _matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     cands = materialize(candidate_tools(spark, root))
     dims = equipment_dims(read_table(spark, root, "equipment"))
     states = T.prune_restrictions(_states(spark, root), cands)
-    paths = materialize(T.restriction_paths(T.resolve_restrictions(states), dims))
-    return cands, T.restriction_matches(cands, paths)
+    return cands, T.restriction_matches(cands, T.restriction_paths(T.resolve_restrictions(states), dims))
 
 
 def wildcard_restriction_match(spark: SparkSession, root: str) -> DataFrame:

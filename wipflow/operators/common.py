@@ -70,3 +70,10 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """
     return df.withColumn("__one", F.lit(1)).join(
         F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``keys``, NULL being equal to NULL; the keys appear once."""
+    names = {k: f"__same_{k}" for k in keys}
+    cond = [F.col(k).eqNullSafe(F.col(n)) for k, n in names.items()]
+    return left.join(right.withColumnsRenamed(names), cond, how).drop(*names.values())

@@ -55,10 +55,10 @@ def lot_labels(lots: DataFrame, product_rules: DataFrame, cfg: FabConfig = DEFAU
 def wip_snapshot(inp: S.StatusInputs, product_rules: DataFrame, hold_rules: DataFrame, module_rules: DataFrame,
                  cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
     """The stored-shape snapshot at ``cfg.now``."""
-    lots, rows, _, cands, issues = S.build_paths(inp, cfg, scope="block", write_rows=False)
-    steps = S.lot_status(S.step_frame(rows, cfg, S.steps_of(cands, issues)))
+    frames = S.status_frames(inp, cfg, scope="block")
+    steps = frames.steps(cfg).withColumn("down", F.transform("down", lambda d: F.struct(d["name"], d["state"])))
     # The written WIP lots of the status build serve the labels too.
-    labels = lot_labels(lots, product_rules, cfg)
+    labels = lot_labels(frames.lots, product_rules, cfg)
     rows = steps.join(labels, (F.col("line_id") == F.col("__l_line")) & (F.col("lot_id") == F.col("__l_lot")),
                       "left")
     snap = add_shift_columns(rows.withColumn("snapshot_at", ts_literal(cfg.now)), "snapshot_at", "left")

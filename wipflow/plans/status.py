@@ -30,9 +30,9 @@ from wipflow.functions.values import contains_wait
 from wipflow.operators.equipment import chamber_status, equipment_dims, expand_tools, latest_members
 from wipflow.operators.issues import issues_by_step, latest_issues, open_issues
 from wipflow.operators.lots import active_lots, add_ages, normalize_timestamps
+from wipflow.operators.common import join_null_safe
 from wipflow.operators.restrictions import (
-    prune_restrictions, resolve_restrictions, restriction_matches, restriction_paths, restriction_state,
-    wildcard_join,
+    MATCH_KEY, prune_restrictions, resolve_restrictions, restriction_paths, restriction_state, wildcard_join,
 )
 from wipflow.operators.route import current_block, remaining_steps
 from wipflow.session import materialize
@@ -92,108 +92,62 @@ def candidate_frame(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: s
     return lots, dims, members, cands
 
 
-def rule_paths(rules: DataFrame, cands: DataFrame, dims: DataFrame, cfg: FabConfig = DEFAULT_CONFIG,
-               prune: bool = True) -> DataFrame:
-    """Restriction paths, pruned to rules that can meet some candidate first.
+def rule_paths(rules: DataFrame, keys: DataFrame, dims: DataFrame, cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Restriction paths, pruned to rules that can meet some match key first.
 
     Pruning drops whole resolution groups and whole tool/chamber pairs (they share
     the pruned fields), so it changes no match.
     """
-    states = restriction_state(rules, cfg)
-    if prune:
-        states = prune_restrictions(states, cands)
+    states = prune_restrictions(restriction_state(rules, cfg), keys)
     return restriction_paths(resolve_restrictions(states), dims)
 
 
-def _path_flags(rows: DataFrame, chambers: DataFrame, cfg: FabConfig) -> DataFrame:
+def _path_flags(rows: DataFrame, dims: DataFrame, cfg: FabConfig) -> DataFrame:
     """Path name, its tool or chamber state, and the down and restriction flags of each row."""
     rows = rows.withColumn("path", F.coalesce("rule_path", "eqp_id"))
-    cs = chambers.select(F.col("line_id").alias("__c_line"), F.col("path").alias("__c_path"),
-                         F.col("tool_id").alias("path_tool"), F.col("tool_status").alias("__c_tool"),
-                         F.col("chamber_status").alias("__c_cham"))
+    cs = chamber_status(dims).select(
+        F.col("line_id").alias("__c_line"), F.col("path").alias("__c_path"), F.col("tool_id").alias("path_tool"),
+        F.col("tool_status").alias("__c_tool"), F.col("chamber_status").alias("__c_cham"))
     rows = rows.join(cs, (F.col("line_id") == F.col("__c_line")) & (F.col("path") == F.col("__c_path")), "left")
     tool_state = F.coalesce(F.col("__c_tool"), F.col("eqp_status"))
     down = list(cfg.down_states)
     eqp_state = (F.when(tool_state.isin(*down), tool_state)
                  .when(F.col("__c_cham").isin(*down), F.col("__c_cham"))
                  .otherwise(F.coalesce(tool_state, F.col("__c_cham"))))
-    down_name = F.when(tool_state.isin(*down), F.coalesce("path_tool", "eqp_id")).otherwise(F.col("path"))
     rows = rows.withColumns({
         "eqp_state": eqp_state,
         "is_down": F.coalesce(eqp_state.isin(*down), F.lit(False)),
-        "down_name": down_name,
+        "down_name": F.when(tool_state.isin(*down), F.coalesce("path_tool", "eqp_id")).otherwise(F.col("path")),
         "is_prevent": F.coalesce(F.col("rule_state") == "PREVENT", F.lit(False)),
-        # The tool is named when its own rule prevents, else the chamber path.
-        "tip_name": F.when(F.col("rule_path") == F.col("eqp_id"), F.col("eqp_id")).otherwise(F.col("path")),
         "tip_age": age_days(F.col("path_time"), cfg.now),
-    }).drop("__c_line", "__c_path", "__c_tool", "__c_cham")
-    return rows
+    }).withColumn("has_issue", F.col("path").isNotNull() & (F.col("is_prevent") | F.col("is_down")))
+    changed = dims.select(F.col("line_id").alias("__u_line"), F.col("eqp_id").alias("__u_id"), "changed_at")
+    rows = rows.join(changed, (F.col("line_id") == F.col("__u_line")) & (F.col("down_name") == F.col("__u_id")), "left")
+    return rows.withColumn("down_age", age_days(F.col("changed_at"), cfg.now)).drop(
+        "__c_line", "__c_path", "__c_tool", "__c_cham", "__u_line", "__u_id", "changed_at")
 
 
-def path_features(cands: DataFrame, paths: DataFrame, chambers: DataFrame,
-                  cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The path columns a step roll-up needs, without ranking or joining matches back.
+def key_paths(keys: DataFrame, paths: DataFrame, dims: DataFrame, cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per match key and path, with the path's restriction and equipment flags.
 
-    Match rows already carry their candidate's columns, so matched candidates come
-    straight from the wildcard join and only the unmatched ones (an anti join on the
-    distinct matched keys) are added with their tool as the path. Repeated matches
-    are left in: the roll-up collects sets. ``has_issue`` here covers restriction
-    and equipment only; the step's own exception or FTP is applied per step.
+    Lots that stand before the same step and tool share all of this, so it is worked out
+    once per distinct key. A key with rule matches gives one row per distinct (path, state,
+    time), exact matches preferred, then the smallest rule tool; one without keeps its tool
+    as the path. ``has_issue`` covers restriction and equipment; a step's own exception or
+    FTP record is applied per step.
     """
-    keep = ["line_id", "lot_id", "order_seq", "step_seq", "eqp_id", "eqp_status", "batch_kind"]
-    m = wildcard_join(cands.select(*keep, "lot_type", "proc_id", "recipe_id"), paths).select(
-        *keep, F.col("r_path").alias("rule_path"), F.col("r_state").alias("rule_state"),
-        F.col("r_path_time").alias("path_time"))
-    matched = m.select(F.col("line_id").alias("__k_line"), F.col("lot_id").alias("__k_lot"), F.col("order_seq").alias("__k_seq"),
-                       F.col("eqp_id").alias("__k_eqp")).distinct()
-    lone = cands.select(*keep).join(
-        matched, (F.col("line_id") == F.col("__k_line")) & (F.col("lot_id") == F.col("__k_lot"))
-        & (F.col("order_seq") == F.col("__k_seq"))
-        & F.col("eqp_id").eqNullSafe(F.col("__k_eqp")), "left_anti").select(
-        *keep, F.lit(None).cast("string").alias("rule_path"), F.lit(None).cast("string").alias("rule_state"),
-        F.lit(None).cast("timestamp_ntz").alias("path_time"))
-    rows = _path_flags(m.unionByName(lone), chambers, cfg)
-    return rows.withColumn("has_issue", F.col("path").isNotNull() & (F.col("is_prevent") | F.col("is_down")))
-
-
-def path_rows(cands: DataFrame, paths: DataFrame, chambers: DataFrame, issues: DataFrame,
-              cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per candidate and path with rule, equipment and issue flags.
-
-    A candidate with rule matches gives one row per distinct (path, state, time),
-    exact matches preferred, then the smallest rule tool; one without keeps its
-    tool as the path. Match rows carry their candidate's columns, so the ranking is
-    one aggregate over the wildcard join and unmatched candidates come from an anti
-    join on the matched keys: the candidates are never joined back to the matches.
-    """
-    keep = ["line_id", "lot_id", "order_seq", "step_seq", "eqp_id", "eqp_status", "batch_kind"]
-    m = wildcard_join(cands.select(*keep, "lot_type", "proc_id", "recipe_id"), paths)
-    ranked = m.groupBy(*keep, F.col("r_path").alias("rule_path"), F.col("r_state").alias("rule_state"),
-                       F.col("r_path_time").alias("path_time")).agg(F.min(F.struct(
-                           F.when(F.col("match_kind") == "exact", 0).otherwise(1).alias("rank"),
-                           F.col("r_eqpid").isNull().alias("nul"), F.col("r_eqpid").alias("eqpid"))).alias("__b"))
-    matched = ranked.select(
-        *keep, "rule_path", "rule_state", "path_time",
-        F.when(F.col("__b.rank") == 0, "exact").otherwise("wildcard").alias("match_kind"),
-        F.col("__b.eqpid").alias("rule_eqpid"))
-    keys = matched.select(F.col("line_id").alias("__k_line"), F.col("lot_id").alias("__k_lot"), F.col("order_seq").alias("__k_seq"),
-                          F.col("eqp_id").alias("__k_eqp")).distinct()
-    lone = cands.select(*keep).join(
-        keys, (F.col("line_id") == F.col("__k_line")) & (F.col("lot_id") == F.col("__k_lot"))
-        & (F.col("order_seq") == F.col("__k_seq"))
-        & F.col("eqp_id").eqNullSafe(F.col("__k_eqp")), "left_anti").select(
-        *keep, *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("rule_path", "string"), ("rule_state", "string"), ("path_time", "timestamp_ntz"),
-            ("match_kind", "string"), ("rule_eqpid", "string"))])
-    rows = matched.unionByName(lone)
-    rows = _path_flags(rows, chambers, cfg)
-    rows = rows.join(
-        issues, (F.col("line_id") == F.col("__i_line")) & (F.col("lot_id") == F.col("__i_lot"))
-        & (F.col("step_seq") == F.col("__i_step")), "left",
-    ).drop("__i_line", "__i_lot", "__i_step")
-    step_issue = F.col("exception").isNotNull() | F.col("ftp").isNotNull()
-    return rows.withColumn("has_issue", F.col("path").isNotNull() & (F.col("is_prevent") | F.col("is_down")
-                                                                     | step_issue))
+    best = F.min(F.struct((F.col("match_kind") != "exact").alias("wild"), F.col("r_eqpid").isNull().alias("nul"),
+                          F.col("r_eqpid").alias("eqpid")))
+    # The tool is named when its own rule prevents, else the chamber path.
+    name = F.when(F.col("r_tool_prevents"), F.coalesce("eqp_id", "r_eqpid")).otherwise(F.coalesce("r_path", "eqp_id"))
+    matched = wildcard_join(keys.select(*MATCH_KEY), paths).groupBy(
+        *MATCH_KEY, F.col("r_path").alias("rule_path"), F.col("r_state").alias("rule_state"),
+        F.col("r_path_time").alias("path_time")).agg(best.alias("__b"), F.collect_set(F.struct(name.alias("name"))).alias("tip_names"))
+    rows = join_null_safe(keys, matched.select(
+        *MATCH_KEY, "rule_path", "rule_state", "path_time", "tip_names",
+        F.when(F.col("__b.wild"), "wildcard").otherwise("exact").alias("match_kind"), F.col("__b.eqpid").alias("rule_eqpid")),
+        MATCH_KEY, "left")
+    return _path_flags(rows, dims, cfg)
 
 
 # Step-level columns carried from path rows to the step frame.
@@ -211,12 +165,20 @@ def _sorted_set(c: F.Column) -> F.Column:
 
 STEP_KEY = ["line_id", "lot_id", "order_seq"]
 
-# Columns of a path row that vary within a step; the rest depend on the step key.
-PATH_LEVEL = (
-    *STEP_KEY, "eqp_id", "eqp_status", "batch_kind", "path", "path_tool", "rule_path", "rule_state", "match_kind",
-    "path_time", "rule_eqpid", "eqp_state", "is_down", "down_name", "is_prevent", "tip_name", "tip_age",
-    "has_issue",
-)
+# Lists that path rows are rolled up to.
+PATH_LISTS = ("paths", "issue_paths", "eqpline", "batch_kind", "tip", "down")
+
+
+def path_lists(rows: DataFrame, key) -> DataFrame:
+    """The ``PATH_LISTS`` of each key: sets, so repeated rows don't count."""
+    return rows.groupBy(*key).agg(
+        F.collect_set("path").alias("paths"),
+        F.collect_set(F.when(F.col("has_issue"), F.col("path"))).alias("issue_paths"),
+        F.collect_set("eqp_id").alias("eqpline"), F.collect_set("batch_kind").alias("batch_kind"),
+        F.array_distinct(F.flatten(F.collect_list(F.when(F.col("is_prevent"), F.transform("tip_names", lambda n: F.struct(
+            n["name"].alias("name"), F.col("tip_age").alias("age"))))))).alias("tip"),
+        F.collect_set(F.when(F.col("is_down"), F.struct(
+            F.col("down_name").alias("name"), F.col("eqp_state").alias("state"), F.col("down_age").alias("age")))).alias("down"))
 
 
 def step_attributes(rows: DataFrame) -> DataFrame:
@@ -230,35 +192,21 @@ def step_attributes(rows: DataFrame) -> DataFrame:
         *STEP_KEY, *[F.col(f"__step.{c}").alias(c) for c in carried])
 
 
-def step_frame(paths: DataFrame, cfg: FabConfig = DEFAULT_CONFIG, attrs: DataFrame | None = None) -> DataFrame:
-    """Roll paths up to steps: counts, sorted lists, labels and step status.
+def step_frame(lists: DataFrame, attrs: DataFrame, cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Steps with their sorted lists, path counts and step status.
 
-    Only the path columns are aggregated, keyed on the step key; the step-level
-    columns come from ``attrs`` (one row per step, far fewer rows than paths) or,
-    without it, from the paths themselves. Distinct counts are sizes of the
-    collected sets, so one hash aggregate with map-side combining does everything:
-    no expand and no wide grouping keys.
+    ``lists`` has one row or more of ``PATH_LISTS`` per step key (one for each tool), ``attrs``
+    the step's own columns.
     """
-    key = STEP_KEY
-    if attrs is None:
-        attrs = step_attributes(paths)
-    agg = paths.groupBy(*key).agg(
-        F.collect_set("path").alias("__paths"),
-        F.collect_set(F.when(F.col("has_issue"), F.col("path"))).alias("__issue_paths"),
-        _sorted_set("eqp_id").alias("eqpline"),
-        _sorted_set("batch_kind").alias("batch_kind"),
-        _sorted_set(F.when(F.col("is_prevent"), F.struct(F.col("tip_name").alias("name"),
-                                                          F.col("tip_age").alias("age")))).alias("tip"),
-        F.collect_set(F.when(F.col("is_down"), F.struct(F.col("down_name").alias("name"),
-                                                         F.col("eqp_state").alias("state")))).alias("__down"),
-    )
-    agg = agg.join(attrs, key).select(
+    merged = lists.groupBy(*STEP_KEY).agg(*[
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in PATH_LISTS])
+    agg = merged.join(attrs, STEP_KEY).select(
         *attrs.columns,
-        F.size("__paths").cast("long").alias("path_cnt"),
+        F.size("paths").cast("long").alias("path_cnt"),
         # A step's own exception or FTP record puts every one of its paths in issue.
-        F.when(F.col("exception").isNotNull() | F.col("ftp").isNotNull(), F.size("__paths"))
-        .otherwise(F.size("__issue_paths")).cast("long").alias("issue_path_cnt"),
-        "eqpline", F.array_sort("__paths").alias("eqpgroup_cham"), "batch_kind", "tip", "__down")
+        F.when(F.col("exception").isNotNull() | F.col("ftp").isNotNull(), F.size("paths"))
+        .otherwise(F.size("issue_paths")).cast("long").alias("issue_path_cnt"),
+        "eqpline", F.col("paths").alias("eqpgroup_cham"), "batch_kind", "tip", F.col("down").alias("__down"))
     order = F.create_map(*[x for i, s in enumerate(cfg.down_states) for x in (F.lit(s), F.lit(i))])
     down_sorted = F.array_sort(
         "__down",
@@ -325,28 +273,40 @@ def current_scope(steps: DataFrame) -> DataFrame:
     return s.where(F.coalesce(keep, F.lit(False))).drop("__cur_block")
 
 
-def build_paths(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "block",
-                write_rows: bool = True):
-    """Candidates, matches and path rows; returns (lots, path rows, matches, candidates, issues).
+@dataclass
+class StatusFrames:
+    """What the status build works out before steps are rolled up."""
+
+    lots: DataFrame
+    candidates: DataFrame
+    key_paths: DataFrame
+    issues: DataFrame
+
+    def lists(self) -> DataFrame:
+        """``PATH_LISTS`` of every candidate: those of its match key."""
+        per_key = path_lists(self.key_paths, MATCH_KEY)
+        return join_null_safe(self.candidates.select("lot_id", "order_seq", *MATCH_KEY), per_key.withColumnRenamed(
+            "batch_kind", "kinds"), MATCH_KEY).withColumnRenamed("kinds", "batch_kind")
+
+    def path_rows(self) -> DataFrame:
+        """One row per candidate and path."""
+        return join_null_safe(self.candidates.select("lot_id", "order_seq", *MATCH_KEY).distinct(), self.key_paths, MATCH_KEY)
+
+    def steps(self, cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
+        """The step frame with step and lot statuses."""
+        return lot_status(step_frame(self.lists(), steps_of(self.candidates, self.issues), cfg))
 
-    ``write_rows`` builds the full path rows (one per candidate and distinct path,
-    ranked matches) and writes them once, for callers that read them more than
-    once; otherwise the lighter path features stream straight into the step
-    roll-up, which at full-route scale saves ranking, joining back, writing and
-    re-reading the largest frame of the build.
+
+def status_frames(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "block") -> StatusFrames:
+    """Candidates, the paths of their match keys, and issues.
+
+    The paths are written once: they are small, and statuses, lists and details read them.
     """
     lots, dims, members, cands = candidate_frame(inp, cfg, scope)
-    paths = materialize(rule_paths(inp.rules, cands, dims, cfg), "rule-paths")
-    # Path rows aggregate the matches per candidate and path, so repeats need no pass of their own.
-    matches = restriction_matches(cands, paths, distinct=False)
-    issues = materialize(issues_by_step(latest_issues(open_issues(inp.issues, lots), cfg)), "issues")
-    if write_rows:
-        # Only path-level columns are kept; step columns come from the candidates.
-        rows = materialize(path_rows(cands, paths, chamber_status(dims), issues, cfg).select(*PATH_LEVEL),
-                           "path-rows")
-    else:
-        rows = path_features(cands, paths, chamber_status(dims), cfg)
-    return lots, rows, matches, cands, issues
+    keys = materialize(cands.select(*MATCH_KEY, "eqp_status", "batch_kind").distinct(), "match-keys")
+    flags = materialize(key_paths(keys, rule_paths(inp.rules, keys, dims, cfg), dims, cfg), "key-paths")
+    issues = issues_by_step(latest_issues(open_issues(inp.issues, lots), cfg))
+    return StatusFrames(lots, cands, flags, issues)
 
 
 def steps_of(cands: DataFrame, issues: DataFrame) -> DataFrame:
@@ -357,21 +317,16 @@ def steps_of(cands: DataFrame, issues: DataFrame) -> DataFrame:
     return step_attributes(j)
 
 
-def status_steps(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "route",
-                 write_rows: bool = True):
-    """Path rows and the step frame with lot statuses; returns (path rows, steps)."""
-    _, rows, _, cands, issues = build_paths(inp, cfg, scope, write_rows)
-    return rows, lot_status(step_frame(rows, cfg, steps_of(cands, issues)))
-
-
 def route_summary(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "route") -> DataFrame:
     """One row per lot and remaining step with lists, labels, issue ages and statuses."""
-    return status_steps(inp, cfg, scope, write_rows=False)[1]
+    return status_frames(inp, cfg, scope).steps(cfg)
 
 
 def path_detail(inp: StatusInputs, cfg: FabConfig = DEFAULT_CONFIG, scope: str = "route") -> DataFrame:
     """One row per lot, step and path with flags, and the step's columns and statuses."""
-    rows, steps = status_steps(inp, cfg, scope)
-    step_cols = [c for c in steps.columns if c not in rows.columns
-                 and c not in ("eqpline", "eqpgroup_cham", "tip", "down")]
-    return rows.join(steps.select(*STEP_KEY, *step_cols), STEP_KEY)
+    frames = status_frames(inp, cfg, scope)
+    rows, steps = frames.path_rows(), frames.steps(cfg)
+    step_cols = [c for c in steps.columns if c not in rows.columns and c not in ("eqpline", "eqpgroup_cham", "tip", "down")]
+    out = rows.join(steps.select(*STEP_KEY, *step_cols), STEP_KEY)
+    recorded = F.col("exception").isNotNull() | F.col("ftp").isNotNull()
+    return out.withColumn("has_issue", F.col("has_issue") | (F.col("path").isNotNull() & recorded))
