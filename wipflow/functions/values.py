@@ -38,7 +38,7 @@ def to_long_lenient(c: Column | str) -> Column:
     return blank_to_null(c).try_cast("double").try_cast("long")
 
 
-def _number(c: Column) -> Column:
+def number_of(c: Column) -> Column:
     """The number a text spells out; NULL for anything else, such as ``5D``."""
     return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
 
@@ -50,7 +50,7 @@ def in_range(v: Column | str, lo: Column | str, hi: Column | str) -> Column:
     otherwise the trimmed texts are. A NULL value fits only a fully open range.
     """
     value, low, high = F.trim(col(v)), blank_to_null(lo), blank_to_null(hi)
-    vn, ln, hn = _number(value), _number(low), _number(high)
+    vn, ln, hn = number_of(value), number_of(low), number_of(high)
     numeric = vn.isNotNull() & (low.isNull() | ln.isNotNull()) & (high.isNull() | hn.isNotNull())
     fits_num = (low.isNull() | (vn >= ln)) & (high.isNull() | (vn <= hn))
     fits_txt = (low.isNull() | (value >= low)) & (high.isNull() | (value <= high))

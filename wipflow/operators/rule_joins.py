@@ -1,9 +1,12 @@
 """Rule-table joins: contains-all hold types, keyword labels and range-matched modules.
 
 Rules test substrings or ranges, and an optional line, kind or process. Each join runs
-over the *distinct* keys of the large side and meets the rules by hash on those optional
-fields, open or equal; substrings and ranges are tested only among what meets there.
-Results go back to the rows by an equi-join on the distinct keys.
+over the *distinct* keys of the large side, and results go back to the rows by an equi-join.
+
+No join key gathers all rules of a line. A rule that tests substrings is filed under one
+short piece of them, the one that fewest rules have, and a text looks under each of its own
+pieces. A rule that tests ranges is filed under a block of the axis that its bounds cut,
+and a value looks under the blocks it lies in. What meets there is then tested in full.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wipflow.config import UNCLASSIFIED
-from wipflow.functions.values import blank_to_null, in_range
+from wipflow.functions.values import blank_to_null, in_range, number_of
+from wipflow.operators.common import attach_scalars, join_null_safe
 
 # Issue kinds in the order they are tried, with their age and reason columns.
 KIND_ORDER: tuple[tuple[str, str, str], ...] = (
@@ -54,11 +58,50 @@ def prepared_hold_rules(rules: DataFrame) -> DataFrame:
     )
 
 
+#: Characters of a piece that rules are filed under; shorter conditions are pieces themselves.
+PIECE = 3
+
+
+def _substrings(text: Column, n: int) -> Column:
+    """All parts of ``n`` characters."""
+    return F.when(F.length(text) >= n, F.transform(
+        F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: text.substr(i, F.lit(n)))).otherwise(F.array())
+
+
+def text_pieces(text: Column) -> Column:
+    """Every piece that a rule contained in ``text`` may be filed under."""
+    return F.array_distinct(F.concat(F.array(F.lit("")), *[_substrings(text, n) for n in range(1, PIECE + 1)]))
+
+
+def file_rules(rules: DataFrame, conditions: str, key: str) -> DataFrame:
+    """``rules`` with ``__piece``: of its conditions' pieces the one that fewest rules have.
+
+    ``key`` is unique. A rule without conditions fits every text and lies under the empty piece.
+    """
+    parts = F.flatten(F.transform(conditions, lambda c: F.when(F.length(c) < PIECE, F.array(c)).otherwise(_substrings(c, PIECE))))
+    held = rules.select(key, F.explode(F.when(F.size(conditions) > 0, F.array_distinct(parts)).otherwise(F.array(F.lit("")))).alias("__piece"))
+    rare = held.join(held.groupBy("__piece").agg(F.count("*").alias("__rules")), "__piece").groupBy(key).agg(
+        F.min_by("__piece", F.struct("__rules", "__piece")).alias("__piece"))
+    return rules.join(rare, key)
+
+
+def containing(texts: DataFrame, text: str, filed: DataFrame, conditions: str, fits: Column) -> DataFrame:
+    """Pairs of a text and a filed rule whose conditions it contains, where ``fits`` holds. Each pair comes once."""
+    looked = texts.withColumn("__under", F.explode(text_pieces(F.col(text))))
+    return looked.join(filed, (F.col("__under") == F.col("__piece")) & fits
+                       & F.forall(conditions, lambda c: F.col(text).contains(c))).drop("__under", "__piece")
+
+
 def best_hold_rule(reasons: DataFrame, rules: DataFrame) -> DataFrame:
     """Best hold-type rule per distinct (line, kind, reason): most specific, then lowest id."""
     keys = reasons.select("line", "kind", "reason").distinct()
-    matched = rule_join(keys, prepared_hold_rules(rules), (("line", "__h_line"), ("kind", "__h_type")),
-                        F.forall("__h_conds", lambda c: F.col("reason").contains(c)))
+    # Of rules with the same test only the first can win.
+    same = ["__h_line", "__h_type", "__h_conds", "__h_spec"]
+    first = prepared_hold_rules(rules).withColumn("__h_conds", F.array_sort(F.array_distinct("__h_conds"))).groupBy(*same).agg(
+        F.min(F.struct("__h_id", "__h_name")).alias("__first")).select(*same, "__first.*")
+    fits = ((F.col("__h_line").isNull() | (F.col("__h_line") == F.col("line")))
+            & (F.col("__h_type").isNull() | (F.col("__h_type") == F.col("kind"))))
+    matched = containing(keys, "reason", file_rules(first, "__h_conds", "__h_id"), "__h_conds", fits)
     return matched.groupBy("line", "kind", "reason").agg(
         F.max_by(F.struct(F.col("__h_id").alias("rule_id"), F.col("__h_name").alias("type_name")),
                  F.struct(F.col("__h_spec"), -F.col("__h_id"))).alias("__best"),
@@ -113,11 +156,11 @@ def first_keyword(reasons: DataFrame, cause_rules: DataFrame) -> DataFrame:
 
     The keyword must occur in the trimmed reason; the label is taken even when NULL.
     """
-    keys = reasons.select("kind", "reason").distinct()
+    keys = reasons.where(F.col("reason").isNotNull()).select("kind", "reason", F.trim("reason").alias("__text")).distinct()
     r = cause_rules.where(F.col("keyword").isNotNull() & (F.col("keyword") != "")).select(
-        F.col("category").alias("__c_cat"), F.col("keyword").alias("__c_kw"), F.col("label").alias("__c_label"),
+        F.col("category").alias("__c_cat"), F.array("keyword").alias("__c_kw"), F.col("label").alias("__c_label"),
         F.col("sort_no").alias("__c_sort"), F.col("id").alias("__c_id"))
-    matched = keys.join(r, (F.col("__c_cat") == F.col("kind")) & F.trim("reason").contains(F.col("__c_kw")))
+    matched = containing(keys, "__text", file_rules(r, "__c_kw", "__c_id"), "__c_kw", F.col("__c_cat") == F.col("kind"))
     return matched.groupBy("kind", "reason").agg(
         F.min_by(F.struct(F.col("__c_label").alias("label")), F.struct("__c_sort", "__c_id")).alias("__kw"))
 
@@ -147,6 +190,79 @@ def reason_labels(reasons: DataFrame, hold_rules: DataFrame, cause_rules: DataFr
 
 MODULE_KEYS = ("line", "proc_id", "layer_id", "step_seq")
 
+# Ranges that a module rule tests: the row's column, and the rule's first and last value.
+RANGES = (("layer_id", "start_layer", "end_layer"), ("step_seq", "start_stepseq", "end_stepseq"))
+
+
+def _cuts_up_to(cuts: Column, value: Column) -> Column:
+    """How many of the sorted ``cuts`` are no greater than ``value``, by halving."""
+    def step(found, width):
+        return F.when((found + width <= F.size(cuts)) & (F.try_element_at(cuts, found + width) <= value), found + width).otherwise(found)
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in reversed(range(24))]), F.lit(0), step)
+
+
+def _block(axis: str, level: Column, place: Column) -> Column:
+    return F.struct(F.lit(axis).alias("axis"), level.cast("int").alias("level"), place.cast("int").alias("place"))
+
+
+def _covering(axis: str, cuts: Column, low: Column, high: Column) -> Column:
+    """One or two neighbouring blocks that hold all values from ``low`` to ``high``; NULL is open."""
+    first = F.when(low.isNull(), 0).otherwise(_cuts_up_to(cuts, low))
+    last = F.when(high.isNull(), F.size(cuts)).otherwise(_cuts_up_to(cuts, high))
+    # The smallest block size at which both ends lie in one block or in two neighbours.
+    level = F.array_min(F.filter(F.sequence(F.lit(0), F.lit(24)), lambda k: _shift(last, k) - _shift(first, k) <= 1))
+    return F.when(last < first, F.array().cast("array<struct<axis:string,level:int,place:int>>")).otherwise(
+        F.array_distinct(F.array(_block(axis, level, _shift(first, level)), _block(axis, level, _shift(last, level)))))
+
+
+def _shift(place: Column, level: Column) -> Column:
+    return F.floor(place / F.pow(F.lit(2), level)).cast("int")
+
+
+def _around(axis: str, cuts: Column, value: Column) -> Column:
+    """The blocks of every size that ``value`` lies in."""
+    place = _cuts_up_to(cuts, value)
+    return F.transform(F.sequence(F.lit(0), F.lit(24)), lambda k: _block(axis, k, _shift(place, k)))
+
+
+def range_cuts(rules: DataFrame) -> DataFrame:
+    """One row: the sorted bounds of each range as numbers (``n0``, ``n1``) and as texts (``t0``, ``t1``).
+
+    Its size is that of the rule table, which people edit by hand.
+    """
+    bounds = [F.array(blank_to_null(lo), blank_to_null(hi)) for _, lo, hi in RANGES]
+    flat = lambda sets: F.array_sort(F.array_distinct(F.filter(F.flatten(F.collect_set(sets)), lambda x: x.isNotNull())))
+    return rules.agg(*[flat(b).alias(f"t{i}") for i, b in enumerate(bounds)],
+                     *[flat(F.transform(b, number_of)).alias(f"n{i}") for i, b in enumerate(bounds)])
+
+
+def rule_blocks(i: int) -> tuple[Column, Column]:
+    """Blocks of a rule on range ``i``, and the share of the axis that it covers.
+
+    Values and bounds compare as numbers if all are numbers, else as texts. So a range of
+    numbers is filed among numbers, and apart from them for texts; other ranges are filed
+    where both look.
+    """
+    low, high = (blank_to_null(c) for c in RANGES[i][1:])
+    ln, hn, cuts, texts = number_of(low), number_of(high), F.col(f"n{i}"), F.col(f"t{i}")
+    numeric = (low.isNull() | ln.isNotNull()) & (high.isNull() | hn.isNotNull())
+    width = lambda c, lo, hi: (F.when(hi.isNull(), F.size(c)).otherwise(_cuts_up_to(c, hi))
+                               - F.when(lo.isNull(), 0).otherwise(_cuts_up_to(c, lo)) + 1) / (F.size(c) + 1)
+    blocks = F.when(numeric, F.concat(_covering(f"number{i}", cuts, ln, hn), _covering(f"text{i}", texts, low, high))).otherwise(
+        _covering(f"any{i}", texts, low, high))
+    share = F.when(low.isNull() & high.isNull(), F.lit(2.0)).when(numeric, width(cuts, ln, hn)).otherwise(width(texts, low, high))
+    return blocks, share
+
+
+def value_blocks(i: int) -> Column:
+    """Blocks of range ``i`` under which a row's value finds all rules that cover it."""
+    value = F.trim(RANGES[i][0])
+    number = number_of(value)
+    own = F.when(number.isNotNull(), _around(f"number{i}", F.col(f"n{i}"), number)).otherwise(
+        _around(f"text{i}", F.col(f"t{i}"), value))
+    return F.when(value.isNull(), F.array()).otherwise(F.concat(own, _around(f"any{i}", F.col(f"t{i}"), value)))
+
 
 def module_join(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Module of each row by the most specific covering rule, then the highest id.
@@ -156,25 +272,26 @@ def module_join(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """
     keys = rows.select(*MODULE_KEYS).distinct()
     six = ("line", "proc_id", "start_layer", "end_layer", "start_stepseq", "end_stepseq")
-    spec = reduce(lambda a, b: a + b, [F.when(blank_to_null(c).isNotNull(), 1).otherwise(0) for c in six])
-    r = rules.select(
-        F.col("id").alias("__m_id"), blank_to_null("line").alias("__m_line"),
-        blank_to_null("proc_id").alias("__m_proc"), F.col("start_layer").alias("__m_l0"),
-        F.col("end_layer").alias("__m_l1"), F.col("start_stepseq").alias("__m_s0"),
-        F.col("end_stepseq").alias("__m_s1"), spec.alias("__m_spec"),
-        F.col("module1").alias("__m_mod1"), F.coalesce("module2", "module1").alias("__m_mod2"),
-    )
-    matched = rule_join(keys, r, (("line", "__m_line"), ("proc_id", "__m_proc")),
-                        in_range("layer_id", "__m_l0", "__m_l1") & in_range("step_seq", "__m_s0", "__m_s1"))
-    best = matched.groupBy(*MODULE_KEYS).agg(
-        F.max_by(F.struct(F.col("__m_id").alias("rule_id"), F.col("__m_mod1").alias("module1"),
-                          F.col("__m_mod2").alias("module2")),
-                 F.struct("__m_spec", "__m_id")).alias("__mod"))
-    out = rows.join(best.select(*[F.col(k).alias(f"__b_{k}") for k in MODULE_KEYS], "__mod"),
-                    [F.col(k).eqNullSafe(F.col(f"__b_{k}")) for k in MODULE_KEYS], "left")
-    return out.withColumns({
-        "rule_id": F.col("__mod.rule_id"), "module1": F.col("__mod.module1"), "module2": F.col("__mod.module2"),
-    }).drop("__mod", *[f"__b_{k}" for k in MODULE_KEYS])
+    # Of rules with the same test only the last can win.
+    r = rules.select("id", *[blank_to_null(c).alias(c) for c in six], "module1", F.coalesce("module2", "module1").alias("module2"))
+    r = r.groupBy(*six).agg(F.max(F.struct("id", "module1", "module2")).alias("won")).withColumn(
+        "spec", reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in six]))
+    cuts = range_cuts(r)
+    # A rule is filed on the axis of which it covers less; one that is open on both fits every value.
+    (layers, layer_share), (steps, step_share) = rule_blocks(0), rule_blocks(1)
+    anywhere = F.array(_block("open", F.lit(0), F.lit(0)))
+    filed = attach_scalars(r, cuts).withColumns({"__ls": layer_share, "__ss": step_share}).withColumn("__at", F.explode(
+        F.when((F.col("__ls") > 1) & (F.col("__ss") > 1), anywhere).when(F.col("__ls") <= F.col("__ss"), layers).otherwise(steps)))
+    filed = filed.select("__at", *[F.col(c).alias(f"__m_{c}") for c in (*six, "spec", "won")])
+    looked = attach_scalars(keys, cuts).withColumn("__in", F.explode(F.concat(anywhere, value_blocks(0), value_blocks(1)))).select(
+        *MODULE_KEYS, "__in")
+    fits = reduce(Column.__and__, [F.col(f"__m_{c}").isNull() | (F.col(f"__m_{c}") == F.col(c)) for c in ("line", "proc_id")]
+                  + [in_range(v, f"__m_{lo}", f"__m_{hi}") for v, lo, hi in RANGES])
+    matched = looked.join(filed, (F.col("__in") == F.col("__at")) & fits)
+    best = matched.groupBy(*MODULE_KEYS).agg(F.max(F.struct("__m_spec", "__m_won")).alias("__best"))
+    won = F.col("__best.__m_won")
+    return join_null_safe(rows, best, MODULE_KEYS, "left").withColumns({
+        "rule_id": won["id"], "module1": won["module1"], "module2": won["module2"]}).drop("__best")
 
 
 def clean_hold_rules(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
