@@ -2,15 +2,15 @@
 
 Every text is read as a sequence of words. The hash of each pair of neighbouring words
 is joined to the places where the pair stands in a set of templates. A hit votes for a
-diagonal, the word at which the template would have to start. Votes on neighbouring
-diagonals are merged, as a word left out or put in shifts the rest of a notice by one,
-and a span counts if it holds enough of its template: all of it for the name or short form
-of a license, most of it for a longer passage.
+diagonal, the word at which the template would have to start. Neighbouring diagonals are
+merged, as a word left out or put in shifts the rest of a notice by one. A span is verified
+by the places of its template that it holds, each counted once and near the word where it
+belongs: all of them for the name or short form of a license, most for a longer passage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Names of licenses, which must stand word for word, and their labels.
@@ -131,15 +131,13 @@ def find_licenses(docs: DataFrame, names: dict[str, str] | None = None, notices:
     # The zero at the end of each document meets the template-less row and carries documents without hits.
     pairs = words.select("row", "id", "n_words",
                          F.posexplode(F.concat(_pairs(F.col("words")), F.array(F.lit(0).cast("long")))).alias("pos", "pair"))
-    votes = pairs.join(templates, "pair").groupBy(
-        "row", "id", "n_words", "template", "label", "exact", "pairs", (F.col("pos") - F.col("at")).alias("start")
-    ).agg(F.count_distinct("at").alias("votes"))
-    by_place = Window.partitionBy("row", "template").orderBy("start")
-    shift = F.when(F.col("exact"), 0).otherwise(MAX_SHIFT)
-    apart = F.coalesce(F.col("start") - F.lag("start").over(by_place) > shift, F.lit(True))
-    spans = votes.withColumn("new", apart.cast("int")).withColumn("span", F.sum("new").over(by_place)).groupBy(
-        "row", "id", "n_words", "template", "label", "exact", "span"
-    ).agg(F.min("start").alias("start"), F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("share"))
+    start = F.col("pos") - F.col("at")
+    merged = F.when(F.col("exact"), F.array(start)).otherwise(F.sequence(start - MAX_SHIFT, start))
+    spans = pairs.join(templates, "pair").select(
+        "row", "id", "n_words", "template", "label", "exact", "pairs", "at",
+        F.explode(F.when(F.col("template").isNull(), F.array(F.col("pos"))).otherwise(merged)).alias("start")
+    ).groupBy("row", "id", "n_words", "template", "label", "exact", "pairs", "start").agg(
+        (F.size(F.collect_set("at")) / F.col("pairs")).alias("share"))
     counts = F.col("template").isNotNull() & (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(MIN_SHARE))
     name = counts & (F.col("template") < len(names))
     return spans.groupBy("row", "id", "n_words").agg(

@@ -134,7 +134,7 @@ def _settle(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     kinds = pieces.groupBy("key", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "lo", "hi", "anchor")).alias("one"))
     kinds = materialize(kinds, "kinds")
     again = pieces.join(kinds.where("n > 1").select("key", "whole"), ["key", "whole"], "left_semi").select("row", "lo", "hi")
-    mixed = kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    mixed = materialize(kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1").select("key"), "mixed")
     return again, kinds.join(mixed, "key", "left_semi").select("one.*")
 
 

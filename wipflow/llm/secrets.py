@@ -5,13 +5,18 @@ whatever is assigned to a credential's name or begins like a known kind of key.
 harmless: account numbers, file paths, odd words. A forest trained on labelled findings
 judges each by its length and characters, by how much of it consists of words that the text
 uses elsewhere, by whether it looks like a path, and by the words in front of it.
+
+Reviewed findings can be given. Without them the forest learns from short texts made up here,
+whose findings are known to be secrets or not because they were written as such.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
@@ -86,23 +91,58 @@ def find_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return src.mapInArrow(run, f"doc_id {src.schema[0].dataType.simpleString()}, begin int, found string, features array<double>")
 
 
-def feature(name: str) -> Column:
-    return F.get("features", F.lit(FEATURES.index(name)))
-
-
-def plain_label() -> Column:
-    """1.0 or 0.0 for findings whose nature is plain, null for others.
-
-    Known kinds of keys are secrets, and so are varied strings assigned to a credential's name.
-    Bare numbers, paths and strings made of the text's own words are not, nor is what nothing
-    introduces.
-    """
-    varied = (feature("entropy") >= 3) | ((feature("length") >= 6) & (feature("changes") > 0) & (feature("entropy") >= 2))
-    secret = (feature("known") == 1) | (
-        (feature("credential") == 1) & ((feature("assigned") == 1) | (feature("quoted") == 1)) & varied & (feature("in_words") < 0.5))
-    harmless = (feature("digits") == 1) | (feature("path") == 1) | (feature("in_words") >= 0.5) | (
-        (feature("credential") == 0) & (feature("assigned") == 0))
-    return F.when(secret, 1.0).when(harmless, 0.0)
+HEX, ALNUM = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+CAPITALS = ALNUM[:26] + ALNUM[52:]
+NAMES = ("token", "secret", "password", "passwd", "pwd", "api_key", "access-key", "private_key", "client_secret", "auth", "db_password")
+OTHER_NAMES = ("account", "order", "invoice", "id", "file", "path", "checksum", "commit", "version", "see", "ref", "build")
+PLAIN = ("the report of this month was sent to every user and the new order will follow after the next build of our main "
+         "service because some account holders want to change their default value before the system module is started again").split()
+
+#: Made-up texts that the forest learns from.
+EXAMPLES = 4000
+
+
+def examples(seed: int = 11) -> Iterator[tuple[str, int, int, float]]:
+    """Made-up texts, the place of a string in each, and 1.0 if it was written as a secret."""
+    rng = random.Random(seed)
+    pick = lambda letters, low, high: "".join(rng.choice(letters) for _ in range(rng.randint(low, high)))
+    words = lambda n, by: by.join(rng.choice(PLAIN) for _ in range(n))
+    password = lambda: rng.choice((
+        pick(ALNUM + "!@#$%&*.?", 7, 16), words(1, "").replace("e", "3").replace("o", "0") + pick("!@#$%&*.?", 1, 2) + pick(ALNUM[52:], 1, 4)))
+    secrets = (
+        lambda: pick(HEX, 20, 64), lambda: pick(ALNUM, 16, 48), lambda: pick(ALNUM + "+/", 20, 64) + "=", password, password,
+        lambda: pick(ALNUM[:52], 14, 32))
+    keys = (lambda: "AKIA" + pick(CAPITALS, 16, 16), lambda: "ghp_" + pick(ALNUM, 30, 36), lambda: "sk-" + pick(ALNUM, 24, 48),
+            lambda: "xoxb-" + pick(ALNUM[52:], 10, 12) + "-" + pick(ALNUM, 20, 24), lambda: "AIza" + pick(ALNUM, 35, 35))
+    numbers = lambda: pick("0123456789", 16, 22)
+    harmless = (
+        numbers, numbers, lambda: "/".join(("", words(3, "/"), words(2, "_") + pick("0123456789", 1, 3))),
+        lambda: words(3, "_") + pick("0123456789", 1, 3), lambda: words(3, "-") + "-" + pick("0123456789", 2, 4),
+        lambda: "-".join(pick(HEX, n, n) for n in (8, 4, 4, 4, 12)), lambda: pick(HEX, 40, 64))
+    values = (lambda: words(1, ""), lambda: words(2, "_"), lambda: "string", lambda: "null", lambda: "required", lambda: "*" * rng.randint(4, 12))
+    for _ in range(EXAMPLES):
+        quote, sets = rng.choice(("", "", '"', "'")), rng.choice((" = ", "=", ": ", ":"))
+        kind = rng.randrange(6)
+        if kind < 3:
+            before, value = rng.choice(NAMES) + sets + quote, rng.choice(secrets)()
+        elif kind == 3:
+            before, value = rng.choice(("", rng.choice(NAMES + OTHER_NAMES) + sets)) + quote, rng.choice(keys)()
+        elif kind == 4:
+            before, value = rng.choice(("", "", rng.choice(OTHER_NAMES) + rng.choice((sets, " ")))) + quote, rng.choice(harmless)()
+        else:
+            before, value = rng.choice(NAMES) + sets + quote, rng.choice(values)()
+        text = f"{words(rng.randint(3, 40), ' ')} {before}"
+        yield text + value + quote + " " + words(rng.randint(0, 40), " "), len(text), len(text) + len(value), float(kind < 4)
+
+
+def example_findings() -> list[tuple[list[float], float]]:
+    """Features and label of what the scan finds at the known places of ``examples``."""
+    out = []
+    for text, begin, end, label in examples():
+        for a, b in places(text):
+            if a < end and b > begin:
+                out.append((features(text, a, b, Counter(WORD.findall(text.lower()))), label))
+    return out
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id",
@@ -110,30 +150,35 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     """One row per finding: ``doc_id``, ``begin``, ``found``, ``probability`` and ``is_secret``.
 
     ``labelled`` holds reviewed findings, ``features`` and ``label`` (1.0 for a secret); without
-    it, plain cases among the findings serve and keep their label. If all labels agree, or there are none,
+    it, ``examples`` serve. The forest alone decides. If all labels agree, or there are none,
     there is nothing to learn, and every finding has their mean as its probability. Null and
     empty texts have no findings; repeated rows and rows without an id give theirs each.
     """
     findings = materialize(find_strings(docs, id_col, text_col), "findings")
-    known = materialize((findings.withColumn("label", plain_label()).where("label IS NOT NULL") if labelled is None else labelled).select(
+    if labelled is None:
+        labelled = docs.sparkSession.createDataFrame(example_findings(), "features array<double>, label double")
+    known = materialize(labelled.select(
         array_to_vector("features").alias("x"), F.col("label").cast("double").alias("label"), F.xxhash64("features").alias("h")
     ).orderBy("h").limit(MAX_LABELLED).drop("h"), "labelled")
     low, high, mean = known.agg(F.min("label"), F.max("label"), F.avg("label")).first()
     if low == high:
         judged = findings.withColumn("probability", F.lit(float(mean or 0)))
     else:
-        forest = RandomForestClassifier(featuresCol="x", numTrees=20, maxDepth=6, seed=5).fit(known)
+        forest = RandomForestClassifier(featuresCol="x", numTrees=40, maxDepth=8, seed=5).fit(known)
         judged = forest.transform(findings.withColumn("x", array_to_vector("features"))).withColumn(
             "probability", F.get(vector_to_array("probability"), F.lit(1)))
-    if labelled is None:
-        judged = judged.withColumn("probability", F.coalesce(plain_label(), "probability"))
     return judged.select("doc_id", "begin", "found", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
 
 
 def hide_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``docs`` with a mark in place of each secret; all rows and columns stay."""
-    found = find_secrets(docs, labelled, id_col, text_col).where("is_secret").groupBy("doc_id").agg(
+    """``docs`` with a mark in place of each secret; all rows and columns stay.
+
+    Rows are told apart by their id and text, so that those without an id, or that share one,
+    lose their secrets too.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64(F.col(id_col), F.col(text_col)))
+    found = find_secrets(keyed, labelled, "__key", text_col).where("is_secret").groupBy("doc_id").agg(
         F.collect_set(F.struct("begin", F.col("found").alias("s"))).alias("__secrets")).withColumnRenamed("doc_id", "__id")
 
     def hide(t: Column, x: Column) -> Column:
@@ -147,7 +192,7 @@ def hide_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     long = F.array_distinct(F.transform(F.filter("__secrets", lambda x: F.length(x["s"]) >= 16), lambda x: x["s"]))
     ordered = F.reverse(F.array_sort(F.transform(long, lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
     hidden = F.aggregate(ordered, placed, lambda t, s: F.replace(t, s["s"], F.lit(HIDDEN)))
-    return docs.join(found, F.col(id_col) == F.col("__id"), "left").withColumn(
+    return keyed.join(found, F.col("__key") == F.col("__id"), "left").withColumn(
         text_col, F.when(F.col("__secrets").isNull(), F.col(text_col)).otherwise(hidden)).select(*docs.columns)
 
 
