@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,7 @@ DEPTH = 5
 #: Bytes of context that a group of grams shares.
 SHARED = 2
 
-#: Grams that make up at least one in this many bytes are looked up in each task; others are joined.
+#: So many of the most frequent grams at most are looked up in each task; others are joined.
 COMMON = 1 << 21
 
 #: Words that make up at least one in this many tokens are looked up in each task; others are joined.
@@ -221,21 +222,25 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     known = context.broadcast({bytes(r.word): r.c for r in counts.where(often).collect()})
     base = float(np.log10(total + 0.1 * (distinct + 1)))
     grams = materialize(score_grams(materialize(_gram_counts(rows), "grams")), "gram-scores")
-    size = grams.agg(F.sum("n")).first()[0] or 0
-    common = (F.col("n") > 0) & (F.col("n") * COMMON >= size)
+    # How many grams have counts of so many binary digits: 63 rows at most.
+    digits, least = dict(grams.where("n > 0").groupBy(F.length(F.bin("n"))).count().collect()), 64
+    while least > 1 and sum(n for d, n in digits.items() if d >= least - 1) <= COMMON:
+        least -= 1
+    common = F.col("n") >= (1 << min(least - 1, 62))
     few = grams.where(common).select("gram", F.col("score").cast("float").alias("score")).toArrow().sort_by("gram")
     lookup = context.broadcast(tuple(few.column(c).to_numpy() for c in ("gram", "score")))
 
     def run(batches):
         logs = {w: np.log10(c + 0.1) - base for w, c in known.value.items()}
         names, scores = lookup.value
+        index = pd.Index(names)
         for b in batches:
             at = 0
             for texts in _slices(b.column(3)):
                 s, begins = _stream(texts)
                 gram, told = _grams(s), s[DEPTH:] != START
-                place = np.minimum(np.searchsorted(names, gram), max(len(names) - 1, 0))
-                found = (names[place] == gram) & told if len(names) else np.zeros(len(gram), bool)
+                place = index.get_indexer(gram)
+                found = (place >= 0) & told
                 each = np.zeros(len(gram))
                 each[found] = scores[place[found]]
                 other = np.flatnonzero(told & ~found)
@@ -259,7 +264,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     scored = materialize(rows.mapInArrow(
         run, f"row long, id {kind}, held_out boolean, n_tokens long, n_found long, found double, rare array<binary>, "
              "common double, size long, grams array<long>"), "scored")
-    # No rare word has more than a 131,072nd of the tokens, and no rare gram a 2,097,152nd of the bytes, so none is a hot key.
+    # No rare word has more than a 131,072nd of the tokens, and over two million grams are at least half as
+    # frequent as any rare one, so none is a hot key.
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts.where(~often), "word", "left").groupBy("row").agg(
         F.count("c").alias("more"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.1) - base).alias("rest"))
     single = scored.select("row", F.explode("grams").alias("gram")).join(grams.where(~common).select("gram", "score"), "gram").groupBy(
