@@ -21,12 +21,31 @@ def test_publish_keeps_two_newest_and_replays(spark, small):
     root = work_dir(spark, "t-live")
     times = sorted(r[0] for r in rows.select("snapshot_at").distinct().collect())
     for t in times[-4:]:  # one publish per snapshot, in time order
-        ST.publish_live(f"{root}/live", f"{root}/log", rows.where(F.col("snapshot_at") == t))
-    once = spark_rows(ST.read_current(spark, f"{root}/live", rows.schema).select("snapshot_at", "lot_id", "order_seq"))
+        shot = rows.where(F.col("snapshot_at") == t)
+        ST.publish_live(f"{root}/live", f"{root}/log", shot, ST.log_rows(shot, "publish", t, t))
+    once = spark_rows(ST.read_live_store(spark, f"{root}/live", rows.schema).select("snapshot_at", "lot_id", "order_seq"))
     ST.publish_live(f"{root}/live", f"{root}/log", rows.where(F.col("snapshot_at") == times[-1]))
-    again = spark_rows(ST.read_current(spark, f"{root}/live", rows.schema).select("snapshot_at", "lot_id", "order_seq"))
+    again = spark_rows(ST.read_live_store(spark, f"{root}/live", rows.schema).select("snapshot_at", "lot_id", "order_seq"))
     assert once == again
     assert {r[0] for r in once[1]} == {t.isoformat(sep=" ") for t in times[-2:]}
+    # The log follows, and what was outdated or replaced is gone.
+    log = ST.read_current(spark, f"{root}/log", "snapshot_at timestamp_ntz, stage string")
+    assert {r.snapshot_at for r in log.collect()} == set(times[-2:])
+    held = [n for w in ST.child_names(spark, f"{root}/live") for n in ST.child_names(spark, f"{root}/live/{w}") if n.startswith("snap_id=")]
+    assert len(held) == 2
+
+
+def test_batches_of_a_day_share_a_manifest(spark, small):
+    root, at = work_dir(spark, "t-day"), DEFAULT_CONFIG.now
+    tables = {n: (read_table(spark, small, n), ("line_id",)) for n in ("equipment", "tool_groups", "tip_rules")}
+    first = {n: tables[n] for n in ("equipment", "tool_groups")}
+    second = {"tool_groups": (tables["tool_groups"][0].limit(3), ("line_id",)), "tip_rules": tables["tip_rules"]}
+    ST.write_extract_batch(f"{root}/b1", first, at, f"{root}/manifests")
+    ST.write_extract_batch(f"{root}/b2", second, at, f"{root}/manifests")  # at the same clock
+    ST.write_extract_batch(f"{root}/b3", first, at.replace(day=at.day - 1), f"{root}/manifests")
+    got = {r.table_name: (r.row_count, r.batch[-2:]) for r in ST.day_manifest(spark, f"{root}/manifests", at).collect()}
+    assert got == {"equipment": (first["equipment"][0].count(), "b1"), "tool_groups": (3, "b2"),
+                   "tip_rules": (tables["tip_rules"][0].count(), "b2")}
 
 
 def test_promote_one_by_one_equals_all_at_once(spark, small):
@@ -122,7 +141,7 @@ def test_snapshot_stream_builds_each_batch_once(spark, small):
     clocks = (DEFAULT_CONFIG.now, DEFAULT_CONFIG.now + timedelta(minutes=45))
     for i, at in enumerate(clocks):
         tables = {n: (spark.read.parquet(table_path(small, n)), TABLE_KEYS[n]) for n in names}
-        ST.write_extract_batch(f"{scratch}/batch-{i}", tables, at, f"{scratch}/manifests/{at:%Y%m%d-%H%M%S}.json")
+        ST.write_extract_batch(f"{scratch}/batch-{i}", tables, at, f"{scratch}/manifests")
         SS.run_snapshot_stream(spark, f"{scratch}/manifests", f"{scratch}/state")
     before = ST.current_version(spark, f"{scratch}/state/meta")
     SS.run_snapshot_stream(spark, f"{scratch}/manifests", f"{scratch}/state")  # nothing new arrives
@@ -130,5 +149,5 @@ def test_snapshot_stream_builds_each_batch_once(spark, small):
     kept = {(r["biz_date"], r["shift"]): r["snapshot_at"] for r in SS.kept_snapshots(spark, f"{scratch}/state").collect()}
     # 21:30 belongs to the SW shift that began at 14:00; 22:15 to the GY shift of the next day.
     assert kept == {(date(2026, 4, 6), "SW"): clocks[0], (date(2026, 4, 7), "GY"): clocks[1]}
-    live = ST.read_current(spark, f"{scratch}/state/live", "snapshot_at timestamp_ntz")
+    live = ST.read_live_store(spark, f"{scratch}/state/live", "snapshot_at timestamp_ntz")
     assert {r[0] for r in live.select("snapshot_at").distinct().collect()} == set(clocks)

@@ -50,11 +50,12 @@ def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def extract_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Write the eight extract tables as one batch and return its manifest rows."""
-    batch = work_dir(spark, "batch")
+    """Write the eight extract tables as one batch and return the manifest of its day."""
+    store = work_dir(spark, "extract")
     tables = {n: (_raw(spark, root, n), TABLE_KEYS[n]) for n in MANIFEST_TABLES}
-    ST.write_extract_batch(batch, tables, DEFAULT_CONFIG.now)
-    return ST.manifest_rows({n: spark.read.parquet(f"{batch}/{n}.parquet") for n in MANIFEST_TABLES})
+    ST.write_extract_batch(f"{store}/batch", tables, DEFAULT_CONFIG.now, f"{store}/manifests")
+    return ST.day_manifest(spark, f"{store}/manifests", DEFAULT_CONFIG.now).select(
+        "table_name", "row_count", "col_count", "first_cols")
 
 
 EXTRACT_MANIFEST_SQL = """
@@ -74,8 +75,8 @@ def batch_readiness(spark: SparkSession, root: str) -> DataFrame:
     batch = work_dir(spark, "batch")
     processed = work_dir(spark, "processed")
     ST.write_extract_batch(batch, {n: (_raw(spark, root, n), TABLE_KEYS[n]) for n in STATUS_TABLES},
-                           DEFAULT_CONFIG.now)
-    manifest = f"{batch}/_manifest/{DEFAULT_CONFIG.now:%Y%m%d}.json"
+                           DEFAULT_CONFIG.now, f"{batch}/_manifests")
+    manifest = ST.manifest_path(f"{batch}/_manifests", batch, DEFAULT_CONFIG.now)
     first = ST.batch_readiness(spark, manifest, STATUS_TABLES, processed)
     finished = first.first()["finished_at"]
     ST.mark_processed(spark, processed, finished)
@@ -91,21 +92,12 @@ def batch_readiness(spark: SparkSession, root: str) -> DataFrame:
 LIVE_COLUMNS = ("snapshot_at", "lot_id", "order_seq", "lot_status", "step_status")
 
 
-def _log_rows(rows: DataFrame, stage: str, started: datetime, finished: datetime) -> DataFrame:
-    """One load-log row per snapshot for a stage that ran from ``started`` to ``finished``."""
-    secs = (finished - started).total_seconds()
-    return rows.groupBy("snapshot_at").agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-        "snapshot_at", F.lit(stage).alias("stage"), ts_literal(started).alias("started_at"),
-        ts_literal(finished).alias("finished_at"), F.lit(secs).alias("seconds"), "rows",
-        F.col("snapshot_at").alias("extract_at"))
-
-
 def publish_live(spark: SparkSession, root: str) -> DataFrame:
     """Publish every stored snapshot into a live store and read the store back."""
     rows = history(spark, root)
     store = work_dir(spark, "live")
-    ST.publish_live(f"{store}/live", f"{store}/load_log", rows, None, DEFAULT_CONFIG.live_keep)
-    return ST.read_current(spark, f"{store}/live", rows.schema).select(*LIVE_COLUMNS)
+    log = ST.log_rows(rows, "publish", datetime.now(), datetime.now())
+    return ST.publish_live(f"{store}/live", f"{store}/load_log", rows, log, DEFAULT_CONFIG.live_keep).select(*LIVE_COLUMNS)
 
 
 PUBLISH_LIVE_SQL = """
@@ -258,8 +250,8 @@ def snapshot_cycle(spark: SparkSession, root: str) -> DataFrame:
     store = work_dir(spark, "cycle")
     batch, processed = f"{store}/batch", f"{store}/processed"
     ST.write_extract_batch(batch, {n: (_raw(spark, root, n), TABLE_KEYS[n]) for n in SNAPSHOT_TABLES},
-                           DEFAULT_CONFIG.now)
-    gate = ST.batch_readiness(spark, f"{batch}/_manifest/{DEFAULT_CONFIG.now:%Y%m%d}.json", SNAPSHOT_TABLES,
+                           DEFAULT_CONFIG.now, f"{store}/manifests")
+    gate = ST.batch_readiness(spark, ST.manifest_path(f"{store}/manifests", batch, DEFAULT_CONFIG.now), SNAPSHOT_TABLES,
                               processed).first()
     live_root, log_root = f"{store}/live", f"{store}/load_log"
     schema = None
@@ -268,14 +260,14 @@ def snapshot_cycle(spark: SparkSession, root: str) -> DataFrame:
         snap = wip_snapshot(spark, batch)
         snap = ST.materialize_to(snap, f"{store}/staged")
         built = datetime.now()
-        log = _log_rows(snap, "build", datetime.fromtimestamp(started), built)
+        log = ST.log_rows(snap, "build", datetime.fromtimestamp(started), built)
         ST.publish_live(live_root, log_root, snap, log, DEFAULT_CONFIG.live_keep)
         ST.promote_history(f"{store}/history", f"{store}/meta", snap)
         ST.mark_processed(spark, processed, gate["finished_at"])
         schema = snap.schema
     if schema is None:
         return spark.createDataFrame([], "snapshot_at timestamp_ntz")
-    return ST.read_current(spark, live_root, schema).select(*P.SNAPSHOT_COLUMNS)
+    return ST.read_live_store(spark, live_root, schema).select(*P.SNAPSHOT_COLUMNS)
 
 
 def export_table(spark: SparkSession, root: str) -> DataFrame:

@@ -65,10 +65,13 @@ def materialize(df, name: str = "stage"):
     Used where one intermediate feeds several branches of a plan: later plans read
     the written table instead of re-deriving (and re-planning) its whole lineage,
     the table is computed exactly once, and a lost executor costs a re-read, not a
-    recomputation. The folder is new for every call and made by this run.
+    recomputation. The folder is new for every call and goes when the process ends.
     """
     path = work_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return df.sparkSession.read.parquet(path)
 
 

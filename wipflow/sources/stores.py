@@ -3,8 +3,10 @@
 Plain Parquet has no transactions, so every store is written so that a reader never
 sees half a write and a replay changes nothing:
 
-* small stores that are rewritten whole (live snapshots, shift metadata, the load
-  log, rule tables) are *versioned*: each commit writes a new ``v=<n>`` folder,
+* live snapshots lie in folders of their own, and the newest of a series of small
+  commit files names those that count.
+* small stores that are rewritten whole (shift metadata, the load log, rule tables)
+  are *versioned*: each commit writes a new ``v=<n>`` folder,
   and readers take the greatest committed version (one with ``_SUCCESS``). A
   failed commit leaves an incomplete folder that no reader sees. Superseded
   versions are not removed here; the storage's lifecycle rules expire them.
@@ -19,7 +21,9 @@ checkpoint folder first.
 from __future__ import annotations
 
 import json
-from datetime import datetime
+import uuid
+import zlib
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,6 +67,12 @@ def write_text(spark: SparkSession, path: str, text: str, encoding: str = "utf-8
         out.close()
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only what they have written themselves."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None
@@ -141,37 +151,74 @@ def snap_id(c: str = "snapshot_at") -> F.Column:
     return F.date_format(F.col(c), "yyyyMMddHHmmss")
 
 
+# Folders of live snapshots that this process has written, and may therefore delete.
+_written: set[str] = set()
+
+
+def _live_commit(spark: SparkSession, live_root: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest commit of a live store, and the folder of each snapshot that counts."""
+    names = [n for n in child_names(spark, f"{live_root}/_commits") if n.endswith(".json")]
+    if not names:
+        return 0, {}
+    last = max(names)
+    return int(last[:-5]), json.loads(read_text(spark, f"{live_root}/_commits/{last}"))
+
+
+def log_rows(rows: DataFrame, stage: str, started: datetime, finished: datetime) -> DataFrame:
+    """One load-log row per snapshot for a stage that ran from ``started`` to ``finished``."""
+    secs = (finished - started).total_seconds()
+    return rows.groupBy("snapshot_at").agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
+        "snapshot_at", F.lit(stage).alias("stage"), ts_literal(started).alias("started_at"),
+        ts_literal(finished).alias("finished_at"), F.lit(secs).alias("seconds"), "rows",
+        F.col("snapshot_at").alias("extract_at"))
+
+
 def publish_live(live_root: str, log_root: str, snapshots: DataFrame, log_rows: DataFrame | None = None,
                  keep: int = 2) -> DataFrame:
     """Publish snapshot rows into the live store, keeping the ``keep`` newest snapshots.
 
-    ``snapshots`` may hold one snapshot or several (a replay). Rows of a snapshot
-    time already stored are replaced; afterwards only the ``keep`` greatest
-    snapshot times remain, and the load log keeps the same snapshots. Publishing the
-    same rows again gives the same store. Returns the new live rows.
+    ``snapshots`` may hold one snapshot or several (a replay). Each lies in a folder of its
+    own, and a small commit file names the folders that count. So a publish writes its own
+    snapshots only, replaces one by naming another folder, and readers never see half of it.
+    The load log keeps the same snapshots. Replaced and outdated folders are deleted if this
+    process has written them; others stay until the storage's own rules expire them.
+    Publishing the same rows again gives the same store. Returns the new live rows.
     """
     spark = snapshots.sparkSession
-    schema = snapshots.drop("snap_id").schema
-    prev = read_current(spark, live_root, schema)
-    fresh_times = snapshots.select("snapshot_at").distinct()
-    merged = prev.join(fresh_times, "snapshot_at", "left_anti").unionByName(snapshots.select(*schema.names))
-    # Snapshot times are few (a couple per cycle), so ranking them is a tiny sort.
-    kept = merged.select("snapshot_at").distinct().orderBy(F.col("snapshot_at").desc()).limit(keep)
-    live = materialize(merged.join(F.broadcast(kept), "snapshot_at", "left_semi"))
-    commit_version(live.withColumn("snap_id", snap_id()), live_root, ("snap_id",))
+    number, stored = _live_commit(spark, live_root)
+    # Snapshot times are few: a couple per cycle.
+    fresh = {r[0] for r in snapshots.select(snap_id()).distinct().collect()}
+    kept = sorted(fresh | set(stored), reverse=True)[:keep]
+    new = [t for t in kept if t in fresh]
+    live = {t: stored[t] for t in kept if t not in fresh}
+    if new:
+        path = f"{live_root}/write={number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        snapshots.drop("snap_id").withColumn("snap_id", snap_id()).where(F.col("snap_id").isin(new)).write.mode(
+            "errorifexists").partitionBy("snap_id").parquet(path)
+        live |= {t: f"{path}/snap_id={t}" for t in new}
+        _written.update(live[t] for t in new)
+    write_text(spark, f"{live_root}/_commits/{number + 1:06d}.json", json.dumps(live, sort_keys=True))
     if log_rows is not None:
-        log_schema = log_rows.schema
-        old_log = read_current(spark, log_root, log_schema)
-        fresh = log_rows.select("snapshot_at", "stage").distinct()
-        log = old_log.join(fresh, ["snapshot_at", "stage"], "left_anti").unionByName(log_rows)
-        log = materialize(log.join(F.broadcast(kept), "snapshot_at", "left_semi"))
-        commit_version(log, log_root)
-    return read_current(spark, live_root, schema)
+        old_log = read_current(spark, log_root, log_rows.schema)
+        replaced = log_rows.select("snapshot_at", "stage").distinct()
+        log = old_log.join(replaced, ["snapshot_at", "stage"], "left_anti").unionByName(log_rows)
+        commit_version(materialize(log.where(snap_id().isin(kept))), log_root)
+    for path in set(stored.values()) - set(live.values()):
+        if path in _written:
+            delete_path(spark, path)
+            _written.discard(path)
+    return read_live_store(spark, live_root, snapshots.drop("snap_id").schema)
+
+
+def read_live_store(spark: SparkSession, live_root: str, schema) -> DataFrame:
+    """All snapshots that count in a live store."""
+    _, live = _live_commit(spark, live_root)
+    return spark.read.schema(schema).parquet(*live.values()) if live else spark.createDataFrame([], schema)
 
 
 def read_live(spark: SparkSession, live_root: str, schema, at: datetime | None = None) -> DataFrame:
     """The latest live snapshot, or the one at ``at``, without bookkeeping columns."""
-    rows = read_current(spark, live_root, schema)
+    rows = read_live_store(spark, live_root, schema)
     if at is not None:
         return rows.where(F.col("snapshot_at") == ts_literal(at))
     return latest_snapshot(rows)
@@ -324,16 +371,20 @@ def manifest_rows(tables: dict[str, DataFrame], with_duplicates: bool = False) -
     return out.drop("__i")
 
 
+def manifest_path(manifests: str, batch_root: str, run_at: datetime) -> str:
+    """Where the manifest of a batch lies among those of its day."""
+    return f"{manifests}/{run_at:%Y%m%d-%H%M%S}-{zlib.crc32(batch_root.encode()):08x}.json"
+
+
 def write_extract_batch(batch_root: str, tables: dict[str, tuple[DataFrame, tuple[str, ...]]],
-                        run_at: datetime, manifest_path: str | None = None) -> DataFrame:
+                        run_at: datetime, manifests: str) -> DataFrame:
     """Write each table as Parquet sorted by its keys, then the manifest as JSON last.
 
     The manifest names each table with its row count, width and leading columns
     (and the earlier table it duplicates, if any), and carries the run and finish
-    times; its presence marks the batch complete.
-    A manifest already at ``manifest_path`` (by default one file per day) is merged:
-    tables of the new batch replace its entries, others stay. Returns the manifest
-    rows of this batch.
+    times; its presence marks the batch complete. Every batch has a manifest of its own in
+    the folder ``manifests``, which never changes, so a stream over them sees each batch;
+    ``day_manifest`` merges those of a day. Returns the manifest rows of this batch.
     """
     first = next(iter(tables.values()))[0]
     spark = first.sparkSession
@@ -344,49 +395,53 @@ def write_extract_batch(batch_root: str, tables: dict[str, tuple[DataFrame, tupl
     entries = {r["table_name"]: {"rows": r["row_count"], "cols": r["col_count"], "first_cols": r["first_cols"],
                                  "dup_of": r["dup_of"]}
                for r in rows.collect()}  # one row per table
-    path = manifest_path or f"{batch_root}/_manifest/{run_at:%Y%m%d}.json"
-    earlier = read_text(spark, path)
-    merged = json.loads(earlier)["tables"] if earlier else {}
-    merged.update(entries)
     doc = {"run_at": run_at.isoformat(sep=" "), "finished_at": datetime.now().isoformat(sep=" "),
-           "batch": batch_root, "tables": merged}
-    write_text(spark, path, json.dumps(doc, sort_keys=True))
+           "batch": batch_root, "tables": entries}
+    write_text(spark, manifest_path(manifests, batch_root, run_at), json.dumps(doc, sort_keys=True))
     return rows
 
 
-def batch_readiness(spark: SparkSession, manifest_path: str, required: tuple[str, ...],
+BATCH_MANIFEST = ("run_at string, finished_at string, batch string, "
+                  "tables map<string, struct<rows: bigint, cols: int, first_cols: string, dup_of: string>>")
+
+
+def day_manifest(spark: SparkSession, manifests: str, day: date) -> DataFrame:
+    """The merged manifest of a day: for each table what the batch that finished last says, and which batch that is."""
+    m = spark.read.schema(BATCH_MANIFEST).option("multiLine", True).json(f"{manifests}/{day:%Y%m%d}-*.json")
+    return m.select("finished_at", "batch", F.explode("tables").alias("table_name", "t")).groupBy("table_name").agg(
+        F.max(F.struct("finished_at", "batch", "t")).alias("last")).select(
+        "table_name", F.col("last.t.rows").alias("row_count"), F.col("last.t.cols").alias("col_count"),
+        F.col("last.t.first_cols").alias("first_cols"), "last.batch", "last.finished_at")
+
+
+def _marker(processed_root: str, finished_at: str) -> str:
+    return f"{processed_root}/{''.join(ch for ch in finished_at if ch.isdigit())}"
+
+
+def batch_readiness(spark: SparkSession, manifest: str, required: tuple[str, ...],
                     processed_root: str, force: bool = False) -> DataFrame:
     """Whether a finished batch is complete and unprocessed, with the missing tables.
 
-    The manifest is read with Spark's JSON reader; the table map is exploded and
-    anti-joined with the required names. ``processed_root`` holds one marker per
-    processed finish time; ``force`` skips both tests.
+    ``manifest`` is the batch's own. ``processed_root`` holds one marker per processed
+    finish time, of which only this batch's is looked up; ``force`` skips both tests.
     """
-    m = spark.read.option("multiLine", True).json(manifest_path)
-    listed = m.select(F.explode(F.map_keys(F.from_json(F.to_json("tables"), "map<string,string>"))).alias("t"))
-    req = spark.createDataFrame([(t,) for t in required], "t string")
-    missing = req.join(listed, "t", "left_anti").agg(F.sort_array(F.collect_list("t")).alias("missing"))
-    done = set(child_names(spark, processed_root))
-    finished = m.select(F.col("finished_at").cast("string").alias("finished_at"))
-    out = attach_scalars(finished, missing)
-    marker = F.regexp_replace("finished_at", "[^0-9]", "")
-    is_new = ~marker.isin(*done) if done else F.lit(True)
-    return out.select(
-        "finished_at", "missing", is_new.alias("is_new"),
-        (F.lit(force) | ((F.size("missing") == 0) & is_new)).alias("ready"), F.lit(force).alias("forced"))
+    m = spark.read.schema(BATCH_MANIFEST).option("multiLine", True).json(manifest).first()
+    gate = batch_readiness_of(spark, m["tables"], m["finished_at"], required, processed_root, force)
+    return spark.createDataFrame([(m["finished_at"], gate["missing"], gate["is_new"], gate["ready"], gate["forced"])],
+                                 "finished_at string, missing array<string>, is_new boolean, ready boolean, forced boolean")
 
 
 def batch_readiness_of(spark: SparkSession, tables: dict, finished_at: str, required: tuple[str, ...],
                        processed_root: str, force: bool = False) -> dict:
     """The readiness test for one manifest already in hand: missing tables, new, ready."""
     missing = sorted(set(required) - set(tables))
-    is_new = "".join(ch for ch in finished_at if ch.isdigit()) not in set(child_names(spark, processed_root))
+    is_new = not path_exists(spark, _marker(processed_root, finished_at))
     return {"missing": missing, "is_new": is_new, "ready": force or (not missing and is_new), "forced": force}
 
 
 def mark_processed(spark: SparkSession, processed_root: str, finished_at: str) -> None:
     """Record a batch as processed, after it was built successfully."""
-    write_text(spark, f"{processed_root}/{''.join(ch for ch in finished_at if ch.isdigit())}", finished_at)
+    write_text(spark, _marker(processed_root, finished_at), finished_at)
 
 
 # --- corrections of stored history ----------------------------------------------------------

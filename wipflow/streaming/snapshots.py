@@ -31,11 +31,12 @@ REQUIRED = ("lots", "route_steps", "tip_rules", "equipment", "tool_groups", "lot
 
 def build_batch(spark: SparkSession, batch: str, run_at: datetime, root: str, cfg: FabConfig) -> None:
     """Build, publish and promote the snapshot of one batch at its own clock."""
+    started = datetime.now()
     t = Tables(spark, batch)
     at = replace(cfg, now=run_at)
     snap = P.wip_snapshot(StatusInputs.from_tables(t), t.product_rules, t.hold_type_rules, t.module_rules, at)
     snap = ST.materialize_to(snap, work_dir(spark, "snapshot"))
-    ST.publish_live(f"{root}/live", f"{root}/load_log", snap, None, cfg.live_keep)
+    ST.publish_live(f"{root}/live", f"{root}/load_log", snap, ST.log_rows(snap, "build", started, datetime.now()), cfg.live_keep)
     ST.promote_history(f"{root}/history", f"{root}/meta", snap)
 
 
