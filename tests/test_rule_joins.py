@@ -75,3 +75,22 @@ def test_range_rules_match_brute_force(spark, count):
         return (max(fits)[1], f"m{max(fits)[1]}") if fits else (None, None)
 
     assert got == {n: best(*rest) for n, *rest in rows}
+
+
+def test_longest_prefix_among_many_rules(spark):
+    """Made-up rules of one line and type: each label from its own longest prefix, the lowest rule id at equal length."""
+    from wipflow.operators.lots import prefix_join
+
+    rules = [(i, "A", "PP", f"{i:04d}"[:1 + i % 4], None if i % 3 else f"p{i}", f"q{i}" if i % 5 else None, None) for i in range(3000)]
+    rules += [(9000, "A", "PP", "", "any", None, "all"), (9001, "A", "PP", None, "none", "none", "none"), (9002, "B", "PP", "1", "b", "b", "b")]
+    lots = [(i, "A", "PP", f"{i * 37 % 3000:04d}-{i}") for i in range(300)] + [(900, "A", "PP", ""), (901, "A", "PP", None), (902, None, "PP", "1")]
+
+    def label(line, kind, lot, c):
+        fits = [(len(r[3]), -r[0], r[c]) for r in rules if r[1] == line and r[2] == kind and r[3] is not None
+                and lot is not None and lot.startswith(r[3]) and r[c] is not None]
+        return max(fits)[2] if fits else None
+
+    got = prefix_join(spark.createDataFrame(lots, "object_id long, line string, lot_type string, lot_id string"),
+                      spark.createDataFrame(rules, "rule_id long, line_id string, lot_type string, id string, prod1 string, prod2 string, dept string"))
+    assert {r.object_id: (r.prod1, r.prod2, r.dept) for r in got.collect()} == {
+        i: tuple(label(line, kind, lot, c) for c in (4, 5, 6)) for i, line, kind, lot in lots}

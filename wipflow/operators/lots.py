@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wipflow.config import DEFAULT_CONFIG, FabConfig
 from wipflow.functions.timestamps import age_days, parse_timestamps
-from wipflow.operators.common import latest_rows
+from wipflow.operators.common import attach_scalars, latest_rows
 
 # Raw text time columns of the lot extract and the parsed column each one feeds.
 TIME_COLUMNS: tuple[tuple[str, str], ...] = (
@@ -76,29 +76,19 @@ def prefix_join(lots: DataFrame, rules: DataFrame, outputs=("prod1", "prod2", "d
     """Longest-prefix labels: each output column from its own longest non-NULL match.
 
     A rule matches on line, lot type and a case-sensitive prefix of ``lot_id``;
-    equal lengths go to the lowest ``rule_id``. Rules are joined on their equality
-    keys, so the prefix test only runs within one (line, lot type) bucket.
+    equal lengths go to the lowest ``rule_id``. Each lot looks up its own prefixes, of the
+    lengths that rules have, so no lot is tested against rules of other prefixes.
     """
-    r = rules.select(
-        F.col("line_id").alias("__r_line"), F.col("lot_type").alias("__r_type"),
-        F.col("id").alias("__r_id"), F.col("rule_id").alias("__r_rule"),
-        *[F.col(c).alias(f"__r_{c}") for c in outputs],
-    )
-    key = ["object_id"]
-    matched = lots.select("object_id", "line", "lot_type", "lot_id").join(
-        r,
-        (F.col("line") == F.col("__r_line")) & (F.col("lot_type") == F.col("__r_type"))
-        & F.col("lot_id").startswith(F.col("__r_id")),
-    )
-    best = matched.groupBy(*key).agg(*[
-        F.max_by(
-            F.col(f"__r_{c}"),
-            F.when(F.col(f"__r_{c}").isNotNull(),
-                   F.struct(F.length("__r_id").alias("len"), (-F.col("__r_rule")).alias("rule"))),
-        ).alias(c)
-        for c in outputs
-    ])
-    return lots.join(best, key, "left")
+    labels = rules.where(F.col("id").isNotNull()).groupBy(
+        F.col("line_id").alias("line"), "lot_type", F.col("id").alias("__prefix")).agg(*[
+            F.min_by(c, F.when(F.col(c).isNotNull(), F.col("rule_id"))).alias(c) for c in outputs])
+    lengths = labels.agg(F.collect_set(F.length("__prefix")).alias("__lengths"))
+    prefixes = F.transform(F.filter("__lengths", lambda n: n <= F.length("lot_id")), lambda n: F.left("lot_id", n))
+    looked = attach_scalars(lots.select("object_id", "line", "lot_type", "lot_id"), lengths).select(
+        "object_id", "line", "lot_type", F.explode(prefixes).alias("__prefix"))
+    best = looked.join(labels, ["line", "lot_type", "__prefix"]).groupBy("object_id").agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.length("__prefix"))).alias(c) for c in outputs])
+    return lots.join(best, "object_id", "left")
 
 
 def relabel_lines(lots: DataFrame, mapping: tuple[tuple[str, str, str], ...]) -> DataFrame:
