@@ -32,6 +32,7 @@ PAIRS = {
     "layer_flow": (analysis.layer_flow, analysis.LAYER_FLOW_SQL),
     "down_impact": (analysis.down_impact, analysis.DOWN_IMPACT_SQL),
     "load_totals": (stores.load_totals, stores.LOAD_TOTALS_SQL),
+    "changed_moves": (stores.changed_moves, stores.CHANGED_MOVES_SQL),
     "remaining_route": (route.remaining_route, route.REMAINING_ROUTE_SQL),
     "number_blocks": (route.number_blocks, route.NUMBER_BLOCKS_SQL),
     "current_block": (route.current_block, route.CURRENT_BLOCK_SQL),

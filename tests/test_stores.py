@@ -151,3 +151,36 @@ def test_snapshot_stream_builds_each_batch_once(spark, small):
     assert kept == {(date(2026, 4, 6), "SW"): clocks[0], (date(2026, 4, 7), "GY"): clocks[1]}
     live = ST.read_live_store(spark, f"{scratch}/state/live", "snapshot_at timestamp_ntz")
     assert {r[0] for r in live.select("snapshot_at").distinct().collect()} == set(clocks)
+
+
+def test_late_row_rewrites_only_its_shift(spark, small):
+    """A made-up move that arrives a month late, and then goes again."""
+    store = work_dir(spark, "t-changed")
+    evs = M.counted_moves(read_table(spark, small, "track_outs"))
+    every = ST.refresh_changed_moves(store, evs, datetime(2026, 4, 7))
+    assert every.count() == M.with_move_shift(evs).select("biz_date", "shift").distinct().count()
+    assert ST.refresh_changed_moves(store, evs.repartition(3), datetime(2026, 4, 8)).isEmpty()
+    late = evs.unionByName(evs.limit(1).withColumns({
+        "lot_id": F.lit("LATE"), "move_qty": F.lit(7).cast("long"), "tkout_date": F.lit("2026-01-05 14:00:00").cast("timestamp_ntz")}))
+    for rows, events in ((late, 1), (evs, 0)):
+        changed = ST.refresh_changed_moves(store, rows, datetime(2026, 4, 9))
+        assert [tuple(r) for r in changed.collect()] == [(date(2026, 1, 5), "DAY", events)]
+        stored = ST.read_moves(spark, f"{store}/move_shift")
+        assert spark_rows(stored.drop("refreshed_at")) == spark_rows(M.shift_totals(M.lot_moves(rows)).select(stored.drop("refreshed_at").columns))
+        stamped = stored.where("refreshed_at = '2026-04-09'").count()
+        assert stamped == events
+
+
+def test_many_micro_batches_stay_few_folders(spark):
+    """Made-up totals of eleven micro-batches, merged three at a time, with a restart and a replay."""
+    root = work_dir(spark, "t-lot-moves")
+    rows = lambda i: spark.createDataFrame([(date(2026, 4, 1), "GY", "A", f"L{i % 2}", 2 ** i, 1)], SM.LOT_SCHEMA)
+    kept = SM.LotMoves(spark, root, width=3)
+    for i in range(7):
+        kept.add(rows(i), i)
+    kept = SM.LotMoves(spark, root, width=3)
+    for i in (6, 7, 8, 9, 9, 10):
+        kept.add(rows(i), i)
+    got = kept.read().groupBy("lot_id").agg(F.sum("move_qty"), F.sum("tkout_cnt")).collect()
+    assert sorted(map(tuple, got)) == [("L0", sum(2 ** i for i in range(0, 11, 2)), 6), ("L1", sum(2 ** i for i in range(1, 11, 2)), 5)]
+    assert [f[-19:] for f in kept.folders()] == ["000000000-000000008", "000000009-000000009", "000000010-000000010"]

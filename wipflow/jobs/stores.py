@@ -40,6 +40,25 @@ def move_refresh(spark: SparkSession, root: str,
         "biz_date", "shift", "sys_line_id", "move_qty", "lot_cnt")
 
 
+def changed_moves(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Refresh stored moves where track-outs have changed, and return those shifts with their number of moves.
+
+    ``store`` is the folder of a store to bring up to date; a new one takes every shift.
+    """
+    evs = M.counted_moves(read_table(spark, root, "track_outs"), DEFAULT_CONFIG)
+    return ST.refresh_changed_moves(store or work_dir(spark, "moves"), evs, datetime.now())
+
+
+CHANGED_MOVES_SQL = """
+WITH e AS (
+  SELECT tkout_date - INTERVAL 1 MICROSECOND + INTERVAL 2 HOUR AS u FROM track_outs
+  WHERE lot_transn_type = 'TrackOut' AND lot_type IN ('PP', 'PB', 'PG') AND sys_line_id IN ('A', 'B', 'C')
+    AND tkout_date IS NOT NULL)
+SELECT CAST(u AS DATE) AS biz_date, ['GY', 'DAY', 'SW'][CAST(floor(hour(u) / 8) AS INTEGER) + 1] AS shift, count(*) AS events
+FROM e GROUP BY ALL
+"""
+
+
 # The tables of one extract batch, in manifest order.
 MANIFEST_TABLES = ("lots", "route_steps", "tip_rules", "equipment", "tool_groups", "lot_issues", "track_outs",
                    "product_rules")

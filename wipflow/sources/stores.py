@@ -32,6 +32,7 @@ from wipflow.functions.calendar import add_shift_columns, holding_shift_start
 from wipflow.functions.timestamps import ts_literal
 from wipflow.operators.common import attach_scalars
 from wipflow.operators.history import latest_snapshot
+from wipflow.operators.moves import lot_moves, with_move_shift
 from wipflow.session import materialize
 
 
@@ -295,9 +296,48 @@ def refresh_moves(store_root: str, lot_rows: DataFrame, start: datetime, end: da
     """
     if holding_shift_start(start) != start:
         raise ValueError(f"{start} is not the start of a shift")
+    return replace_shifts(store_root, lot_rows, shift_partitions(lot_rows.sparkSession, start, end), refreshed_at)
+
+
+FINGERPRINTS = "biz_date date, shift string, events bigint, hashes decimal(38,0)"
+
+
+def shift_fingerprints(events: DataFrame) -> DataFrame:
+    """Number of events of each shift and the sum of their hashes, alike for the same events in any order.
+
+    Both are sums, so every task sends one row per shift.
+    """
+    hashed = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("sys_line_id", "lot_id", "move_qty", "tkout_date")])
+    return with_move_shift(events).groupBy("biz_date", "shift").agg(
+        F.count(F.lit(1)).alias("events"), F.sum(hashed.cast("decimal(20,0)")).cast("decimal(38,0)").alias("hashes"))
+
+
+def refresh_changed_moves(store_root: str, events: DataFrame, refreshed_at: datetime) -> DataFrame:
+    """Replace the stored moves of just those shifts whose events have changed, however old they are.
+
+    ``events`` are all counted moves of the source. The store keeps a fingerprint of each
+    shift it has seen; a shift is replaced if its fingerprint is new, differs or is gone.
+    Fingerprints are committed last, so a refresh cut short is done again. Returns the
+    replaced shifts with their events (0: none are left).
+    """
+    spark = events.sparkSession
+    shift = ["biz_date", "shift"]
+    stored = read_current(spark, f"{store_root}/fingerprints", FINGERPRINTS)
+    current = materialize(shift_fingerprints(events), "fingerprints")
+    changed = materialize(current.join(stored, [*shift, "events", "hashes"], "left_anti").select(*shift, "events").unionByName(
+        stored.join(current, shift, "left_anti").select(*shift, F.lit(0).cast("long").alias("events"))), "changed-shifts")
+    if not changed.isEmpty():
+        # A shift is a row here, three a day.
+        rows = with_move_shift(events).join(F.broadcast(changed), shift, "left_semi").select(*events.columns)
+        replace_shifts(store_root, lot_moves(rows), changed.select(*shift), refreshed_at)
+        commit_version(current, f"{store_root}/fingerprints")
+    return changed
+
+
+def replace_shifts(store_root: str, lot_rows: DataFrame, grid: DataFrame, refreshed_at: datetime) -> dict[str, str]:
+    """Replace the stored moves of every shift in ``grid`` (biz_date, shift) by ``lot_rows``, and rebuild their days."""
     spark = lot_rows.sparkSession
     paths = {k: f"{store_root}/{k}" for k in ("move_lot", "move_shift", "move_daily")}
-    grid = shift_partitions(spark, start, end)
     stamp = ts_literal(refreshed_at).alias("refreshed_at")
     marker_cols = {"sys_line_id": F.lit(None).cast("string"), "move_qty": F.lit(0).cast("long")}
     lots = lot_rows.select("biz_date", "shift", "sys_line_id", "lot_id", "move_qty", "tkout_cnt", stamp)

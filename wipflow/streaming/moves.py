@@ -3,9 +3,11 @@
 Track-outs arrive in file order, most of them at most 30 hours late. Two queries read the
 same source, each with its own checkpoint:
 
-* **lot moves**: every micro-batch is summed per shift and lot and written as a partition
-  of its own, which a replay overwrites. Nothing is ever too late for it, and it keeps no
+* **lot moves**: every micro-batch is summed per shift and lot and written to a folder of
+  its own, which a replay overwrites. Nothing is ever too late for it, and it keeps no
   state. Totals come from here, so a date far in the future or the past harms no other row.
+  Sixteen folders in a row are summed into one, and sixteen of those again, so that totals
+  read at most fifteen folders of each size, however long the stream has run.
 * **closed windows**: a window goes to the shift table, once, when the watermark passes its
   end, 36 hours behind the newest track-out. Rows later than that do not change the row
   written; ``corrected_windows`` gives the windows whose totals have changed since.
@@ -29,6 +31,7 @@ SHIFT_WINDOW = ("8 hours", "8 hours", "6 hours")
 LATENESS = "36 hours"
 
 LOT_SCHEMA = "biz_date date, shift string, sys_line_id string, lot_id string, move_qty bigint, tkout_cnt bigint"
+LOT_KEYS = ("biz_date", "shift", "sys_line_id", "lot_id")
 OUT_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, biz_date date, shift string, "
               "sys_line_id string, move_qty bigint, lot_cnt bigint")
 
@@ -60,6 +63,65 @@ def closed_windows(events: DataFrame, cfg: FabConfig = DEFAULT_CONFIG) -> DataFr
                          "sys_line_id", "move_qty", "lot_cnt")
 
 
+class LotMoves:
+    """Lot totals of micro-batches in folders named by the first and last batch they hold.
+
+    Only batches before the current one are merged. They are committed, so no replay changes
+    them, and a merge cut short is not read and is done again. Readers take the widest
+    finished folders. Those merged are deleted at the next merge, when readers have moved on,
+    if this object wrote them; others stay until the storage's own rules expire them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, width: int = 16):
+        self.spark, self.root, self.width = spark, root, width
+        self._written: set[str] = set()
+        self._merged: list[str] = []
+
+    def folders(self, first: int = 0, last: int | None = None) -> list[str]:
+        """The fewest finished folders that hold all batches from ``first`` to ``last``."""
+        spans = (tuple(map(int, n.split("-"))) for n in ST.child_names(self.spark, self.root) if n[:1].isdigit())
+        out, done = [], first - 1
+        for low, high in sorted(spans, key=lambda s: (s[0], -s[1])):
+            path = self._path(low, high)
+            if low > done and (last is None or high <= last) and ST.path_exists(self.spark, f"{path}/_SUCCESS"):
+                out.append(path)
+                done = high
+        return out
+
+    def read(self) -> DataFrame:
+        """Rows of all batches; a lot may have several rows for a shift."""
+        return self._rows(self.folders())
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the lot totals of a micro-batch, after merging what came before it."""
+        size = self.width
+        while batch_id and batch_id % size == 0:
+            self._merge(batch_id - size, batch_id - 1)
+            size *= self.width
+        self._write(rows, self._path(batch_id, batch_id))
+
+    def _merge(self, first: int, last: int) -> None:
+        parts = self.folders(first, last)
+        if len(parts) < 2:  # merged before
+            return
+        self._write(self._rows(parts).groupBy(*LOT_KEYS).agg(
+            F.sum("move_qty").alias("move_qty"), F.sum("tkout_cnt").alias("tkout_cnt")), self._path(first, last))
+        for path in self._merged:
+            ST.delete_path(self.spark, path)
+        self._merged = [p for p in parts if p in self._written]
+        self._written.difference_update(parts)
+
+    def _path(self, first: int, last: int) -> str:
+        return f"{self.root}/{first:09d}-{last:09d}"
+
+    def _rows(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(LOT_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], LOT_SCHEMA)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").parquet(path)
+        self._written.add(path)
+
+
 def run_shift_streams(spark: SparkSession, source: str, root: str, cfg: FabConfig = DEFAULT_CONFIG,
                       files_per_trigger: int = 1) -> None:
     """Process every file now in ``source`` through both queries and stop.
@@ -70,8 +132,10 @@ def run_shift_streams(spark: SparkSession, source: str, root: str, cfg: FabConfi
     events = (spark.readStream.schema(TABLES["track_outs"]).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source))
 
+    lots = LotMoves(spark, f"{root}/lot_moves")
+
     def keep_lot_moves(batch: DataFrame, batch_id: int) -> None:
-        M.lot_moves(M.counted_moves(batch, cfg)).write.mode("overwrite").parquet(f"{root}/lot_moves/batch={batch_id}")
+        lots.add(M.lot_moves(M.counted_moves(batch, cfg)), batch_id)
 
     queries = [
         events.writeStream.foreachBatch(keep_lot_moves).option("checkpointLocation", f"{root}/_ckpt_lots")
@@ -84,14 +148,9 @@ def run_shift_streams(spark: SparkSession, source: str, root: str, cfg: FabConfi
         q.awaitTermination()
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if ST.path_exists(spark, path) else spark.createDataFrame([], schema)
-
-
 def shift_totals(spark: SparkSession, root: str) -> DataFrame:
     """Totals of every shift window and system line over all rows read so far, however late."""
-    lots = _read(spark, f"{root}/lot_moves", LOT_SCHEMA).groupBy("biz_date", "shift", "sys_line_id", "lot_id").agg(
-        F.sum("move_qty").alias("move_qty"))
+    lots = LotMoves(spark, f"{root}/lot_moves").read().groupBy(*LOT_KEYS).agg(F.sum("move_qty").alias("move_qty"))
     start = shift_start(F.col("biz_date"), shift_index_of(F.col("shift")))
     return M.shift_totals(lots).select(start.alias("window_start"), F.timestamp_add("HOUR", F.lit(8), start).alias("window_end"),
                                        "biz_date", "shift", "sys_line_id", "move_qty", "lot_cnt")
@@ -99,7 +158,8 @@ def shift_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def corrected_windows(spark: SparkSession, root: str) -> DataFrame:
     """Current totals of closed windows that late rows have changed since they were written."""
-    closed = _read(spark, f"{root}/shift_windows", OUT_SCHEMA)
+    path = f"{root}/shift_windows"
+    closed = spark.read.schema(OUT_SCHEMA).parquet(path) if ST.path_exists(spark, path) else spark.createDataFrame([], OUT_SCHEMA)
     passed = closed.agg(F.max("window_end")).scalar()
     return shift_totals(spark, root).where(F.col("window_end") <= passed).join(
         closed, ["window_start", "sys_line_id", "move_qty", "lot_cnt"], "left_anti")
