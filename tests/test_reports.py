@@ -76,6 +76,38 @@ def test_drill_selection_semantics(spark):
     # Triples override the single cause; blanks match anything; cause3 matches any element.
     assert ids(Selection(cause="HOLD", causes=[("BLOCKED", "", "T1"), ("", "ETCH", "")])) == ["L2", "L4"]
     assert ids(Selection(values={"lot_type": ["PP", "PG"]}, causes=[("BLOCKED", "", "")])) == ["L2", "L3"]
+    # No value is one to pick too.
+    assert ids(Selection(values={"lot_type": ["UNCLASSIFIED"]})) == ["L5"]
+
+    # Made-up turns and days since the last track-out; only lots that moved nothing are idle.
+    lots = spark.createDataFrame([("L1", 0.0, 1.0), ("L2", 0.0, None), ("L3", 0.0, 6.5), ("L4", 1.0, 6.5), ("L5", 1.5, 0.2), ("L6", 9.0, 0.2)],
+                                 "lot_id string, turn double, trackout_age_days double")
+    assert ids(Selection(turns=["0-1", ">5"])) == ["L4", "L6"]
+    assert ids(Selection(idle=["<=1"])) == ["L1", "L2"]
+    assert ids(Selection(idle=["5-7", ">15"])) == ["L3"]
+
+
+def test_drill_down_by_field_turn_and_idle_time(spark, small):
+    from wipflow.operators.selection import IDLE_BINS, Selection
+
+    lots = H.lot_turn(history.latest(spark, small), history.lot_move_rows(spark, small)).select("lot_id", "turn", "trackout_age_days").join(
+        H.collapse_lots(history.latest(spark, small)).select("lot_id", "area", "prod1", "layer_id"), "lot_id")
+    known = {r.lot_id: r for r in lots.collect()}
+    pick = lambda **selection: {r.lot_id for r in reports.drill_filter(spark, small, Selection(**selection)).collect()}
+    everything = pick()
+    assert everything and everything <= set(known)
+    for field in ("area", "prod1", "layer_id"):
+        value = min(getattr(known[lot], field) for lot in everything if getattr(known[lot], field))
+        assert pick(values={field: [value]}) == {lot for lot in everything if getattr(known[lot], field) == value}
+    idle = pick(turns=["0"])
+    assert idle == {lot for lot in everything if known[lot].turn == 0} == pick(idle=IDLE_BINS)
+
+
+def test_lot_list_reports_its_totals(spark, data_dir, caplog):
+    caplog.set_level("INFO", "wipflow")
+    rows = reports.lot_list(spark, f"{data_dir}/sf0.01").collect()
+    report = next(r.args[1] for r in caplog.records if r.args[0] == "lot-list-totals")
+    assert rows and spark.read.json(report).first().asDict() == {"lots": len(rows), "wafers": sum(r.qty or 0 for r in rows)}
 
 
 def test_positions_cover_every_wide_row(spark):

@@ -16,12 +16,10 @@ from wipflow.operators import history as H
 from wipflow.operators import metrics as X
 from wipflow.operators import moves as M
 from wipflow.operators.common import attach_scalars, global_positions
-from wipflow.session import materialize
+from wipflow.operators.selection import IDLE_BINS, TURN_BINS, Selection, idle_bin, selection_filter, turn_bin
+from wipflow.session import materialize, write_report
 from wipflow.sources.tables import read_table
 
-TURN_BINS = ("0", "0-1", "1-2", "2-3", "3-4", "4-5", ">5")
-IDLE_BINS = ("<=1", "1-2", "2-3", "3-4", "4-5", "5-7", "7-15", ">15")
-
 
 def daily_wip(spark: SparkSession, root: str) -> DataFrame:
     """Daily WIP per line from each day's representative snapshot."""
@@ -209,10 +207,7 @@ def _latest_turns(spark: SparkSession, root: str, rows: DataFrame | None = None)
 def turn_histogram(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Lots and wafers of the latest snapshot per line by turn bin, every bin shown."""
     t = _latest_turns(spark, root, rows)
-    turn = F.col("turn")
-    bin_ = (F.when(turn <= 0, "0").when(turn <= 1, "0-1").when(turn <= 2, "1-2").when(turn <= 3, "2-3")
-            .when(turn <= 4, "3-4").when(turn <= 5, "4-5").otherwise(">5"))
-    counts = t.groupBy("line", bin_.alias("bin")).agg(
+    counts = t.groupBy("line", turn_bin(F.col("turn")).alias("bin")).agg(
         F.count(F.lit(1)).cast("long").alias("lots"), F.sum(F.coalesce("qty", F.lit(0))).cast("long").alias("wafers"))
     lines = (latest(spark, root) if rows is None else rows).select("line").distinct()
     grid = lines.select("line", F.explode(F.array(*[F.lit(b) for b in TURN_BINS])).alias("bin"))
@@ -235,10 +230,7 @@ GROUP BY l.line, b.bin
 def idle_histogram(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Lots that moved nothing by days since last track-out and status, with both margins."""
     t = _latest_turns(spark, root, rows).where(F.col("turn") == 0)
-    age = F.coalesce(F.col("trackout_age_days"), F.lit(0.0))
-    bin_ = (F.when(age <= 1, "<=1").when(age <= 2, "1-2").when(age <= 3, "2-3").when(age <= 4, "3-4")
-            .when(age <= 5, "4-5").when(age <= 7, "5-7").when(age <= 15, "7-15").otherwise(">15"))
-    cube = t.select(bin_.alias("bin"), F.col("lot_status").alias("status"), "qty").cube("bin", "status").agg(
+    cube = t.select(idle_bin(F.col("trackout_age_days")).alias("bin"), F.col("lot_status").alias("status"), "qty").cube("bin", "status").agg(
         F.count(F.lit(1)).cast("long").alias("lots"), F.sum(F.coalesce("qty", F.lit(0))).cast("long").alias("wafers"),
         F.grouping_id().alias("__g"))
     return cube.select(
@@ -360,15 +352,19 @@ def _lot_list_rows(spark: SparkSession, root: str, line: str = "A", status: str
 
 
 def lot_list(spark: SparkSession, root: str) -> DataFrame:
-    """Blocked lots of line A in the latest snapshot, ordered by turn then lot, with cause."""
-    rows = global_positions(_lot_list_rows(spark, root), [F.col("turn").asc_nulls_last(), F.col("lot_id").asc()])
+    """Blocked lots of line A in the latest snapshot, ordered by turn then lot, with cause.
+
+    The lot count and wafer total of the selection are written as a report.
+    """
+    selected = materialize(_lot_list_rows(spark, root), "lot-list")
+    write_report(selection_totals(selected), "lot-list-totals")
+    rows = global_positions(selected, [F.col("turn").asc_nulls_last(), F.col("lot_id").asc()])
     return rows.select(F.col("pos").cast("int"), "lot_id", "lot_type", "qty", "turn", "step_seq", "cause")
 
 
-def lot_list_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Lot count and wafer total of the drill-down selection."""
-    return _lot_list_rows(spark, root).agg(
-        F.count(F.lit(1)).cast("long").alias("lots"), F.sum(F.coalesce("qty", F.lit(0))).cast("long").alias("wafers"))
+def selection_totals(lots: DataFrame) -> DataFrame:
+    """Lot count and wafer total of a drill-down selection."""
+    return lots.agg(F.count(F.lit(1)).alias("lots"), F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("wafers"))
 
 
 LOT_LIST_SQL = f"""WITH {LOT_TURN_CTES}, {COLLAPSE_CTES}, {FLAT_CAUSE_CTES},
@@ -463,19 +459,25 @@ def summary_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 # The drill-down the dashboard opens from the cause tree: held lots, and blocked lots
 # whose cause is equipment or restriction, of production types.
-DRILL_SELECTION = dict(
+DRILL_SELECTION = Selection(
     values={"lot_type": ("PP", "PB", "PG")},
     causes=(("HOLD", "", ""), ("BLOCKED", "EQUIPMENT", ""), ("BLOCKED", "RESTRICTION", "")),
 )
 
 
-def drill_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Lots of the latest snapshot matching a dashboard drill-down selection, with their causes."""
+def drill_filter(spark: SparkSession, root: str, selection: Selection = DRILL_SELECTION) -> DataFrame:
+    """Lots of the latest snapshot matching a dashboard drill-down selection, with their causes.
+
+    Selections may name ``line``, ``lot_type``, ``lot_status``, ``area``, ``layer_id``, ``prod1``
+    and ``prod2``, turns, idle times and causes. Track-outs are read only if turns matter.
+    """
     from wipflow.jobs.causes import _latest_causes
-    from wipflow.operators.selection import Selection, drill_filter as select
 
-    causes = _latest_causes(spark, root)
-    types = H.collapse_lots(latest(spark, root)).select("snapshot_at", "lot_id", "lot_type")
-    lots = causes.join(types, ["snapshot_at", "lot_id"], "left")
-    return select(lots, Selection(**DRILL_SELECTION)).select(
+    key, rows = ["snapshot_at", "lot_id"], latest(spark, root)
+    causes = _latest_causes(spark, root, rows).select(*key, "line", "lot_status", "qty", "cause1", "cause2", "cause3")
+    fields = H.collapse_lots(rows).select(*key, "lot_type", "area", "layer_id", "prod1", "prod2", "trackout_age_days")
+    lots = causes.join(fields, key, "left")
+    if selection.turns or selection.idle:
+        lots = lots.join(H.lot_turn(rows, lot_move_rows(spark, root)).select(*key, "turn"), key, "left")
+    return lots.where(selection_filter(selection)).select(
         "lot_id", "line", "lot_type", "lot_status", "qty", "cause1", "cause2", "cause3")
