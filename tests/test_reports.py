@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from wipflow.jobs import causes, history, reports
+from tests.helpers import spark_rows
+from wipflow.jobs import causes, history, reports, stores
 from wipflow.operators import history as H
 from wipflow.sources.schemas import TABLES, WIP_HISTORY
 
@@ -120,3 +122,39 @@ def test_positions_cover_every_wide_row(spark):
     out = global_positions(rows, [F.col("key")])
     got = out.agg(F.count("*"), F.countDistinct("pos"), F.min("pos"), F.max("pos")).first()
     assert tuple(got) == (20000, 20000, 1, 20000)
+
+
+def test_taxonomy_counts_every_lot_at_full_weight(spark, small):
+    lots, wafers, children = defaultdict(set), defaultdict(int), defaultdict(set)
+    for r in causes._latest_causes(spark, small).collect():
+        names = set(r.cause3 or [None])
+        for node in {(1, r.cause1, None, None), (2, r.cause1, r.cause2, None)} | {(3, r.cause1, r.cause2, n) for n in names}:
+            lots[node].add(r.lot_id)
+            wafers[node] += r.qty or 0
+        children[1, r.cause1, None, None].add(r.cause2)
+        children[2, r.cause1, r.cause2, None] |= names
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in causes.cause_taxonomy(spark, small).collect()}
+    assert got == {n: (len(lots[n]), wafers[n], len(children[n]), n[0] == 3) for n in lots}
+
+
+def test_trend_of_a_day_and_of_a_week(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    snapshots = defaultdict(lambda: defaultdict(int))
+    for r in H.collapse_lots(history.history(spark, root)).collect():
+        snapshots[r.snapshot_at][r.lot_status] += r.qty or 0
+    for mode in ("day", "week"):
+        points = causes.cause_trend(spark, root, mode).collect()
+        assert {p.series for p in points} <= {"HOLD", "BLOCKED"} and any(p.wafers for p in points)
+        for p in points:
+            held = snapshots[p.snapshot_at] if p.snapshot_at else {}
+            assert (p.wafers, p.total_wafers) == (held.get(p.series, 0), sum(held.values()))
+        assert len(points) == len({(p.biz_date, p.shift, p.series) for p in points})
+    assert len({p.biz_date for p in points}) == 7 and {p.shift for p in points} == {"GY"}
+
+
+def test_export_holds_every_row_in_bounded_files(spark, small):
+    rows = history.latest(spark, small)
+    out = stores.export_table(spark, small)
+    files = {r.files for r in out.select("files").distinct().collect()}
+    assert spark_rows(out.drop("files")) == spark_rows(rows.select(out.drop("files").columns))
+    assert len(files) == 1 and files.pop() >= rows.count() / 500
