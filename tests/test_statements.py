@@ -10,7 +10,9 @@ import pytest
 
 from tests.conftest import duck_views
 from tests.helpers import same_rows
-from wipflow.jobs import analysis, causes, equipment, history, issues, lots, moves, reports, restrictions, route, stores
+from wipflow.jobs import (
+    analysis, causes, equipment, handover, history, issues, lots, moves, reports, restrictions, route, stores, waits,
+)
 
 PAIRS = {
     "normalize_timestamps": (lots.normalize_timestamps, lots.NORMALIZE_TIMESTAMPS_SQL),
@@ -67,6 +69,11 @@ PAIRS = {
     "promote_history": (stores.promote_history, stores.PROMOTE_HISTORY_SQL),
     "backfill_virtual": (stores.backfill_virtual, stores.BACKFILL_VIRTUAL_SQL),
     "reclassify_snapshot": (stores.reclassify_snapshot, causes.RECLASSIFY_SNAPSHOT_SQL),
+    "linked_waits": (waits.linked_waits, waits.LINKED_WAITS_SQL),
+    "arrival_forecast": (waits.arrival_forecast, waits.ARRIVAL_FORECAST_SQL),
+    "status_changes": (handover.status_changes, handover.STATUS_CHANGES_SQL),
+    "restriction_impact": (handover.restriction_impact, handover.RESTRICTION_IMPACT_SQL),
+    "clean_module_rules": (stores.clean_module_rules, stores.CLEAN_MODULE_RULES_SQL),
     "clean_rules": (stores.clean_rules, stores.CLEAN_RULES_SQL),
     "extract_manifest": (stores.extract_manifest, stores.EXTRACT_MANIFEST_SQL),
     "add_shift": (history.add_shift, history.ADD_SHIFT_SQL),

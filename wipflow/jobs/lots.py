@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wipflow.config import DEFAULT_CONFIG
 from wipflow.jobs.sql_parts import age_sql, parsed_time_sql
 from wipflow.operators import lots as L
-from wipflow.session import write_report
+from wipflow.session import materialize, write_report
 from wipflow.sources.tables import read_table, scan_extract as scan_extract_table, table_path
 
 
@@ -171,8 +171,8 @@ def parse_failures(spark: SparkSession, root: str) -> DataFrame:
 def parse_failure_report(spark: SparkSession, root: str, samples: int = 20) -> tuple[DataFrame, DataFrame]:
     """Counts per raw time column, and up to ``samples`` distinct failed values of each.
 
-    The four columns are unpivoted into one (column, raw, parsed) frame so one
-    aggregate counts them all; samples are the smallest failed values per column.
+    One pass counts the values of all columns, failed ones apart by value; counts and
+    samples, the smallest failed values of each column, both come from what it writes.
     """
     lots = L.normalize_timestamps(read_table(spark, root, "lots"))
     items = F.array(*[
@@ -181,13 +181,11 @@ def parse_failure_report(spark: SparkSession, root: str, samples: int = 20) -> t
     ])
     long = lots.select(F.explode(items).alias("__c")).select("__c.*")
     nonblank = F.col("raw").isNotNull() & (F.trim("raw") != "")
-    counts = long.groupBy("column_name").agg(
-        F.count_if(nonblank).cast("long").alias("nonblank"),
-        F.count_if(F.col("parsed").isNotNull()).cast("long").alias("parsed"),
-    ).withColumn("failed", (F.col("nonblank") - F.col("parsed")).cast("long"))
-    failed = long.where(nonblank & F.col("parsed").isNull()).select("column_name", "raw").distinct()
-    sample = first_row_n(failed, ["column_name"], [F.col("raw")], samples)
-    return counts, sample
+    seen = materialize(long.groupBy("column_name", F.when(nonblank & F.col("parsed").isNull(), F.col("raw")).alias("raw")).agg(
+        F.count_if(nonblank).alias("nonblank"), F.count("parsed").alias("parsed")), "parsed-times")
+    counts = seen.groupBy("column_name").agg(F.sum("nonblank").alias("nonblank"), F.sum("parsed").alias("parsed")).withColumn(
+        "failed", F.col("nonblank") - F.col("parsed"))
+    return counts, first_row_n(seen.where("raw IS NOT NULL").select("column_name", "raw"), ["column_name"], [F.col("raw")], samples)
 
 
 def first_row_n(df: DataFrame, keys, order, n: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wipflow.config import DEFAULT_CONFIG
 from wipflow.jobs.lots import ACTIVE_LOTS_CTES
 from wipflow.operators import route as R
-from wipflow.operators.common import distinct_report
+from wipflow.operators.common import distinct_counted
 from wipflow.operators.lots import active_lots
 from wipflow.session import work_dir
 from wipflow.sources.tables import read_table
@@ -125,12 +125,12 @@ def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeats removed from the route extract, with rows before, after and removed.
 
     The de-duplicated route is written to a fresh folder under the shared checkpoint
-    folder; the report counts come from the same grouped pass.
+    folder; rows are counted while they are written.
     """
-    route = read_table(spark, root, "route_steps")
-    dedup, report = distinct_report(route)
+    dedup, seen = distinct_counted(read_table(spark, root, "route_steps"))
     dedup.write.parquet(f"{work_dir(spark, 'route-dedup')}/route_steps.parquet")
-    return report
+    before, after = seen.get["before"] or 0, seen.get["after"]
+    return spark.createDataFrame([(before, after, before - after)], "rows_before long, rows_after long, removed long")
 
 
 DISTINCT_ROWS_SQL = """

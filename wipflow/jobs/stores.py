@@ -9,13 +9,14 @@ from __future__ import annotations
 import time
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wipflow.config import DEFAULT_CONFIG
 from wipflow.functions.calendar import RefreshPolicy, between, refresh_range
 from wipflow.functions.timestamps import ts_literal
 from wipflow.functions.values import blank_to_null
+from wipflow.jobs.causes import MODULE_JOIN_SQL
 from wipflow.jobs.history import history
 from wipflow.operators import moves as M
 from wipflow.operators.common import attach_scalars
@@ -224,10 +225,15 @@ def clean_rules(spark: SparkSession, root: str) -> DataFrame:
 
     How many rules were kept and dropped is written as the report ``clean-rules``.
     """
-    kept, counts = RJ.clean_hold_rules(read_table(spark, root, "hold_type_rules"))
-    write_report(counts, "clean-rules")
+    return store_rules(spark, *RJ.clean_hold_rules(read_table(spark, root, "hold_type_rules")), "clean-rules")
+
+
+def store_rules(spark: SparkSession, kept: DataFrame, seen: Observation, report: str) -> DataFrame:
+    """Commit cleaned rules as the new version of a rule store, report their counts and read them back."""
     store = work_dir(spark, "rules")
     ST.commit_version(kept, store)
+    n = seen.get
+    write_report(spark.createDataFrame([(n["kept"], (n["all"] or 0) - n["kept"])], "kept long, dropped long"), report)
     return ST.read_current(spark, store, kept.schema)
 
 
@@ -242,6 +248,29 @@ WHERE type_name IS NOT NULL AND coalesce(condition1, condition2, condition3) IS
 GROUP BY line, type, condition1, condition2, condition3, type_name
 """
 
+
+def clean_module_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned module rules, stored like those of ``clean_rules``, with what each decides in the latest snapshot.
+
+    A rule that decides nothing is never the most specific one, or covers no step in process.
+    """
+    rules = store_rules(spark, *RJ.clean_module_rules(read_table(spark, root, "module_rules")), "clean-module-rules")
+    return RJ.rule_wins(latest_snapshot(history(spark, root)).select("lot_id", *RJ.MODULE_KEYS), rules)
+
+
+CLEAN_MODULE_RULES_SQL = f"""
+WITH t AS (
+  SELECT id, {", ".join(f"nullif(trim({c}), '') AS {c}" for c in ("line", "proc_id", "start_layer", "end_layer", "start_stepseq", "end_stepseq", "module1"))},
+         coalesce(nullif(trim(module2), ''), nullif(trim(module1), '')) AS module2
+  FROM module_rules),
+k AS (SELECT min(id) AS id, * EXCLUDE (id) FROM t WHERE module1 IS NOT NULL GROUP BY ALL),
+w AS (SELECT rule_id, count(*) AS won_rows, count(DISTINCT lot_id) AS won_lots
+      FROM ({MODULE_JOIN_SQL.replace("FROM module_rules)", "FROM k)")})
+      WHERE snapshot_at = (SELECT max(snapshot_at) FROM wip_history) GROUP BY rule_id)
+SELECT k.*, coalesce(won_rows, 0) AS won_rows, coalesce(won_lots, 0) AS won_lots FROM k LEFT JOIN w ON w.rule_id = k.id
+"""
+
+
 EVOLVE_SNAPSHOT_SQL = """
 SELECT snapshot_at, lot_id, order_seq,
        CASE WHEN snapshot_at < TIMESTAMP '2026-03-20 00:00:00' THEN NULL ELSE module1 END AS module1,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wipflow.session import materialize
@@ -27,20 +27,16 @@ def first_row(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
-def distinct_report(df: DataFrame, cols: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Projected distinct rows, and a one-row report of rows before, after and removed."""
-    proj = df.select(*cols) if cols else df
-    dedup = proj.distinct()
-    report = (
-        proj.groupBy(*proj.columns).agg(F.count(F.lit(1)).alias("__n"))
-        .agg(F.sum("__n").alias("rows_before"), F.count(F.lit(1)).alias("rows_after"))
-        .select(
-            F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"),
-            F.col("rows_after").cast("long"),
-            (F.coalesce("rows_before", F.lit(0)) - F.col("rows_after")).cast("long").alias("removed"),
-        )
-    )
-    return dedup, report
+def distinct_counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """Distinct rows, and how many rows there were ``before`` and ``after``, known once they are written.
+
+    Repeats are counted while they are grouped, and the counts are observed behind the
+    shuffle, in the tasks that write. Spark counts each of those once, even if an executor
+    is lost and others run again.
+    """
+    seen = Observation()
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    return groups.observe(seen, F.sum("__n").alias("before"), F.count(F.lit(1)).alias("after")).drop("__n"), seen
 
 
 def global_positions(df: DataFrame, order: Sequence, name: str = "pos") -> DataFrame:

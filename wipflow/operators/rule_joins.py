@@ -15,7 +15,7 @@ import itertools
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wipflow.config import UNCLASSIFIED
@@ -294,19 +294,40 @@ def module_join(rows: DataFrame, rules: DataFrame) -> DataFrame:
         "rule_id": won["id"], "module1": won["module1"], "module2": won["module2"]}).drop("__best")
 
 
-def clean_hold_rules(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+def keep_lowest(rules: DataFrame, fields: Sequence[str], valid: Column) -> tuple[DataFrame, Observation]:
+    """Of valid rules with equal ``fields`` the one of lowest id, and the numbers of ``kept`` and of ``all`` rules.
+
+    The numbers are known once the rules are written; see ``distinct_counted``.
+    """
+    seen = Observation()
+    groups = rules.groupBy(*fields).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("__n"))
+    counted = groups.observe(seen, F.count_if(valid).alias("kept"), F.sum("__n").alias("all"))
+    return counted.where(valid).select("id", *fields), seen
+
+
+def clean_hold_rules(rules: DataFrame) -> tuple[DataFrame, Observation]:
     """Clean an edited hold-type rule table: trimmed, blanks NULL, type default ALL.
 
-    Rows lacking a type name or every condition drop; identical rules keep the
-    lowest id. Returns the cleaned rules and a one-row kept/dropped report.
+    Rows lacking a type name or every condition drop; identical rules keep the lowest id.
     """
     text = ("line", "type", "condition1", "condition2", "condition3", "type_name")
-    t = rules.select("id", *[blank_to_null(c).alias(c) for c in text])
-    t = t.withColumn("type", F.upper(F.coalesce("type", F.lit("ALL"))))
-    valid = t.where(F.col("type_name").isNotNull() & F.coalesce("condition1", "condition2", "condition3").isNotNull())
-    kept = valid.groupBy(*text).agg(F.min("id").alias("id")).select("id", *text)
-    tags = rules.select(F.lit("total").alias("m")).unionByName(kept.select(F.lit("kept").alias("m")))
-    report = tags.agg(
-        F.count_if(F.col("m") == "kept").cast("long").alias("kept"),
-        (F.count_if(F.col("m") == "total") - F.count_if(F.col("m") == "kept")).cast("long").alias("dropped"))
-    return kept, report
+    trimmed = rules.select("id", *[blank_to_null(c).alias(c) for c in text]).withColumn(
+        "type", F.upper(F.coalesce("type", F.lit("ALL"))))
+    return keep_lowest(trimmed, text, F.col("type_name").isNotNull() & F.coalesce("condition1", "condition2", "condition3").isNotNull())
+
+
+def clean_module_rules(rules: DataFrame) -> tuple[DataFrame, Observation]:
+    """Clean an edited module rule table: trimmed, blanks NULL, ``module2`` by default ``module1``.
+
+    Rows lacking ``module1`` drop; identical rules keep the lowest id.
+    """
+    text = ("line", "proc_id", "start_layer", "end_layer", "start_stepseq", "end_stepseq", "module1", "module2")
+    trimmed = rules.select("id", *[blank_to_null(c).alias(c) for c in text]).withColumn("module2", F.coalesce("module2", "module1"))
+    return keep_lowest(trimmed, text, F.col("module1").isNotNull())
+
+
+def rule_wins(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """``rules`` with the rows (``won_rows``) and lots (``won_lots``) of ``rows`` whose module each decides."""
+    won = module_join(rows, rules).where("rule_id IS NOT NULL").groupBy(F.col("rule_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("won_rows"), F.count_distinct("lot_id").alias("won_lots"))
+    return rules.join(won, "id", "left").fillna(0, ["won_rows", "won_lots"])
