@@ -158,3 +158,20 @@ def test_export_holds_every_row_in_bounded_files(spark, small):
     files = {r.files for r in out.select("files").distinct().collect()}
     assert spark_rows(out.drop("files")) == spark_rows(rows.select(out.drop("files").columns))
     assert len(files) == 1 and files.pop() >= rows.count() / 500
+
+
+def test_the_dashboard_holds_each_report_in_full(spark, small):
+    from collections import Counter
+
+    from wipflow.jobs import causes, reports
+    page = reports.summary_dashboard(spark, small).collect()
+    rows = lambda name: Counter((r.line, r.dim1, r.dim2, r.lots, r.wafers) for r in page if r.report == name)
+    assert rows("status_mix") == Counter(
+        (r.line, r.lot_type, r.status, r.lots, r.wafers) for r in reports.status_mix(spark, small).collect())
+    assert rows("tool_queue") == Counter(
+        (r.line, r.tool, None, r.lots, r.wafers) for r in reports.tool_queue(spark, small).collect())
+    assert rows("turn_histogram") == Counter(
+        (r.line, r.bin, None, r.lots, r.wafers) for r in reports.turn_histogram(spark, small).collect())
+    tree = causes.cause_tree(spark, small).collect()
+    assert rows("cause_tree").total() == len(tree) > 0
+    assert sum(r.lots for r in page if r.report == "cause_tree") == sum(r.lots for r in tree)

@@ -144,3 +144,35 @@ def test_snapshot_has_the_columns_of_its_lots(spark, small):
     lots = {(r.lot_id, r.sys_line_id, r.carr_id, r.lot_level, r.bay_name) for r in read_table(spark, small, "lots").collect()}
     got = {(r.lot_id, r.sys_line_id, r.carr_id, r.lot_level, r.bay_name) for r in snap.where("is_current").collect()}
     assert got and got <= lots
+
+
+def test_checks_agree_with_the_step_statuses(spark, small):
+    from wipflow.jobs import status
+    steps = status.lot_status_ladder(spark, small).collect()
+    lots = {}
+    for r in steps:
+        lots.setdefault((r.line_id, r.lot_id), []).append(r)
+    current = {k: [r for r in rows if r.is_current] for k, rows in lots.items()}
+    got = {r.check: r.value for r in status.snapshot_checks(spark, small).collect()}
+    assert got["rows"] == len(steps) > 0 and got["lots"] == len(lots)
+    assert got["steps_without_path"] == sum(r.path_cnt == 0 for r in steps)
+    assert got["lots_without_one_current_step"] == sum(len(c) != 1 for c in current.values())
+    for s in ("RUN", "WAIT", "HOLD", "BLOCKED"):
+        assert got[f"lots_{s.lower()}"] == sum(c[0].wip_status == s for c in current.values())
+    assert got["blocked_by_later_block_step"] == sum(
+        c[0].wip_status == "BLOCKED" != c[0].step_status for c in current.values())
+    assert got["rows_outside_block"] == got["rows_before_current"] == 0
+
+
+def test_tools_come_from_the_group_unless_only_a_rule_names_them(spark, small):
+    from wipflow.jobs import equipment, route, status
+    key = ["line_id", "lot_id", "order_seq"]
+    members = {(r.eqp_group_name, r.eqp_id) for r in equipment.latest_members(spark, small).collect()}
+    group = {tuple(r[k] for k in key): r.eqp_group_id for r in route.current_block(spark, small).collect()}
+    rows = status.tool_lineage(spark, small).collect()
+    assert {tuple(r[k] for k in key) for r in rows} == set(group)
+    assert len({(*(r[k] for k in key), r.tool) for r in rows}) == len(rows)
+    for r in rows:
+        listed = (group[tuple(r[k] for k in key)], r.tool) in members
+        assert r.source == ("none" if r.tool is None else "group" if listed else "rule")
+        assert r.named_by_rule or r.source != "rule"
