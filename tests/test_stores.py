@@ -184,3 +184,11 @@ def test_many_micro_batches_stay_few_folders(spark):
     got = kept.read().groupBy("lot_id").agg(F.sum("move_qty"), F.sum("tkout_cnt")).collect()
     assert sorted(map(tuple, got)) == [("L0", sum(2 ** i for i in range(0, 11, 2)), 6), ("L1", sum(2 ** i for i in range(1, 11, 2)), 5)]
     assert [f[-19:] for f in kept.folders()] == ["000000000-000000008", "000000009-000000009", "000000010-000000010"]
+
+
+def test_a_cycle_publishes_the_snapshot_of_its_batch(spark, small):
+    from wipflow.jobs import stores
+    columns = ("snapshot_at", "lot_id", "order_seq", "lot_status", "step_status", "qty")
+    rows = lambda df: sorted(map(tuple, df.select(*columns).collect()), key=str)
+    published = rows(stores.snapshot_cycle(spark, small))
+    assert published and published == rows(stores.wip_snapshot(spark, small))
