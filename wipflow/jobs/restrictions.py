@@ -92,16 +92,16 @@ def _is_wild_sql(c: str) -> str:
     return f"({c} IS NULL OR trim({c}) = '' OR {c} = '-')"
 
 
-def _matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _candidates_and_paths(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     cands = materialize(candidate_tools(spark, root))
     dims = equipment_dims(read_table(spark, root, "equipment"))
     states = T.prune_restrictions(_states(spark, root), cands)
-    return cands, T.restriction_matches(cands, T.restriction_paths(T.resolve_restrictions(states), dims))
+    return cands, T.restriction_paths(T.resolve_restrictions(states), dims)
 
 
 def wildcard_restriction_match(spark: SparkSession, root: str) -> DataFrame:
     """Every candidate step and tool matched to every restriction rule covering it."""
-    return _matches(spark, root)[1]
+    return T.restriction_matches(*_candidates_and_paths(spark, root))
 
 
 MATCH_CTES = f"""{CANDIDATE_CTES}, {PATH_CTES},
@@ -140,14 +140,10 @@ WHERE ({_is_wild_sql('s.process')} OR EXISTS (SELECT 1 FROM cand c WHERE c.line_
 
 def match_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every candidate with the rules it matched, or one row showing it matched none."""
-    cands, matches = _matches(spark, root)
-    m = matches.select(
-        F.col("lot_id").alias("__m_lot"), F.col("order_seq").alias("__m_seq"), F.col("eqp_id").alias("__m_eqp"),
-        "path", "state", "match_kind")
-    j = cands.join(m, (F.col("lot_id") == F.col("__m_lot")) & (F.col("order_seq") == F.col("__m_seq"))
-                   & F.col("eqp_id").eqNullSafe(F.col("__m_eqp")), "left")
-    return j.select("lot_id", "order_seq", "eqp_id", F.col("__m_lot").isNotNull().alias("matched"),
-                    "path", "state", "match_kind")
+    m = T.candidate_matches(*_candidates_and_paths(spark, root), "left")
+    # Each candidate row has its own copy of the matches.
+    return m.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("candidates").cast("int")))).select(
+        "lot_id", "order_seq", "eqp_id", F.col("match_kind").isNotNull().alias("matched"), "path", "state", "match_kind")
 
 
 MATCH_AUDIT_SQL = f"""WITH {MATCH_CTES}
