@@ -56,7 +56,7 @@ def wip_snapshot(inp: S.StatusInputs, product_rules: DataFrame, hold_rules: Data
                  cfg: FabConfig = DEFAULT_CONFIG) -> DataFrame:
     """The stored-shape snapshot at ``cfg.now``."""
     frames = S.status_frames(inp, cfg, scope="block")
-    steps = frames.steps(cfg).withColumn("down", F.transform("down", lambda d: F.struct(d["name"], d["state"])))
+    steps = frames.summary(cfg).withColumn("down", F.transform("down", lambda d: F.struct(d["name"], d["state"])))
     # The written WIP lots of the status build serve the labels too.
     labels = lot_labels(frames.lots, product_rules, cfg)
     rows = steps.join(labels, (F.col("line_id") == F.col("__l_line")) & (F.col("lot_id") == F.col("__l_lot")),
