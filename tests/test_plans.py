@@ -36,6 +36,12 @@ def test_rules_meet_by_equi_joins(spark, small, job):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_matches_of_lots_are_not_shuffled(spark, small):
+    """Lots join their matches last: nothing above that join deals out the many rows it makes."""
+    above = plan_of(restrictions.wildcard_restriction_match(spark, small)).split("Join")[0]
+    assert "Exchange" not in above and "Aggregate" not in above
+
+
 def test_move_filters_and_columns_reach_the_scan(spark, small):
     plan = plan_of(moves.lot_moves(spark, small))
     # The detail section of the scan node: "(n) Scan parquet" up to the next blank line.
