@@ -176,3 +176,15 @@ def test_tools_come_from_the_group_unless_only_a_rule_names_them(spark, small):
         listed = (group[tuple(r[k] for k in key)], r.tool) in members
         assert r.source == ("none" if r.tool is None else "group" if listed else "rule")
         assert r.named_by_rule or r.source != "rule"
+
+
+def test_like_steps_share_their_tools_and_lists(spark, small):
+    """Tools and lists belong to kinds of steps, which steps share."""
+    from wipflow.jobs.status import inputs
+    from wipflow.plans.status import SHARED, STEP_KIND, status_frames
+
+    frames = status_frames(inputs(spark, small), scope="route")
+    steps, kinds = frames.steps.count(), frames.tools.select(*STEP_KIND).distinct().count()
+    assert 0 < kinds < steps
+    assert frames.tools.count() == frames.tools.select(*STEP_KIND, "eqp_id").distinct().count()
+    assert frames.lists.select(*SHARED).distinct().count() == kinds
