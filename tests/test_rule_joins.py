@@ -77,6 +77,12 @@ def test_range_rules_match_brute_force(spark, count):
     assert got == {n: best(*rest) for n, *rest in rows}
 
 
+def test_the_place_of_a_value_is_found_once_for_all_block_sizes(spark):
+    """The search among the bounds of rules must not run again for each block size."""
+    before, _, per_size = str(RJ._around("layer", F.col("cuts"), F.col("value"))).partition("sequence(")
+    assert "aggregate(" in before and per_size and "aggregate(" not in per_size
+
+
 def test_longest_prefix_among_many_rules(spark):
     """Made-up rules of one line and type: each label from its own longest prefix, the lowest rule id at equal length."""
     from wipflow.operators.lots import prefix_join

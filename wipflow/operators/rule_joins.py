@@ -12,7 +12,7 @@ and a value looks under the blocks it lies in. What meets there is then tested i
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -194,12 +194,18 @@ MODULE_KEYS = ("line", "proc_id", "layer_id", "step_seq")
 RANGES = (("layer_id", "start_layer", "end_layer"), ("step_seq", "start_stepseq", "end_stepseq"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is worked out once for a row, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _cuts_up_to(cuts: Column, value: Column) -> Column:
     """How many of the sorted ``cuts`` are no greater than ``value``, by halving."""
-    def step(found, width):
-        return F.when((found + width <= F.size(cuts)) & (F.try_element_at(cuts, found + width) <= value), found + width).otherwise(found)
+    def halve(v):
+        return F.aggregate(F.array(*[F.lit(1 << k) for k in reversed(range(24))]), F.lit(0), lambda found, width: F.when(
+            (found + width <= F.size(cuts)) & (F.try_element_at(cuts, found + width) <= v), found + width).otherwise(found))
 
-    return F.aggregate(F.array(*[F.lit(1 << k) for k in reversed(range(24))]), F.lit(0), step)
+    return _once(value, halve)
 
 
 def _block(axis: str, level: Column, place: Column) -> Column:
@@ -210,10 +216,14 @@ def _covering(axis: str, cuts: Column, low: Column, high: Column) -> Column:
     """One or two neighbouring blocks that hold all values from ``low`` to ``high``; NULL is open."""
     first = F.when(low.isNull(), 0).otherwise(_cuts_up_to(cuts, low))
     last = F.when(high.isNull(), F.size(cuts)).otherwise(_cuts_up_to(cuts, high))
-    # The smallest block size at which both ends lie in one block or in two neighbours.
-    level = F.array_min(F.filter(F.sequence(F.lit(0), F.lit(24)), lambda k: _shift(last, k) - _shift(first, k) <= 1))
-    return F.when(last < first, F.array().cast("array<struct<axis:string,level:int,place:int>>")).otherwise(
-        F.array_distinct(F.array(_block(axis, level, _shift(first, level)), _block(axis, level, _shift(last, level)))))
+
+    def blocks(ends):
+        # The smallest block size at which both ends lie in one block or in two neighbours.
+        level = F.array_min(F.filter(F.sequence(F.lit(0), F.lit(24)), lambda k: _shift(ends["last"], k) - _shift(ends["first"], k) <= 1))
+        return F.when(ends["last"] < ends["first"], F.array().cast("array<struct<axis:string,level:int,place:int>>")).otherwise(
+            _once(level, lambda k: F.array_distinct(F.array(*[_block(axis, k, _shift(ends[end], k)) for end in ("first", "last")]))))
+
+    return _once(F.struct(first.alias("first"), last.alias("last")), blocks)
 
 
 def _shift(place: Column, level: Column) -> Column:
@@ -221,9 +231,9 @@ def _shift(place: Column, level: Column) -> Column:
 
 
 def _around(axis: str, cuts: Column, value: Column) -> Column:
-    """The blocks of every size that ``value`` lies in."""
-    place = _cuts_up_to(cuts, value)
-    return F.transform(F.sequence(F.lit(0), F.lit(24)), lambda k: _block(axis, k, _shift(place, k)))
+    """The blocks of every size that ``value`` lies in, up to one that holds the whole axis."""
+    return _once(_cuts_up_to(cuts, value), lambda place: F.transform(
+        F.sequence(F.lit(0), F.length(F.bin(F.size(cuts)))), lambda k: _block(axis, k, _shift(place, k))))
 
 
 def range_cuts(rules: DataFrame) -> DataFrame:

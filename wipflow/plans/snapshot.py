@@ -74,8 +74,9 @@ def wip_snapshot(inp: S.StatusInputs, product_rules: DataFrame, hold_rules: Data
     # Written once: the module and hold-type labels each read the rows again.
     snap = materialize(snap, "snapshot-rows")
     modules = RJ.module_join(snap.select(*ROW_KEY, "line", "proc_id", "layer_id", "step_seq"), module_rules)
-    snap = snap.join(modules.select(*ROW_KEY, "module1", "module2"), list(ROW_KEY), "left")
-    return with_cause_detail(snap, hold_rules).select(*SNAPSHOT_COLUMNS)
+    # Modules join last, as the hold-type labels would work them out a second time.
+    return with_cause_detail(snap, hold_rules).join(
+        modules.select(*ROW_KEY, "module1", "module2"), list(ROW_KEY), "left").select(*SNAPSHOT_COLUMNS)
 
 
 def with_cause_detail(rows: DataFrame, hold_rules: DataFrame) -> DataFrame:
