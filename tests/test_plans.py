@@ -42,6 +42,10 @@ def test_matches_of_lots_are_not_shuffled(spark, small):
     assert "Exchange" not in above and "Aggregate" not in above
 
 
+def test_snapshot_checks_read_the_steps_once(spark, small):
+    assert len(re.findall(r"Location: .*/wipflow-steps-", plan_of(status.snapshot_checks(spark, small)))) == 1
+
+
 def test_move_filters_and_columns_reach_the_scan(spark, small):
     plan = plan_of(moves.lot_moves(spark, small))
     # The detail section of the scan node: "(n) Scan parquet" up to the next blank line.
