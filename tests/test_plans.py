@@ -42,6 +42,12 @@ def test_matches_of_lots_are_not_shuffled(spark, small):
     assert "Exchange" not in above and "Aggregate" not in above
 
 
+def test_rules_are_resolved_once(spark, small):
+    """Rules of tools and of chambers are two sides of a join, and both read the written rules."""
+    plan = plan_of(restrictions.restriction_paths(spark, small))
+    assert "tip_rules" not in plan and "Window" not in plan
+
+
 def test_snapshot_checks_read_the_steps_once(spark, small):
     assert len(re.findall(r"Location: .*/wipflow-steps-", plan_of(status.snapshot_checks(spark, small)))) == 1
 
