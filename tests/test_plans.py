@@ -9,6 +9,9 @@ import re
 import pytest
 
 from wipflow.jobs import causes, moves, reports, restrictions, status
+from wipflow.operators import route as R
+from wipflow.operators.lots import active_lots
+from wipflow.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -42,6 +45,13 @@ def test_matches_of_lots_are_not_shuffled(spark, small):
     assert "Exchange" not in above and "Aggregate" not in above
 
 
+def test_the_route_is_read_once(spark, small):
+    """Block numbers, current steps and their blocks come from one pass over the route."""
+    for job in (R.current_block, R.remaining_steps):
+        lots = active_lots(read_table(spark, small, "lots"))
+        assert len(re.findall(r"Location: .*/route_steps", plan_of(job(read_table(spark, small, "route_steps"), lots)))) == 1
+
+
 def test_rules_are_resolved_once(spark, small):
     """Rules of tools and of chambers are two sides of a join, and both read the written rules."""
     plan = plan_of(restrictions.restriction_paths(spark, small))
