@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import subprocess
 import sys
 
 from pyspark.sql import functions as F
 
+from tests.test_plans import plan_of
 from wipflow.jobs import causes, status, stores
 from wipflow.plans import status as S
 
@@ -32,7 +34,10 @@ def test_restrictions_name_the_tool_and_stopped_units_show_their_age(spark):
         ("T1", "EQP", "RUN"), ("T2", "EQP", "RUN"), ("T3", "EQP", "PM"), ("T1-A", "CHAMBER", "RUN"), ("T2-A", "CHAMBER", "RUN"),
         ("T2-B", "CHAMBER", "DOWN"))], "line_id string, eqp_id string, tool_kind string, eqp_status string").withColumns(
         {"batch_kind": F.lit(None).cast("string"), "changed_at": F.lit("2026-04-06 09:30:00").cast("timestamp_ntz")})
-    lists = S.path_lists(S.key_paths(keys, paths, dims), ["line_id"])
+    found = S.key_paths(keys, paths, dims)
+    # The matches, of which there are many, are grouped by the number of their key, not by its texts.
+    assert re.search(r"Keys \[\d+\]: \[key_no", plan_of(found)) and not re.search(r"Keys \[\d+\]: \[.*recipe_id", plan_of(found))
+    lists = S.path_lists(found, ["line_id"])
     row = status._labels(lists).first()
     assert row.tip_label == "PREVENT: T1(1.5), T2-A(1.5)" and row.down_label == "PM: T3(0.5) / DOWN: T2-B(0.5)"
     assert sorted(row.paths) == ["T1-A", "T2-A", "T2-B", "T3"] and sorted(row.issue_paths) == ["T1-A", "T2-A", "T2-B", "T3"]
