@@ -77,6 +77,15 @@ def test_range_rules_match_brute_force(spark, count):
     assert got == {n: best(*rest) for n, *rest in rows}
 
 
+def test_a_block_holds_one_rule_however_many_cover_it(spark):
+    """Made-up rules of one line whose ranges all overlap: a step must not be tested against each of them."""
+    rules = spark.range(2000).selectExpr(
+        "id", "'A' AS line", "NULL AS proc_id", "CAST(id AS string) AS start_layer", "CAST(4000 - id AS string) AS end_layer",
+        "NULL AS start_stepseq", "NULL AS end_stepseq", "3 AS spec", "struct(id) AS won")
+    filed = RJ.file_ranges(rules, RJ.range_cuts(rules))
+    assert filed.groupBy("__at", "__m_line", "__m_proc_id").count().agg(F.max("count")).first()[0] == 1
+
+
 def test_the_place_of_a_value_is_found_once_for_all_block_sizes(spark):
     """The search among the bounds of rules must not run again for each block size."""
     before, _, per_size = str(RJ._around("layer", F.col("cuts"), F.col("value"))).partition("sequence(")

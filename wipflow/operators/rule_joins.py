@@ -5,8 +5,9 @@ over the *distinct* keys of the large side, and results go back to the rows by a
 
 No join key gathers all rules of a line. A rule that tests substrings is filed under one
 short piece of them, the one that fewest rules have, and a text looks under each of its own
-pieces. A rule that tests ranges is filed under a block of the axis that its bounds cut,
-and a value looks under the blocks it lies in. What meets there is then tested in full.
+pieces; what meets there is then tested in full. A rule that tests ranges is filed under the
+blocks of an axis that make up its range, and a value looks under the blocks it lies in, so
+that of all rules with that block, line and process it meets only the best.
 """
 
 from __future__ import annotations
@@ -208,22 +209,35 @@ def _cuts_up_to(cuts: Column, value: Column) -> Column:
     return _once(value, halve)
 
 
-def _block(axis: str, level: Column, place: Column) -> Column:
-    return F.struct(F.lit(axis).alias("axis"), level.cast("int").alias("level"), place.cast("int").alias("place"))
+def _block(axis: str, level: Column | int, place: Column | int) -> Column:
+    return F.struct(F.lit(axis).alias("axis"), F.lit(level).cast("int").alias("level"), F.lit(place).cast("int").alias("place"))
+
+
+def _place(cuts: Column, value: Column) -> Column:
+    """Where ``value`` lies among the sorted ``cuts``: odd numbers are cuts, even ones lie between them."""
+    return _once(value, lambda v: _once(_cuts_up_to(cuts, v), lambda n: 2 * n - F.when(F.get(cuts, n - 1) == v, 1).otherwise(0)))
+
+
+def _levels(cuts: Column) -> Column:
+    """Block sizes as powers of two, up to one that nearly holds the whole axis."""
+    return F.sequence(F.lit(0), F.length(F.bin(2 * F.size(cuts) + 1)) - 1)
 
 
 def _covering(axis: str, cuts: Column, low: Column, high: Column) -> Column:
-    """One or two neighbouring blocks that hold all values from ``low`` to ``high``; NULL is open."""
-    first = F.when(low.isNull(), 0).otherwise(_cuts_up_to(cuts, low))
-    last = F.when(high.isNull(), F.size(cuts)).otherwise(_cuts_up_to(cuts, high))
+    """The fewest blocks that hold the values from ``low`` to ``high`` and no others; NULL is open."""
+    first = F.when(low.isNull(), 0).otherwise(_place(cuts, low))
+    end = F.when(high.isNull(), 2 * F.size(cuts)).otherwise(_place(cuts, high)) + 1
 
     def blocks(ends):
-        # The smallest block size at which both ends lie in one block or in two neighbours.
-        level = F.array_min(F.filter(F.sequence(F.lit(0), F.lit(24)), lambda k: _shift(ends["last"], k) - _shift(ends["first"], k) <= 1))
-        return F.when(ends["last"] < ends["first"], F.array().cast("array<struct<axis:string,level:int,place:int>>")).otherwise(
-            _once(level, lambda k: F.array_distinct(F.array(*[_block(axis, k, _shift(ends[end], k)) for end in ("first", "last")]))))
+        def of_size(k):
+            # Of the blocks of this size from a to b, those that are no half of a larger one in the range.
+            a, b = _shift(ends["first"] - 1, k) + 1, _shift(ends["end"], k)
+            outer = F.array(F.when((a < b) & (a % 2 == 1), a), F.when((a < b) & (b % 2 == 1), b - 1))
+            return F.transform(F.filter(outer, lambda place: place.isNotNull()), lambda place: _block(axis, k, place))
 
-    return _once(F.struct(first.alias("first"), last.alias("last")), blocks)
+        return F.flatten(F.transform(_levels(cuts), of_size))
+
+    return _once(F.struct(first.alias("first"), end.alias("end")), blocks)
 
 
 def _shift(place: Column, level: Column) -> Column:
@@ -231,9 +245,8 @@ def _shift(place: Column, level: Column) -> Column:
 
 
 def _around(axis: str, cuts: Column, value: Column) -> Column:
-    """The blocks of every size that ``value`` lies in, up to one that holds the whole axis."""
-    return _once(_cuts_up_to(cuts, value), lambda place: F.transform(
-        F.sequence(F.lit(0), F.length(F.bin(F.size(cuts)))), lambda k: _block(axis, k, _shift(place, k))))
+    """The blocks of every size that ``value`` lies in."""
+    return _once(_place(cuts, value), lambda place: F.transform(_levels(cuts), lambda k: _block(axis, k, _shift(place, k))))
 
 
 def range_cuts(rules: DataFrame) -> DataFrame:
@@ -250,17 +263,17 @@ def range_cuts(rules: DataFrame) -> DataFrame:
 def rule_blocks(i: int) -> tuple[Column, Column]:
     """Blocks of a rule on range ``i``, and the share of the axis that it covers.
 
-    Values and bounds compare as numbers if all are numbers, else as texts. So a range of
-    numbers is filed among numbers, and apart from them for texts; other ranges are filed
-    where both look.
+    Values and bounds compare as numbers if all are numbers, else as texts. So every range is
+    filed among texts for values that are texts, and for numbers among numbers if its bounds
+    are numbers, else among texts too, but apart.
     """
     low, high = (blank_to_null(c) for c in RANGES[i][1:])
     ln, hn, cuts, texts = number_of(low), number_of(high), F.col(f"n{i}"), F.col(f"t{i}")
     numeric = (low.isNull() | ln.isNotNull()) & (high.isNull() | hn.isNotNull())
     width = lambda c, lo, hi: (F.when(hi.isNull(), F.size(c)).otherwise(_cuts_up_to(c, hi))
                                - F.when(lo.isNull(), 0).otherwise(_cuts_up_to(c, lo)) + 1) / (F.size(c) + 1)
-    blocks = F.when(numeric, F.concat(_covering(f"number{i}", cuts, ln, hn), _covering(f"text{i}", texts, low, high))).otherwise(
-        _covering(f"any{i}", texts, low, high))
+    blocks = F.concat(_covering(f"text{i}", texts, low, high), F.when(numeric, _covering(f"number{i}", cuts, ln, hn)).otherwise(
+        _covering(f"mixed{i}", texts, low, high)))
     share = F.when(low.isNull() & high.isNull(), F.lit(2.0)).when(numeric, width(cuts, ln, hn)).otherwise(width(texts, low, high))
     return blocks, share
 
@@ -269,9 +282,28 @@ def value_blocks(i: int) -> Column:
     """Blocks of range ``i`` under which a row's value finds all rules that cover it."""
     value = F.trim(RANGES[i][0])
     number = number_of(value)
-    own = F.when(number.isNotNull(), _around(f"number{i}", F.col(f"n{i}"), number)).otherwise(
-        _around(f"text{i}", F.col(f"t{i}"), value))
-    return F.when(value.isNull(), F.array()).otherwise(F.concat(own, _around(f"any{i}", F.col(f"t{i}"), value)))
+    cuts, texts = F.col(f"n{i}"), F.col(f"t{i}")
+    return F.when(value.isNull(), F.array()).when(number.isNull(), _around(f"text{i}", texts, value)).otherwise(
+        F.concat(_around(f"number{i}", cuts, number), _around(f"mixed{i}", texts, value)))
+
+
+# A rule that is open on both ranges fits every value, and every value looks here.
+ANYWHERE = ("open", 0, 0)
+
+
+def file_ranges(rules: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Rules filed under the blocks (``__at``) of the range of which they cover less.
+
+    Values in these blocks lie in that range, so only the rule's other range is left to test.
+    Of rules that are alike in a block, line, process and other range, only the one that wins is kept.
+    """
+    (layers, layer_share), (steps, step_share) = rule_blocks(0), rule_blocks(1)
+    by_layer = F.col("__ls") <= F.col("__ss")
+    filed = attach_scalars(rules, cuts).withColumns({"__ls": layer_share, "__ss": step_share}).withColumn("__at", F.explode(
+        F.when((F.col("__ls") > 1) & (F.col("__ss") > 1), F.array(_block(*ANYWHERE))).when(by_layer, layers).otherwise(steps)))
+    left = [F.when(other, F.col(c)).alias(f"__m_{c}") for (_, *ends), other in zip(RANGES, (~by_layer, by_layer)) for c in ends]
+    return filed.groupBy("__at", F.col("line").alias("__m_line"), F.col("proc_id").alias("__m_proc_id"), *left).agg(
+        F.max(F.struct("spec", "won")).alias("__m_best"))
 
 
 def module_join(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -287,19 +319,12 @@ def module_join(rows: DataFrame, rules: DataFrame) -> DataFrame:
     r = r.groupBy(*six).agg(F.max(F.struct("id", "module1", "module2")).alias("won")).withColumn(
         "spec", reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in six]))
     cuts = range_cuts(r)
-    # A rule is filed on the axis of which it covers less; one that is open on both fits every value.
-    (layers, layer_share), (steps, step_share) = rule_blocks(0), rule_blocks(1)
-    anywhere = F.array(_block("open", F.lit(0), F.lit(0)))
-    filed = attach_scalars(r, cuts).withColumns({"__ls": layer_share, "__ss": step_share}).withColumn("__at", F.explode(
-        F.when((F.col("__ls") > 1) & (F.col("__ss") > 1), anywhere).when(F.col("__ls") <= F.col("__ss"), layers).otherwise(steps)))
-    filed = filed.select("__at", *[F.col(c).alias(f"__m_{c}") for c in (*six, "spec", "won")])
-    looked = attach_scalars(keys, cuts).withColumn("__in", F.explode(F.concat(anywhere, value_blocks(0), value_blocks(1)))).select(
-        *MODULE_KEYS, "__in")
-    fits = reduce(Column.__and__, [F.col(f"__m_{c}").isNull() | (F.col(f"__m_{c}") == F.col(c)) for c in ("line", "proc_id")]
-                  + [in_range(v, f"__m_{lo}", f"__m_{hi}") for v, lo, hi in RANGES])
-    matched = looked.join(filed, (F.col("__in") == F.col("__at")) & fits)
-    best = matched.groupBy(*MODULE_KEYS).agg(F.max(F.struct("__m_spec", "__m_won")).alias("__best"))
-    won = F.col("__best.__m_won")
+    looked = attach_scalars(keys, cuts).withColumn("__in", F.explode(
+        F.concat(F.array(_block(*ANYWHERE)), value_blocks(0), value_blocks(1)))).select(*MODULE_KEYS, "__in")
+    fits = reduce(Column.__and__, [in_range(v, f"__m_{lo}", f"__m_{hi}") for v, lo, hi in RANGES])
+    matched = rule_join(looked, file_ranges(r, cuts), [(c, f"__m_{c}") for c in ("line", "proc_id")], (F.col("__in") == F.col("__at")) & fits)
+    best = matched.groupBy(*MODULE_KEYS).agg(F.max("__m_best").alias("__best"))
+    won = F.col("__best.won")
     return join_null_safe(rows, best, MODULE_KEYS, "left").withColumns({
         "rule_id": won["id"], "module1": won["module1"], "module2": won["module2"]}).drop("__best")
 
