@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.helpers import spark_rows
@@ -122,6 +124,27 @@ def test_stream_equals_batch_whatever_comes_late(spark, odd):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_stream_reads_only_what_totals_need(spark, small, monkeypatch):
+    """Batches come without unused columns; repeated rows and those without a lot or quantity still count."""
+    scratch, plans, add = work_dir(spark, "t-stream-columns"), [], SM.LotMoves.add
+    counted = read_table(spark, small, "track_outs").where(
+        "lot_transn_type = 'TrackOut' AND lot_type = 'PP' AND sys_line_id = 'A' AND tkout_date IS NOT NULL").limit(1).withColumn(
+        "move", F.lit(5))
+    # Made up for the test: one track-out, three times as it is and once each without a lot, quantity, time or line.
+    rows = [counted] * 3 + [counted.withColumn(c, F.lit(None).cast(counted.schema[c].dataType))
+                            for c in ("lot_id", "move", "tkout_date", "sys_line_id")]
+    reduce(DataFrame.unionByName, rows).coalesce(1).write.parquet(f"{scratch}/src")
+
+    def watched(self, batch, batch_id):
+        plans.append(batch._jdf.queryExecution().analyzed().toString())
+        add(self, batch, batch_id)
+
+    monkeypatch.setattr(SM.LotMoves, "add", watched)
+    SM.run_shift_streams(spark, f"{scratch}/src", f"{scratch}/state")
+    assert plans and not any(c in p for p in plans for c in ("process_eqp_id", "step_desc", "tkin_date"))
+    assert [(r.move_qty, r.lot_cnt) for r in SM.shift_totals(spark, f"{scratch}/state").collect()] == [(20, 2)]
+
+
 def test_manifest_flags_lookalike_inputs(spark, small):
     lots = read_table(spark, small, "lots")
     rows = ST.manifest_rows({"lots": lots, "copy_of_lots": lots, "tool_groups": read_table(spark, small, "tool_groups")},

@@ -135,10 +135,11 @@ def run_shift_streams(spark: SparkSession, source: str, root: str, cfg: FabConfi
     lots = LotMoves(spark, f"{root}/lot_moves")
 
     def keep_lot_moves(batch: DataFrame, batch_id: int) -> None:
-        lots.add(M.lot_moves(M.counted_moves(batch, cfg)), batch_id)
+        lots.add(M.lot_moves(batch), batch_id)
 
+    # A batch is handed over as it was read, so rows and columns are chosen before, in the scan.
     queries = [
-        events.writeStream.foreachBatch(keep_lot_moves).option("checkpointLocation", f"{root}/_ckpt_lots")
+        M.counted_moves(events, cfg).writeStream.foreachBatch(keep_lot_moves).option("checkpointLocation", f"{root}/_ckpt_lots")
         .trigger(availableNow=True).start(),
         closed_windows(events, cfg).writeStream.outputMode("append").format("parquet")
         .option("path", f"{root}/shift_windows").option("checkpointLocation", f"{root}/_ckpt_closed")
