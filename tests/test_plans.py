@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from wipflow.jobs import causes, moves, reports, restrictions, status
+from wipflow.jobs import causes, moves, reports, restrictions, status, waits
 from wipflow.operators import route as R
 from wipflow.operators.lots import active_lots
 from wipflow.sources.tables import read_table
@@ -58,6 +58,12 @@ def test_rules_are_resolved_once(spark, small):
     assert "tip_rules" not in plan and "Window" not in plan
 
 
+def test_repeated_track_outs_are_removed_once(spark, small):
+    """The medians of each step and of all steps read the same written spans."""
+    plan = plan_of(waits.arrival_forecast(spark, small))
+    assert "/track_outs" not in plan and "wipflow-spans-" in plan
+
+
 def test_snapshot_checks_read_the_steps_once(spark, small):
     assert len(re.findall(r"Location: .*/wipflow-steps-", plan_of(status.snapshot_checks(spark, small)))) == 1
 

@@ -69,6 +69,16 @@ def test_median_is_the_lower_middle_value_and_whole_seconds_round_down(spark):
     assert overall.first().usual == 120
 
 
+def test_repeated_and_incomplete_track_outs_in_medians(spark):
+    """Repeats count once, missing and negative spans never, and visits without a step still count among all."""
+    rows = [("A", "L", "T", "P", "S", 0, None, 1)] * 5 + [("A", "L", "T", "P", "S", 0, None, m) for m in (2, 3)] + [
+        ("A", "L", "T", "P", "S", None, None, 9), ("A", "L", "T", "P", "S", 9, None, 1), ("A", "L", "T", "P", "S", 0, None, None),
+        ("A", "L", "T", None, None, 0, None, 7), ("A", "L", "T", None, None, 0, None, 8)]
+    per_step, overall = waits.step_seconds(outs(spark, rows))
+    assert {tuple(r) for r in per_step.collect()} == {("P", "S", 120), (None, None, 420)}
+    assert overall.first().usual == 180
+
+
 def test_without_track_outs_nothing_is_forecast(spark, small):
     from wipflow.operators.lots import active_lots
     from wipflow.sources.tables import read_table

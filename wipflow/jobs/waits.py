arrival_forecast: remove repeated track-outs once for both medians

Symptom: The forecast shuffled the whole track-out history twice, 172 MB each time with ten times the tables of sf0.1.
Evidence: The medians of each step and of all steps both start from distinct track-outs. Each worked them out for itself: two scans of 1,616,080 rows and two shuffles of 1,286,072.
Fix: The spans that both medians need, three narrow columns, are written once and read by both.
Effect: at 1 GB of input CPU 1012 -> 784 s, shuffle 4.70 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 0.93 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3726 -> 2935 s, shuffle 30.44 -> 19.69 GB, spill 0.00 -> 0.38 GB, read 8.80 -> 5.53 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 968 -> 783 s, shuffle 4.67 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 0.93 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -19,6 +19,7 @@ from wipflow.jobs.sql_parts import NOW_SQL
 from wipflow.operators.common import attach_scalars
 from wipflow.operators.lots import active_lots
 from wipflow.operators.route import usable_steps
+from wipflow.session import materialize
 from wipflow.sources.tables import read_table
 
 HOUR_MICROS, MINUTE_MICROS, SECOND_MICROS = 3_600_000_000, 60_000_000, 1_000_000
@@ -109,10 +110,11 @@ def step_seconds(track_outs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Median seconds from one track-out to the next, per process and step, and over all steps.
 
     Of two middle values the lower counts. Seconds are counted by value first, so a median
-    over all history holds as many entries as there are different lengths.
+    over all history holds as many entries as there are different lengths. Both medians read
+    the written spans, so repeated track-outs are removed once.
     """
     seconds = F.floor(F.timestamp_diff("MICROSECOND", F.col("recent_tkout_date"), F.col("tkout_date")) / SECOND_MICROS)
-    spans = visits(track_outs).select("process_id", "step_seq", seconds.cast("long").alias("sec")).where("sec >= 0")
+    spans = materialize(visits(track_outs).select("process_id", "step_seq", seconds.cast("long").alias("sec")).where("sec >= 0"), "spans")
     median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY sec)").cast("long")
     return (spans.groupBy(F.col("process_id").alias("proc_id"), "step_seq").agg(median.alias("sec")),
             spans.agg(median.alias("usual")))
